@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..config import work_dir
 from ..functions.chunks import DEFAULT_MAX_MS, DEFAULT_MIN_MS
 from ..functions.hashing import DEFAULT_SEED
 from ..operators import assets, examples
 from ..sources import annotations, audio
+from ..sinks.datasets import DATASET_COLUMNS
+from ..sinks.datasets import read_dataset as read_dataset_from
+from ..sinks.datasets import write_dataset as write_dataset_to
 from ..sources.tables import read_table
 
 
@@ -100,3 +105,67 @@ def check_label_coverage(spark: SparkSession, tables_dir: str, equalize: bool =
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Labels of test or valid that train never has."""
     return examples.check_label_coverage(_split_input(spark, tables_dir, equalize, seed))
+
+
+def cut_audio(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
+              max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
+    """The mono WAV audio of every combined chunk, cut from its source file."""
+    chunks = combine_examples(spark, tables_dir, min_ms, max_ms)
+    return cut_chunks(chunks, read_table(spark, tables_dir, "audio_files")).select(
+        "chunk_id", "sample_rate", "n_samples", "audio", "error")
+
+
+def cut_chunks(chunks: DataFrame, audio_files: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    from ..operators.audio_cut import cut_audio as cut
+    return cut(chunks, audio_files, carry)
+
+
+def build_dataset(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
+                  max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED,
+                  equalize: bool = False) -> DataFrame:
+    """Split (and optionally equalised) chunks with their audio, not yet written."""
+    chunks = combine_examples(spark, tables_dir, min_ms, max_ms)
+    split = examples.split_dataset(chunks, seed, keep_audio_path=True)
+    examples.check_recordings_disjoint(split)
+    if equalize:
+        split = examples.equalize_splits(split, seed)
+    cut = cut_chunks(split, read_table(spark, tables_dir, "audio_files"),
+                     carry=examples.SPLIT_COLUMNS)
+    return cut.filter(F.col("error").isNull()).select(*DATASET_COLUMNS)
+
+
+def report_unreadable(spark: SparkSession, tables_dir: str, dest: str) -> None:
+    """Write the unreadable audio and annotation files found while preparing a dataset."""
+    validate_audio(spark, tables_dir).write.mode("overwrite").parquet(f"{dest}/unreadable_audio")
+    validate_annotations(spark, tables_dir).write.mode("overwrite").parquet(f"{dest}/unreadable_annotations")
+
+
+def prepare_training_data(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
+                          max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED,
+                          equalize: bool = False, dest: str | None = None) -> DataFrame:
+    """Build, store and read back the chunked train/test/valid dataset with audio.
+
+    Unreadable files are reported beside the dataset (``<dest>_reports``) and add no
+    rows; fewer than three recordings raises before anything is written.
+    """
+    dest = dest or work_dir(spark, "dataset")
+    dataset = build_dataset(spark, tables_dir, min_ms, max_ms, seed, equalize)
+    write_dataset_to(dataset, dest)
+    report_unreadable(spark, tables_dir, dest.rstrip("/") + "_reports")
+    return read_dataset_from(spark, dest)
+
+
+def write_dataset(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the prepared dataset partitioned by split and read it back."""
+    dest = dest or work_dir(spark, "dataset")
+    write_dataset_to(build_dataset(spark, tables_dir), dest)
+    return read_dataset_from(spark, dest)
+
+
+def read_dataset(spark: SparkSession, tables_dir: str, split: str | None = None,
+                 path: str | None = None) -> DataFrame:
+    """A stored prepared dataset, all splits or one (prepared first when no path is given)."""
+    if path is None:
+        path = work_dir(spark, "dataset")
+        write_dataset_to(build_dataset(spark, tables_dir), path)
+    return read_dataset_from(spark, path, split)
