@@ -112,3 +112,26 @@ def validate_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_chunks(spark: SparkSession, tables_dir: str, min_ms: int = 500, max_ms: int = 2000) -> DataFrame:
     """Audio chunks of every transcript sentence, as a classifier scores them."""
     return scoring.sentence_chunks(read_transcripts(spark, tables_dir), min_ms, max_ms)
+
+
+def write_run_report(spark: SparkSession, tables_dir: str, instance: str | None = DEFAULT_INSTANCE,
+                     start: datetime | None = None, end: datetime | None = None,
+                     remote_root: str | None = DEFAULT_REMOTE_ROOT, run_ts: datetime = DEFAULT_RUN_TS,
+                     report_root: str | None = None) -> DataFrame:
+    """Write a run's errors (CSV) and results (Parquet) under ``report_root``.
+
+    The run folder copy goes beside them, under ``<report_root>/run-folder``,
+    mirroring the remote run folder.
+    """
+    from ..config import work_dir
+    from ..functions.paths import run_dir
+    from ..sinks.reports import write_run_report as write_report
+    from ..sinks.transcripts import physical_uri
+
+    report_root = report_root or work_dir(spark, "run-report")
+    out = capture_outcomes(spark, tables_dir, instance, start, end, remote_root, run_ts)
+    out.write.mode("overwrite").parquet(f"{report_root}/_outcomes")
+    out = spark.read.parquet(f"{report_root}/_outcomes")
+    folder = run_dir(remote_root, run_ts)
+    return write_report(outcomes.results_table(out), outcomes.errors_table(out), start, end, report_root,
+                        physical_uri(folder, f"{report_root}/run-folder") if folder else None)
