@@ -6,6 +6,8 @@ here range-partitions on ``(g, k)`` instead, so a hot group is spread over many
 tasks, numbers rows inside each task, and adds the number of rows the group has
 in earlier partitions. Only one small table of per-(partition, group) counts is
 aggregated; the result is exact and does not depend on how the input was split.
+Callers pass narrow rows (keys and offsets, never audio), since the numbered rows
+are checkpointed once.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_root
+
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -36,10 +40,15 @@ def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     key_names = [f"_ok{i}" for i in range(len(order_cols))]
     keyed = df.select("*", *[c.alias(k) for c, k in zip(order_cols, key_names)])
     sort_keys = by_cols + [F.col(k) for k in key_names]
+    checkpoint_root(df.sparkSession)
+    # Positions are read twice (counts and rows), so they are materialised once:
+    # a reliable checkpoint keeps both reads identical even when the input's row
+    # order is not deterministic, and survives the loss of an executor.
     parted = (keyed.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT)))
+              .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT))
+              .checkpoint(eager=True))
     # Per (partition, group): first position and row count. At most one row per
     # group per partition, plus one per partition boundary.
     stats = parted.groupBy("_pid", *by).agg(F.min("_mid").alias("_first"),
