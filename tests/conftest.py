@@ -17,7 +17,7 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
 
-from councilvox.config import build_session  # noqa: E402
+from councilvox.config import build_session
 
 
 def data_dir() -> str:
