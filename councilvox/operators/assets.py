@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import strip_json_suffix, transcript_session_id
 from ..sources.annotations import parse_annotations, read_annotations_with_path, usable_segment
-from ..sources.audio import audio_inventory, classify_audio
 
 
 def attach_assets(current: DataFrame, transcript_files: DataFrame) -> DataFrame:
@@ -47,8 +46,10 @@ def missing_assets(current: DataFrame, transcript_files: DataFrame) -> DataFrame
     return problems.unionByName(orphans)
 
 
-def pair_annotations(annotation_files: DataFrame, audio_files: DataFrame) -> DataFrame:
-    """Readable annotation files matched with their recording's readable audio."""
+def pair_annotations(annotation_files: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Readable annotation files matched with their recording's readable audio.
+
+    ``inventory`` is the audio inventory (``sources.audio.audio_inventory``)."""
     rows = read_annotations_with_path(annotation_files)
     counts = (rows.groupBy("path", "recording_id")
               .agg(F.count_if(usable_segment(F.col("label"), F.col("start_ms"), F.col("end_ms")))
@@ -57,18 +58,18 @@ def pair_annotations(annotation_files: DataFrame, audio_files: DataFrame) -> Dat
     ann = (readable_files.join(counts, ["path", "recording_id"], "left")
            .select("recording_id", F.col("path").alias("annotation_path"),
                    F.coalesce("n_segments", F.lit(0)).cast("long").alias("n_segments")))
-    recordings = (audio_inventory(audio_files)
+    recordings = (inventory
                   .filter((F.col("kind") == "recording") & F.col("reason").isNull())
                   .select("recording_id", F.col("path").alias("audio_path"), "duration_ms"))
     return ann.join(recordings, "recording_id", "inner").select(
         "recording_id", "annotation_path", "audio_path", "duration_ms", "n_segments")
 
 
-def unmatched_annotations(annotation_files: DataFrame, audio_files: DataFrame) -> DataFrame:
+def unmatched_annotations(annotation_files: DataFrame, inventory: DataFrame) -> DataFrame:
     """Recording ids with an annotation file but no recording audio, or the reverse."""
     ann = annotation_files.select(strip_json_suffix(F.col("path")).alias("recording_id"),
                                   F.col("path").alias("a_path"))
-    rec = (classify_audio(audio_files.select("path")).filter(F.col("kind") == "recording")
+    rec = (inventory.filter(F.col("kind") == "recording")
            .select("recording_id", F.col("path").alias("r_path")))
     both = ann.join(rec, "recording_id", "full_outer")
     return (both.filter(F.col("a_path").isNull() | F.col("r_path").isNull())

@@ -70,31 +70,43 @@ def recording_splits(chunks: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
     Recordings are ranked by ``md5('<seed>:<recording_id>')`` then id; rank r of n
     is train when 10r <= 6n, test when 10r <= 8n, else valid. Fewer than three
-    recordings is an error.
+    recordings is an error. The ranking is distributed (no single-task window)
+    and its result is materialised, so ``n`` costs no second pass over chunks.
     """
     recordings = chunks.select("recording_id").distinct()
-    n = recordings.count()
-    if n < 3:
-        raise ValueError(f"need at least three recordings to split, found {n}")
     ranked = row_number_within(recordings, by=[], order=[seeded_md5(seed, F.col("recording_id")),
                                                           F.col("recording_id")], name="r")
+    n = ranked.count()
+    if n < 3:
+        raise ValueError(f"need at least three recordings to split, found {n}")
     r = F.col("r") * 10
     split = F.when(r <= 6 * n, "train").when(r <= 8 * n, "test").otherwise("valid")
     return ranked.select("recording_id", split.alias("split"))
 
 
 def split_dataset(chunks: DataFrame, seed: int = DEFAULT_SEED, keep_audio_path: bool = False) -> DataFrame:
-    """Every chunk with the split of its whole recording."""
+    """Every chunk with the split of its whole recording.
+
+    Each recording gets exactly one split row, checked on the (small) split
+    table, so no recording can span two splits.
+    """
     splits = recording_splits(chunks, seed)
+    check_one_split_per_recording(splits)
     out = chunks.join(splits, "recording_id", "inner")
     cols = SPLIT_COLUMNS + (["audio_path"] if keep_audio_path else [])
     return out.select(*cols)
 
 
+def check_one_split_per_recording(splits: DataFrame) -> None:
+    """Raise when a recording has more than one split row."""
+    if splits.groupBy("recording_id").count().filter(F.col("count") > 1).limit(1).collect():
+        raise ValueError("a recording appears in more than one split")
+
+
 def check_recordings_disjoint(dataset: DataFrame) -> None:
-    """Raise when any recording appears in more than one split."""
+    """Raise when any recording of a finished dataset appears in more than one split."""
     leaks = (dataset.groupBy("recording_id").agg(F.countDistinct("split").alias("n"))
-             .filter(F.col("n") > 1).limit(1).count())
+             .filter(F.col("n") > 1).limit(1).collect())
     if leaks:
         raise ValueError("a recording appears in more than one split")
 

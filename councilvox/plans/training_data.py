@@ -1,4 +1,10 @@
-"""Jobs that turn labelled audio into a chunked, split training dataset."""
+"""Jobs that turn labelled audio into a chunked, split training dataset.
+
+Each job reads the audio listing's ``content`` column at most twice: once to
+build the narrow audio inventory (header fields and decode status, checkpointed
+and shared by every later step of the job) and, when chunk audio is needed, once
+to cut it.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +15,48 @@ from ..config import work_dir
 from ..functions.chunks import DEFAULT_MAX_MS, DEFAULT_MIN_MS
 from ..functions.hashing import DEFAULT_SEED
 from ..operators import assets, examples
-from ..sources import annotations, audio
+from ..operators.audio_cut import cut_audio as cut_chunks
 from ..sinks.datasets import DATASET_COLUMNS
 from ..sinks.datasets import read_dataset as read_dataset_from
 from ..sinks.datasets import write_dataset as write_dataset_to
+from ..sources import annotations, audio
 from ..sources.tables import read_table
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    return read_table(spark, tables_dir, "annotation_files"), read_table(spark, tables_dir, "audio_files")
+class ArchiveAudio:
+    """The annotation files, the audio listing and its inventory for one job."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.annotation_files = read_table(spark, tables_dir, "annotation_files")
+        self.audio_files = read_table(spark, tables_dir, "audio_files")
+        self._inventory: DataFrame | None = None
+
+    @property
+    def inventory(self) -> DataFrame:
+        if self._inventory is None:
+            self._inventory = audio.inventory_once(self.audio_files)
+        return self._inventory
+
+    def pairs(self) -> DataFrame:
+        return assets.pair_annotations(self.annotation_files, self.inventory)
+
+    def clips(self) -> DataFrame:
+        return audio.labeled_clips(self.inventory)
+
+    def annotation_chunks(self, min_ms: int, max_ms: int) -> DataFrame:
+        return examples.expand_annotations(self.annotation_files, self.pairs(), min_ms, max_ms)
+
+    def clip_chunks(self, min_ms: int, max_ms: int) -> DataFrame:
+        return examples.expand_labeled_clips(self.clips(), min_ms, max_ms)
+
+    def combined(self, min_ms: int, max_ms: int) -> DataFrame:
+        return examples.combine_examples(self.annotation_chunks(min_ms, max_ms), self.clip_chunks(min_ms, max_ms))
+
+    def split(self, seed: int, min_ms: int = DEFAULT_MIN_MS, max_ms: int = DEFAULT_MAX_MS,
+              equalize: bool = False, keep_audio_path: bool = False) -> DataFrame:
+        out = examples.split_dataset(self.combined(min_ms, max_ms), seed, keep_audio_path=keep_audio_path)
+        return examples.equalize_splits(out, seed) if equalize else out
 
 
 def read_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,102 +81,82 @@ def validate_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_labeled_clips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole-duration segment per readable labelled clip."""
-    return audio.read_labeled_clips(read_table(spark, tables_dir, "audio_files"))
+    return ArchiveAudio(spark, tables_dir).clips()
 
 
 def pair_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable annotation files matched with their recording's readable audio."""
-    return assets.pair_annotations(*_tables(spark, tables_dir))
+    return ArchiveAudio(spark, tables_dir).pairs()
 
 
 def unmatched_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annotations without recording audio and recordings without annotations."""
-    return assets.unmatched_annotations(*_tables(spark, tables_dir))
+    """Annotations without recording audio and recordings without annotations (by path only)."""
+    paths = audio.classify_audio(read_table(spark, tables_dir, "audio_files").select("path"))
+    return assets.unmatched_annotations(read_table(spark, tables_dir, "annotation_files"),
+                                        paths.filter(F.col("kind").isNotNull()))
 
 
 def expand_annotations(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
                        max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
     """Chunks of the annotated intervals of paired recordings."""
-    ann, aud = _tables(spark, tables_dir)
-    return examples.expand_annotations(ann, assets.pair_annotations(ann, aud), min_ms, max_ms)
+    return ArchiveAudio(spark, tables_dir).annotation_chunks(min_ms, max_ms)
 
 
 def expand_labeled_clips(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
                          max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
     """Chunks of each readable labelled clip."""
-    aud = read_table(spark, tables_dir, "audio_files")
-    return examples.expand_labeled_clips(audio.read_labeled_clips(aud), min_ms, max_ms)
+    return ArchiveAudio(spark, tables_dir).clip_chunks(min_ms, max_ms)
 
 
 def combine_examples(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
                      max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
     """Annotation chunks and clip chunks in one table, duplicates kept."""
-    return examples.combine_examples(expand_annotations(spark, tables_dir, min_ms, max_ms),
-                                     expand_labeled_clips(spark, tables_dir, min_ms, max_ms))
+    return ArchiveAudio(spark, tables_dir).combined(min_ms, max_ms)
 
 
 def split_dataset(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
                   min_ms: int = DEFAULT_MIN_MS, max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
-    """Every chunk with the split of its whole recording."""
-    out = examples.split_dataset(combine_examples(spark, tables_dir, min_ms, max_ms), seed)
-    examples.check_recordings_disjoint(out)
-    return out
+    """Every chunk with the split of its whole recording (no recording in two splits)."""
+    return ArchiveAudio(spark, tables_dir).split(seed, min_ms, max_ms)
 
 
 def equalize_splits(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split chunks, down-sampled so every label of a split has its rarest label's count."""
-    return examples.equalize_splits(split_dataset(spark, tables_dir, seed), seed)
-
-
-def _split_input(spark: SparkSession, tables_dir: str, equalize: bool, seed: int) -> DataFrame:
-    if equalize:
-        return equalize_splits(spark, tables_dir, seed)
-    return split_dataset(spark, tables_dir, seed)
+    return ArchiveAudio(spark, tables_dir).split(seed, equalize=True)
 
 
 def dataset_split_summary(spark: SparkSession, tables_dir: str, equalize: bool = False,
                           seed: int = DEFAULT_SEED) -> DataFrame:
     """Chunks and milliseconds of audio per split and speaker label."""
-    return examples.dataset_split_summary(_split_input(spark, tables_dir, equalize, seed))
+    return examples.dataset_split_summary(ArchiveAudio(spark, tables_dir).split(seed, equalize=equalize))
 
 
 def check_label_coverage(spark: SparkSession, tables_dir: str, equalize: bool = False,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Labels of test or valid that train never has."""
-    return examples.check_label_coverage(_split_input(spark, tables_dir, equalize, seed))
+    return examples.check_label_coverage(ArchiveAudio(spark, tables_dir).split(seed, equalize=equalize))
 
 
 def cut_audio(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
               max_ms: int = DEFAULT_MAX_MS) -> DataFrame:
     """The mono WAV audio of every combined chunk, cut from its source file."""
-    chunks = combine_examples(spark, tables_dir, min_ms, max_ms)
-    return cut_chunks(chunks, read_table(spark, tables_dir, "audio_files")).select(
+    inputs = ArchiveAudio(spark, tables_dir)
+    return cut_chunks(inputs.combined(min_ms, max_ms), inputs.audio_files).select(
         "chunk_id", "sample_rate", "n_samples", "audio", "error")
 
 
-def cut_chunks(chunks: DataFrame, audio_files: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    from ..operators.audio_cut import cut_audio as cut
-    return cut(chunks, audio_files, carry)
-
-
 def build_dataset(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
-                  max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED,
-                  equalize: bool = False) -> DataFrame:
-    """Split (and optionally equalised) chunks with their audio, not yet written."""
-    chunks = combine_examples(spark, tables_dir, min_ms, max_ms)
-    split = examples.split_dataset(chunks, seed, keep_audio_path=True)
-    examples.check_recordings_disjoint(split)
-    if equalize:
-        split = examples.equalize_splits(split, seed)
-    cut = cut_chunks(split, read_table(spark, tables_dir, "audio_files"),
-                     carry=examples.SPLIT_COLUMNS)
-    return cut.filter(F.col("error").isNull()).select(*DATASET_COLUMNS)
-
+                  max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED, equalize: bool = False,
+                  inputs: ArchiveAudio | None = None) -> DataFrame:
+    """Split (and optionally equalised) chunks with their audio, not yet written.
 
-def report_unreadable(spark: SparkSession, tables_dir: str, dest: str) -> None:
-    """Write the unreadable audio and annotation files found while preparing a dataset."""
-    validate_audio(spark, tables_dir).write.mode("overwrite").parquet(f"{dest}/unreadable_audio")
-    validate_annotations(spark, tables_dir).write.mode("overwrite").parquet(f"{dest}/unreadable_annotations")
+    Splitting and equalising move only chunk offsets; audio is cut last, so
+    dropped chunks are never cut.
+    """
+    inputs = inputs or ArchiveAudio(spark, tables_dir)
+    split = inputs.split(seed, min_ms, max_ms, equalize, keep_audio_path=True)
+    cut = cut_chunks(split, inputs.audio_files, carry=examples.SPLIT_COLUMNS)
+    return cut.filter(F.col("error").isNull()).select(*DATASET_COLUMNS)
 
 
 def prepare_training_data(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
@@ -145,13 +164,16 @@ def prepare_training_data(spark: SparkSession, tables_dir: str, min_ms: int = DE
                           equalize: bool = False, dest: str | None = None) -> DataFrame:
     """Build, store and read back the chunked train/test/valid dataset with audio.
 
-    Unreadable files are reported beside the dataset (``<dest>_reports``) and add no
-    rows; fewer than three recordings raises before anything is written.
+    Unreadable audio and annotation files add no rows; they are written to
+    ``<dest>_reports``. Fewer than three recordings raises before anything is written.
     """
     dest = dest or work_dir(spark, "dataset")
-    dataset = build_dataset(spark, tables_dir, min_ms, max_ms, seed, equalize)
-    write_dataset_to(dataset, dest)
-    report_unreadable(spark, tables_dir, dest.rstrip("/") + "_reports")
+    inputs = ArchiveAudio(spark, tables_dir)
+    write_dataset_to(build_dataset(spark, tables_dir, min_ms, max_ms, seed, equalize, inputs), dest)
+    reports = dest.rstrip("/") + "_reports"
+    audio.undecodable_audio(inputs.inventory).write.mode("overwrite").parquet(f"{reports}/unreadable_audio")
+    (annotations.validate_annotations(inputs.annotation_files)
+     .write.mode("overwrite").parquet(f"{reports}/unreadable_annotations"))
     return read_dataset_from(spark, dest)
 
 

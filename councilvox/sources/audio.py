@@ -40,7 +40,9 @@ def audio_inventory(files: DataFrame) -> DataFrame:
     """Recordings and clips with their header fields and decode status.
 
     Columns: path, kind, recording_id, label, length, sample_rate, channels,
-    duration_ms, data_offset, reason (null when readable).
+    duration_ms, data_offset, reason (null when readable). Building it reads the
+    ``content`` column of every listed file once, so a job builds it once and
+    reuses it (see :func:`inventory_once`).
     """
     classified = classify_audio(files.select("path", "length", "content")).filter(F.col("kind").isNotNull())
     with_header = classified.withColumn("h", F.when(is_riff_wave(F.col("content")),
@@ -61,28 +63,28 @@ def audio_inventory(files: DataFrame) -> DataFrame:
         h.data_offset.alias("data_offset"), reason.alias("reason"))
 
 
-def read_audio(files: DataFrame) -> DataFrame:
-    """Readable recordings and clips: kind, recording, label, format and duration."""
-    return (audio_inventory(files).filter(F.col("reason").isNull())
+def readable_audio(inventory: DataFrame) -> DataFrame:
+    """Readable rows of an :func:`audio_inventory`, in listing columns."""
+    return (inventory.filter(F.col("reason").isNull())
             .withColumn("size", F.col("length")).select(*AUDIO_COLUMNS))
 
 
-def validate_audio(files: DataFrame) -> DataFrame:
-    """Recordings and clips that cannot be decoded, with the first reason that applies:
-    ``empty``, ``not_wav``, ``unsupported`` or ``truncated``."""
-    return (audio_inventory(files).filter(F.col("reason").isNotNull())
+def undecodable_audio(inventory: DataFrame) -> DataFrame:
+    """Rows of an :func:`audio_inventory` that cannot be decoded, with the reason."""
+    return (inventory.filter(F.col("reason").isNotNull())
             .select("path", "kind", "recording_id", "reason", "length"))
 
 
-def read_labeled_clips(files: DataFrame) -> DataFrame:
-    """One segment per readable clip, covering its whole duration.
+def labeled_clips(inventory: DataFrame) -> DataFrame:
+    """Whole-duration segments of the readable clips of an :func:`audio_inventory`.
 
     ``segment_id`` is the 0-based rank of the clip's path (byte order) among all
     clip paths of its recording, readable or not, so ids are stable when a clip
     becomes unreadable. Ranking is exact and spreads a recording with very many
     clips over many tasks.
     """
-    clips = audio_inventory(files).filter(F.col("kind") == "clip")
+    clips = inventory.filter(F.col("kind") == "clip").select("path", "recording_id", "label", "duration_ms",
+                                                             "reason")
     ranked = row_number_within(clips, by=["recording_id"], order=["path"], name="rank")
     return (ranked.filter(F.col("reason").isNull())
             .select(F.lit("diarized").alias("source"), "recording_id",
@@ -90,3 +92,28 @@ def read_labeled_clips(files: DataFrame) -> DataFrame:
                     F.lit(0).cast("long").alias("start_ms"),
                     F.col("duration_ms").alias("end_ms"),
                     F.col("path").alias("audio_path")))
+
+
+def read_audio(files: DataFrame) -> DataFrame:
+    """Readable recordings and clips: kind, recording, label, format and duration."""
+    return readable_audio(audio_inventory(files))
+
+
+def validate_audio(files: DataFrame) -> DataFrame:
+    """Recordings and clips that cannot be decoded, with the first reason that applies:
+    ``empty``, ``not_wav``, ``unsupported`` or ``truncated``."""
+    return undecodable_audio(audio_inventory(files))
+
+
+def read_labeled_clips(files: DataFrame) -> DataFrame:
+    """One segment per readable clip, covering its whole duration (see :func:`labeled_clips`)."""
+    return labeled_clips(audio_inventory(files))
+
+
+def inventory_once(files: DataFrame) -> DataFrame:
+    """The audio inventory computed in one pass and materialised with a reliable
+    checkpoint: narrow rows that later steps reuse without reading audio again."""
+    from ..config import checkpoint_root
+
+    checkpoint_root(files.sparkSession)
+    return audio_inventory(files).checkpoint(eager=True)
