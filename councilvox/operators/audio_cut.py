@@ -65,7 +65,9 @@ def cut_audio(chunks: DataFrame, audio_files: DataFrame, carry: list[str] | None
     offsets = (chunks.groupBy("audio_path")
                .agg(F.collect_list(F.struct(*fields)).alias("chunks")))
     files = audio_files.select(F.col("path").alias("audio_path"), "content")
-    joined = offsets.join(files, "audio_path", "left").select("content", "chunks")
+    # Build the hash table on the per-file offsets and stream file contents past
+    # it: audio bytes are shuffled once and never broadcast or sorted.
+    joined = offsets.hint("shuffle_hash").join(files, "audio_path", "left").select("content", "chunks")
     carried = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chunks.schema.fields
                         if f.name in carry)
     schema = f"{carried}, {CUT_SCHEMA}" if carried else CUT_SCHEMA

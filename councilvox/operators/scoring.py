@@ -94,3 +94,29 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     totals = pairs.groupBy("label").agg(F.sum("n").alias("_t"))
     return (pairs.join(totals, "label")
             .select("label", "prediction", "n", (F.col("n") / F.col("_t")).alias("share")))
+
+
+def normalized_label(col: F.Column) -> F.Column:
+    """A speaker label compared loosely: trimmed and lower-cased (hand labels vary in both)."""
+    return F.lower(F.trim(col))
+
+
+def annotation_agreement(hand_labels: DataFrame, annotated: DataFrame, exact: bool = False) -> DataFrame:
+    """Per session: how many hand-labelled sentences the annotation run labelled the same way.
+
+    ``hand_labels`` and ``annotated`` both hold ``session_id, sentence_index,
+    speaker_name``; only sentences with a hand label count. Labels are compared
+    trimmed and case-folded unless ``exact``. This is held-out accuracy of a
+    labelling run on the sentences people already labelled.
+    """
+    norm = (lambda c: c) if exact else normalized_label
+    keys = ["session_id", "sentence_index"]
+    truth = hand_labels.filter(F.col("speaker_name").isNotNull()).select(
+        *keys, norm(F.col("speaker_name")).alias("truth"))
+    guess = annotated.select(*keys, norm(F.col("speaker_name")).alias("guess"))
+    joined = truth.join(guess, keys, "left")
+    return joined.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.count("guess").alias("n_annotated"),
+        F.count_if(F.col("guess") == F.col("truth")).alias("n_agree"),
+    ).withColumn("agreement", F.col("n_agree") / F.col("n_labelled"))

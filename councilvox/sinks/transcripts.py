@@ -80,5 +80,6 @@ def write_transcripts(successes: DataFrame, labels: DataFrame, transcript_files:
     rows = (successes.select("session_id", "transcript_path", "annotated_transcript_path",
                              "stored_annotated_transcript_uri")
             .join(per_session, "session_id", "left")
+            .hint("shuffle_hash")
             .join(files, "transcript_path", "left"))
     return rows.mapInPandas(_writer(mirror_root), STATUS_SCHEMA)

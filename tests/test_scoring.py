@@ -76,3 +76,14 @@ def test_annotate_ties_short_sentences_and_confidence(spark):
     strict = {r.sentence_index: r.speaker_name for r in
               scoring.annotate_transcripts(sentences, scores, 0.45).collect()}
     assert strict == {0: "a", 1: None, 2: "a", 3: None}
+
+
+def test_annotation_agreement_counts_hand_labels_only(spark):
+    hand = spark.createDataFrame([("s", 0, 0, 1, "t", "Ana "), ("s", 1, 0, 1, "t", "bo"), ("s", 2, 0, 1, "t", None),
+                                  ("s", 3, 0, 1, "t", "cy")], SENT_DDL)
+    annotated = spark.createDataFrame([("s", 0, "ana"), ("s", 1, "cy"), ("s", 2, "bo"), ("s", 3, None)],
+                                      "session_id string, sentence_index int, speaker_name string")
+    loose = scoring.annotation_agreement(hand, annotated).collect()[0]
+    assert (loose.n_labelled, loose.n_annotated, loose.n_agree) == (3, 2, 1)
+    assert loose.agreement == pytest.approx(1 / 3)
+    assert scoring.annotation_agreement(hand, annotated, exact=True).collect()[0].n_agree == 0
