@@ -103,7 +103,9 @@ class PackageStore:
             lock = self._lock()
             try:
                 ship_package(self.spark)
-                objects = (files.select("sha256", "content").dropDuplicates(["sha256"])
+                # No shuffle to de-duplicate contents: equal contents map to one
+                # object name and each write is atomic, so a repeat is harmless.
+                objects = (files.select("sha256", "content")
                            .withColumn("physical_key", self.object_uri(F.col("sha256")))
                            .select("physical_key", "content"))
                 objects.mapInPandas(_store_objects, "physical_key string, status string").count()
