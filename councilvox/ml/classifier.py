@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ITER = 60
+DEFAULT_MAX_ITER = 30
 DEFAULT_REG_PARAM = 0.01
 
 
