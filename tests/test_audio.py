@@ -114,3 +114,19 @@ def test_labeled_clip_ids_brute_force(spark, sf001):
     rank = {p: i for rec, paths in clips.items() for i, p in enumerate(sorted(paths, key=lambda s: s.encode()))}
     got = jobs.read_labeled_clips(spark, sf001).collect()
     assert got and all(r.segment_id == rank[r.audio_path] for r in got)
+
+
+def test_folder_listing_feeds_the_same_readers(spark, tmp_path):
+    from councilvox.sources.files import list_binary_files
+
+    clip_dir = tmp_path / "training-data" / "diarized" / "rec1" / "ana"
+    clip_dir.mkdir(parents=True)
+    (clip_dir / "0001.wav").write_bytes(wav_bytes(np.zeros(1600, dtype=np.int16), 16000))
+    (clip_dir / "0002.wav").write_bytes(wav_bytes(np.zeros(10, dtype=np.int16), 16000, declared=4000))
+    (clip_dir / "0003.wav").write_bytes(b"")
+    listing = list_binary_files(spark, str(tmp_path))
+    assert listing.columns == ["path", "modification_time", "length", "content"]
+    good = audio.read_audio(listing).collect()
+    assert [(r.kind, r.label, r.duration_ms) for r in good] == [("clip", "ana", 100)]
+    # binaryFile leaves out empty files, so only the truncated one is reported.
+    assert [r.reason for r in audio.validate_audio(listing).collect()] == ["truncated"]
