@@ -64,3 +64,27 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def next_snapshot(spark: SparkSession, path: str, prefix: str) -> str:
+    """A fresh ``<path>/<prefix><n>`` folder name, past every existing one (committed or not)."""
+    seqs = [int(n[len(prefix):]) for n in list_names(spark, path)
+            if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return f"{path.rstrip('/')}/{prefix}{(max(seqs) + 1 if seqs else 0):012d}"
+
+
+def latest_committed(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """The highest-numbered ``<prefix><n>`` folder under ``path`` whose write finished."""
+    best = None
+    for name in list_names(spark, path):
+        rest = name[len(prefix):]
+        if name.startswith(prefix) and rest.isdigit() and committed(spark, f"{path.rstrip('/')}/{name}"):
+            if best is None or int(rest) > best[0]:
+                best = (int(rest), name)
+    return f"{path.rstrip('/')}/{best[1]}" if best else None
+
+
+def committed_children(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` whose Spark write finished."""
+    return [f"{path.rstrip('/')}/{n}" for n in list_names(spark, path)
+            if committed(spark, f"{path.rstrip('/')}/{n}")]

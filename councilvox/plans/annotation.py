@@ -73,9 +73,9 @@ def label_sessions(successes: DataFrame, transcript_files: DataFrame, scorer: Sc
 
 def _final_write_status(state_dir: str, spark: SparkSession) -> DataFrame | None:
     path = f"{state_dir}/statuses"
-    if not storage.list_names(spark, path):
+    if not storage.committed_children(spark, path):
         return None
-    statuses = spark.read.parquet(f"{path}/*")
+    statuses = spark.read.parquet(*storage.committed_children(spark, path))
     return statuses.groupBy("session_id").agg(
         F.max(F.when(F.col("status") == "written", 1).otherwise(0)).alias("written"))
 
@@ -97,12 +97,12 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
         todo = successes.join(done.filter(F.col("written") == 1).select("session_id"), "session_id", "left_anti")
     labels = label_sessions(todo, transcript_files, scorer, min_confidence)
     statuses = write_transcripts(todo, labels, transcript_files, mirror_root)
-    statuses.write.mode("overwrite").parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
+    statuses.write.parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
     final = _final_write_status(state_dir, spark)
     failed = final.filter(F.col("written") == 0).select("session_id") if final is not None else None
     outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, write_failures=failed)
-    target = f"{state_dir}/outcomes"
-    outcome.write.mode("overwrite").parquet(target)
+    target = f"{state_dir}/outcomes/{uuid.uuid4().hex}"
+    outcome.write.parquet(target)
     return spark.read.parquet(target).select(*oc.OUTCOME_COLUMNS)
 
 

@@ -6,6 +6,7 @@ store under the session's checkpoint folder, otherwise the ``store_root`` given.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -103,7 +104,7 @@ def pull_snapshot(versions: DataFrame, entries: DataFrame, dest: str, package: s
     """Resolve a model version, write its files under ``dest`` by relative key, list them.
 
     Fetch statuses (``written`` or ``missing_object``) are stored in
-    ``<dest>/_fetch_status``.
+    ``<dest>/_fetch_status/<attempt>``.
     """
     if top_hash is None:
         top_hash = cat.resolve_model(versions, instance, None, package).collect()[0].top_hash
@@ -113,7 +114,7 @@ def pull_snapshot(versions: DataFrame, entries: DataFrame, dest: str, package: s
     ship_package(versions.sparkSession)
     (listing.select("physical_key", "relative_key")
      .mapInPandas(_fetcher(dest, store_root), "relative_key string, status string")
-     .write.mode("overwrite").parquet(f"{dest.rstrip('/')}/_fetch_status"))
+     .write.parquet(f"{dest.rstrip('/')}/_fetch_status/{uuid.uuid4().hex}"))
     return listing
 
 

@@ -47,7 +47,7 @@ def _prepared(spark: SparkSession, tables_dir: str, dataset_path: str | None) ->
 def report_missing_labels(dataset: DataFrame, dest: str) -> DataFrame:
     """Write (and log) labels of test or valid that train lacks; returns them."""
     missing = check_label_coverage(dataset.drop("audio"))
-    missing.write.mode("overwrite").parquet(dest)
+    missing.write.mode("errorifexists").parquet(dest)
     written = dataset.sparkSession.read.parquet(dest)
     n = written.count()
     if n:

@@ -130,8 +130,11 @@ def write_run_report(spark: SparkSession, tables_dir: str, instance: str | None
 
     report_root = report_root or work_dir(spark, "run-report")
     out = capture_outcomes(spark, tables_dir, instance, start, end, remote_root, run_ts)
-    out.write.mode("overwrite").parquet(f"{report_root}/_outcomes")
-    out = spark.read.parquet(f"{report_root}/_outcomes")
+    import uuid
+
+    snapshot = f"{report_root}/_outcomes/{uuid.uuid4().hex}"
+    out.write.parquet(snapshot)
+    out = spark.read.parquet(snapshot)
     folder = run_dir(remote_root, run_ts)
     return write_report(outcomes.results_table(out), outcomes.errors_table(out), start, end, report_root,
                         physical_uri(folder, f"{report_root}/run-folder") if folder else None)

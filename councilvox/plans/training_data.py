@@ -16,7 +16,7 @@ from ..functions.chunks import DEFAULT_MAX_MS, DEFAULT_MIN_MS
 from ..functions.hashing import DEFAULT_SEED
 from ..operators import assets, examples
 from ..operators.audio_cut import cut_audio as cut_chunks
-from ..sinks.datasets import DATASET_COLUMNS
+from ..sinks.datasets import DATASET_COLUMNS, current_version
 from ..sinks.datasets import read_dataset as read_dataset_from
 from ..sinks.datasets import write_dataset as write_dataset_to
 from ..sources import annotations, audio
@@ -164,16 +164,16 @@ def prepare_training_data(spark: SparkSession, tables_dir: str, min_ms: int = DE
                           equalize: bool = False, dest: str | None = None) -> DataFrame:
     """Build, store and read back the chunked train/test/valid dataset with audio.
 
-    Unreadable audio and annotation files add no rows; they are written to
-    ``<dest>_reports``. Fewer than three recordings raises before anything is written.
+    Unreadable audio and annotation files add no rows; they are reported under
+    ``_reports`` in the written version's folder. Fewer than three recordings
+    raises before anything is written.
     """
     dest = dest or work_dir(spark, "dataset")
     inputs = ArchiveAudio(spark, tables_dir)
     write_dataset_to(build_dataset(spark, tables_dir, min_ms, max_ms, seed, equalize, inputs), dest)
-    reports = dest.rstrip("/") + "_reports"
-    audio.undecodable_audio(inputs.inventory).write.mode("overwrite").parquet(f"{reports}/unreadable_audio")
-    (annotations.validate_annotations(inputs.annotation_files)
-     .write.mode("overwrite").parquet(f"{reports}/unreadable_annotations"))
+    reports = current_version(spark, dest) + "/_reports"
+    audio.undecodable_audio(inputs.inventory).write.parquet(f"{reports}/unreadable_audio")
+    annotations.validate_annotations(inputs.annotation_files).write.parquet(f"{reports}/unreadable_annotations")
     return read_dataset_from(spark, dest)
 
 

@@ -13,6 +13,7 @@ a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -75,7 +76,11 @@ class PackageStore:
         path = f"{self.root}/manifests"
         if not storage.list_names(self.spark, path):
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
-        return self.spark.read.schema(ENTRY_SCHEMA).parquet(f"{path}/*")
+        committed = [c for name in storage.list_names(self.spark, path)
+                     for c in storage.committed_children(self.spark, f"{path}/{name}")]
+        if not committed:
+            return self.spark.createDataFrame([], ENTRY_SCHEMA)
+        return self.spark.read.schema(ENTRY_SCHEMA).parquet(*committed)
 
     def _lock(self) -> str:
         lock = f"{self.root}/_lock"
@@ -112,7 +117,9 @@ class PackageStore:
                 entries = (manifest.withColumn("top_hash", F.lit(top_hash))
                            .withColumn("physical_key", self.object_uri(F.col("sha256")))
                            .select(*ENTRY_SCHEMA.fieldNames()))
-                entries.write.mode("overwrite").parquet(f"{self.root}/manifests/{top_hash}")
+                manifest_dir = f"{self.root}/manifests/{top_hash}"
+                if not storage.committed_children(self.spark, manifest_dir):
+                    entries.write.parquet(f"{manifest_dir}/{uuid.uuid4().hex}")
                 (self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1)
                  .write.mode("append").parquet(f"{self.root}/versions"))
             finally:

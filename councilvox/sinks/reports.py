@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import storage
 from ..functions.paths import bound_label
 
 # CSV options that round-trip any text: quotes doubled, no trimming, multi-line values.
@@ -36,18 +37,24 @@ def write_run_report(results: DataFrame, errors: DataFrame, start: datetime | No
     """Write errors as CSV and results as Parquet under ``root`` (and ``run_folder``).
 
     One row: results_path, errors_path, n_results, n_errors. Empty inputs still
-    write both files with their columns.
+    write both files with their columns. Existing reports are never replaced:
+    a report that is already complete is kept (a restarted run produces the same
+    one), and an unfinished one is an error.
     """
     spark = results.sparkSession
     results_path, errors_path = report_paths(root, start, end)
-    results.write.mode("overwrite").parquet(results_path)
-    errors.select("transcript", "error").write.mode("overwrite").options(**CSV_OPTIONS).csv(errors_path)
+    if not storage.committed(spark, results_path):
+        results.write.mode("errorifexists").parquet(results_path)
+    if not storage.committed(spark, errors_path):
+        errors.select("transcript", "error").write.mode("errorifexists").options(**CSV_OPTIONS).csv(errors_path)
     written_results = spark.read.parquet(results_path)
     written_errors = read_errors_csv(spark, errors_path)
     if run_folder:
         copy_results, copy_errors = report_paths(run_folder, start, end)
-        written_results.write.mode("overwrite").parquet(copy_results)
-        written_errors.write.mode("overwrite").options(**CSV_OPTIONS).csv(copy_errors)
+        if not storage.committed(spark, copy_results):
+            written_results.write.mode("errorifexists").parquet(copy_results)
+        if not storage.committed(spark, copy_errors):
+            written_errors.write.mode("errorifexists").options(**CSV_OPTIONS).csv(copy_errors)
     n_results, n_errors = written_results.count(), written_errors.count()
     return spark.createDataFrame([(results_path, errors_path, n_results, n_errors)],
                                  "results_path string, errors_path string, n_results long, n_errors long")
@@ -55,5 +62,5 @@ def write_run_report(results: DataFrame, errors: DataFrame, start: datetime | No
 
 def write_manifest(manifest: DataFrame, dest: str) -> DataFrame:
     """Dump a manifest as JSON lines (one object per row) and return what was written."""
-    manifest.select("logical_key", "size", "sha256").write.mode("overwrite").json(dest)
+    manifest.select("logical_key", "size", "sha256").write.mode("errorifexists").json(dest)
     return manifest.sparkSession.read.schema(MANIFEST_SCHEMA).json(dest)

@@ -116,8 +116,11 @@ class SessionsTable:
 
     def merge(self, records: DataFrame) -> DataFrame:
         """Merge raw export records and return the new current table."""
-        seqs = self._snapshots()
         merged = upsert_sessions(records, self.read())
-        target = f"{self.path}/snapshot={(seqs[-1] + 1 if seqs else 0):012d}"
-        merged.write.mode("overwrite").parquet(target)
+        return self.write_snapshot(merged)
+
+    def write_snapshot(self, table: DataFrame) -> DataFrame:
+        """Write ``table`` as the next snapshot (a fresh folder) and return it as read back."""
+        target = storage.next_snapshot(self.spark, self.path, "snapshot=")
+        table.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions import storage
 from ..operators.outcomes import OUTCOME_COLUMNS
 from ..plans.annotation import Scorer, annotate_session_rows
 from ..sources import sessions as sess
@@ -72,10 +71,7 @@ def start_session_annotation(spark: SparkSession, landing_dir: str, transcript_f
                                           f"{state_root}/runs/batch={batch_id}", mirror_root)
             previous = read_outcomes(spark, state_root)
             merged = previous.join(touched, "session_id", "left_anti").unionByName(fresh)
-            seqs = [int(n.split("=", 1)[1]) for n in storage.list_names(spark, outcomes_dir)
-                    if n.startswith("snapshot=") and storage.committed(spark, f"{outcomes_dir}/{n}")]
-            target = f"{outcomes_dir}/snapshot={(max(seqs) + 1 if seqs else 0):012d}"
-            merged.write.mode("overwrite").parquet(target)
+            sess.SessionsTable(spark, outcomes_dir).write_snapshot(merged)
         finally:
             batch.unpersist()
 

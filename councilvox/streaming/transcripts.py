@@ -3,12 +3,15 @@
 The listing of new transcript files (``path, modification_time, length,
 content``) is read as a file stream; each micro-batch appends its sentences to
 the sentence table and its unreadable files to the quarantine. Output folders are
-keyed by batch id and overwritten on replay, and the file source records which
-files it has taken in the checkpoint, so a restart neither loses nor repeats rows.
+keyed by batch id and a replayed batch keeps its complete output, and the file
+source records which files it has taken in the checkpoint, so a restart neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +38,14 @@ def start_transcript_ingest(spark: SparkSession, landing_dir: str, sentences_dir
     stream = reader.parquet(landing_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch holds the same files; its output is kept when complete,
+        # otherwise written again under a fresh attempt folder.
         batch.persist()
         try:
-            read_transcripts(batch).write.mode("overwrite").parquet(f"{sentences_dir}/batch_id={batch_id}")
-            validate_transcripts(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            for out, rows in ((sentences_dir, read_transcripts(batch)), (quarantine_dir, validate_transcripts(batch))):
+                folder = f"{out}/batch_id={batch_id}"
+                if not storage.committed_children(spark, folder):
+                    rows.write.parquet(f"{folder}/{uuid.uuid4().hex}")
         finally:
             batch.unpersist()
 
@@ -47,16 +54,28 @@ def start_transcript_ingest(spark: SparkSession, landing_dir: str, sentences_dir
     return writer.start()
 
 
+def _batch_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """One committed attempt folder per batch."""
+    out = []
+    for name in storage.list_names(spark, folder):
+        attempts = storage.committed_children(spark, f"{folder}/{name}")
+        if name.startswith("batch_id=") and attempts:
+            out.append(attempts[0])
+    return out
+
+
 def read_sentence_table(spark: SparkSession, sentences_dir: str) -> DataFrame:
-    """All ingested sentences (the batch id column dropped)."""
-    if not storage.list_names(spark, sentences_dir):
+    """All ingested sentences."""
+    parts = _batch_outputs(spark, sentences_dir)
+    if not parts:
         return spark.createDataFrame([], "session_id string, sentence_index int, index int, start_ms long, "
                                          "end_ms long, text string, speaker_name string, confidence double")
-    return spark.read.parquet(sentences_dir).select(*SENTENCE_COLUMNS)
+    return spark.read.parquet(*parts).select(*SENTENCE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    if not storage.list_names(spark, quarantine_dir):
+    """All quarantined transcript files with their reasons."""
+    parts = _batch_outputs(spark, quarantine_dir)
+    if not parts:
         return spark.createDataFrame([], "path string, session_id string, reason string, length long")
-    return spark.read.parquet(quarantine_dir).drop("batch_id").select(
-        "path", "session_id", "reason", F.col("length"))
+    return spark.read.parquet(*parts).select("path", "session_id", "reason", F.col("length"))

@@ -158,7 +158,7 @@ def test_publish_read_and_pull_round_trip(spark, sf001, tmp_uri):
     for r in listing:
         with open(f"{dest}/{r.relative_key}", "rb") as fh:
             assert _sha(fh.read()) == r.sha256
-    statuses = spark.read.parquet(dest + "/_fetch_status").collect()
+    statuses = spark.read.parquet(dest + "/_fetch_status/*").collect()
     assert {s.status for s in statuses} == {"written"}
 
 
