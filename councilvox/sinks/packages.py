@@ -100,7 +100,10 @@ class PackageStore:
         """
         manifest = files.select("logical_key", "size", "sha256")
         check_unique_keys(manifest, ["logical_key"])
-        summary = manifest_hash(manifest, []).collect()[0]
+        found = manifest_hash(manifest, []).collect()
+        if not found:
+            raise ValueError(f"no files to publish for {package}")
+        summary = found[0]
         top_hash = summary.top_hash
         pushed_at = datetime.now(timezone.utc).replace(tzinfo=None)
         row = (package, top_hash, pushed_at, message, instance, model_name)
