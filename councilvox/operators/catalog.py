@@ -23,9 +23,61 @@ _EVAL_PATTERN = rf"^eval acc: {_NUMBER}, pre: {_NUMBER}, rec: {_NUMBER}, loss: {
 
 MANIFEST_COLUMNS = ["logical_key", "size", "sha256"]
 
+# Kept files of each local model folder, as DuckDB SQL over package_files.
+MODEL_MANIFEST_SQL = r"""
+WITH files AS (
+    SELECT regexp_extract(path, '^.*/([^/]+)/trained-speaker-model/(.+)$', 1) AS run_id,
+           regexp_extract(path, '^.*/([^/]+)/trained-speaker-model/(.+)$', 2) AS rel,
+           regexp_extract(path, '([^/]*)$', 1) AS name, length, content
+    FROM package_files WHERE regexp_matches(path, '^.*/([^/]+)/trained-speaker-model/(.+)$'))
+SELECT run_id, 'trained-speaker-model/' || rel AS logical_key, length AS size, sha256(content) AS sha256
+FROM files
+WHERE NOT starts_with(name, '.') AND NOT starts_with(name, '_')
+  AND NOT (contains(rel, '/') AND (split_part(rel, '/', 1) = 'runs' OR starts_with(split_part(rel, '/', 1), 'checkpoint-')))
+"""
+
+# Files of the labelled clip folder file:/data/training-data/diarized, as DuckDB SQL over audio_files.
+CLIP_FOLDER_MANIFEST_SQL = r"""
+SELECT 'diarized/' || substr(path, length('file:/data/training-data/diarized/') + 1) AS logical_key,
+       length AS size, sha256(content) AS sha256
+FROM audio_files
+WHERE starts_with(path, 'file:/data/training-data/diarized/')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+"""
+
+# Parsed metrics of the model versions, as DuckDB SQL over package_versions.
+VERSION_METRICS_SQL = r"""
+WITH v AS (
+    SELECT *, CASE WHEN strpos(message, ' -- ') > 0 THEN split_part(message, ' -- ', 1) END AS head,
+           CASE WHEN strpos(message, ' -- ') > 0 THEN substr(message, strpos(message, ' -- ') + 4) END AS rest
+    FROM package_versions WHERE package = 'meetings/speaker-model'),
+m AS (
+    SELECT *, regexp_matches(rest, '^eval acc: ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?), pre: ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?), rec: ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?), loss: ([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)$') AS evaluated
+    FROM v)
+SELECT top_hash, pushed_at,
+       CASE WHEN length(head) = 19 THEN try_strptime(head, '%Y-%m-%dT%H:%M:%S') END AS training_start,
+       CASE WHEN rest = 'initial storage before eval' THEN 'initial' WHEN evaluated THEN 'evaluated' ELSE 'other' END AS stage,
+       CASE WHEN evaluated THEN regexp_extract(rest, 'acc: ([^,]+),', 1)::DOUBLE END AS accuracy,
+       CASE WHEN evaluated THEN regexp_extract(rest, 'pre: ([^,]+),', 1)::DOUBLE END AS precision,
+       CASE WHEN evaluated THEN regexp_extract(rest, 'rec: ([^,]+),', 1)::DOUBLE END AS recall,
+       CASE WHEN evaluated THEN regexp_extract(rest, 'loss: (.+)$', 1)::DOUBLE END AS loss,
+       instance, model_name
+FROM m
+"""
+
+# The latest version of the training-data package and its entries, as DuckDB SQL.
+LATEST_DATA_SNAPSHOT_SQL = r"""
+WITH latest AS (
+    SELECT top_hash FROM package_versions WHERE package = 'meetings/speaker-training-data'
+    ORDER BY pushed_at DESC, top_hash DESC LIMIT 1)
+SELECT DISTINCT e.top_hash, e.logical_key, e.size, e.sha256, e.physical_key
+FROM package_entries e JOIN latest USING (top_hash)
+"""
+
 # The latest n versions of a package, newest first, as DuckDB SQL over
 # package_versions (n = 10, package meetings/speaker-model).
-LATEST_MODEL_VERSIONS_SQL = """
+LATEST_MODEL_VERSIONS_SQL = r"""
 SELECT CAST(rank AS INTEGER) AS rank, top_hash, pushed_at, message,
        'hash: ' || top_hash || ' -- message: ''' || message || '''' AS line
 FROM (SELECT *, row_number() OVER (ORDER BY pushed_at DESC, top_hash DESC) AS rank

@@ -22,6 +22,78 @@ DEFAULT_END = datetime(2022, 1, 1)
 DEFAULT_REMOTE_ROOT = "store://annotated/"
 DEFAULT_RUN_TS = datetime(2027, 1, 1, 8, 9, 10)
 
+# DuckDB SQL over the raw tables for the jobs' default parameters (instance
+# velmora, remote root store://annotated/, run time 2027-01-01T08:09:10).
+_CURRENT_CTE = "WITH current_sessions AS (" + sess.CURRENT_SESSIONS_SQL + ")\n"
+
+SESSIONS_IN_RANGE_SQL = _CURRENT_CTE + r"""
+SELECT session_id, event_id, instance, session_datetime, transcript_path, audio_path
+FROM current_sessions
+WHERE instance = 'velmora' AND session_datetime >= TIMESTAMP '2021-01-01 00:00:00'
+  AND session_datetime < TIMESTAMP '2022-01-01 00:00:00'
+"""
+
+ATTACHED_ASSETS_SQL = _CURRENT_CTE + r"""
+SELECT c.session_id, c.event_id, c.instance, c.session_datetime, f.path AS transcript_path,
+       f.length AS transcript_length, f.path IS NOT NULL AS has_transcript, c.audio_path,
+       c.audio_path IS NOT NULL AS has_audio
+FROM current_sessions c LEFT JOIN transcript_files f ON f.path = c.transcript_path
+"""
+
+MISSING_ASSETS_SQL = _CURRENT_CTE + r"""
+SELECT session_id, 'no_transcript_path' AS problem, NULL::VARCHAR AS path
+FROM current_sessions WHERE transcript_path IS NULL
+UNION ALL
+SELECT session_id, 'transcript_not_found', transcript_path FROM current_sessions
+WHERE transcript_path IS NOT NULL AND transcript_path NOT IN (SELECT path FROM transcript_files)
+UNION ALL
+SELECT session_id, 'no_audio_path', NULL FROM current_sessions WHERE audio_path IS NULL
+UNION ALL
+SELECT regexp_extract(path, '([^/]+)/transcript\.json$', 1), 'orphan_transcript', path FROM transcript_files
+WHERE path NOT IN (SELECT transcript_path FROM current_sessions WHERE transcript_path IS NOT NULL)
+"""
+
+OUTPUT_PATHS_SQL = _CURRENT_CTE + r"""
+SELECT session_id, transcript_path,
+       regexp_replace(transcript_path, '([^/])\.[^./]*$', '\1') || '-annotated.json' AS annotated_transcript_path,
+       'store://annotated/2027-01-01T08-09-10' AS run_dir,
+       'store://annotated/2027-01-01T08-09-10/' || sha256('2027-01-01T08:09:10:' || session_id) || '.json'
+           AS stored_annotated_transcript_uri
+FROM current_sessions WHERE transcript_path IS NOT NULL
+"""
+
+_OUTCOMES_CTE = _CURRENT_CTE + r""", readable_files AS (
+    SELECT path, coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+                          AND json_type(content, '$.sentences') = 'ARRAY', false) AS readable
+    FROM transcript_files),
+outcomes AS (
+    SELECT c.session_id, c.event_id, c.instance, c.session_datetime, c.transcript_path, c.audio_path,
+           CASE WHEN c.transcript_path IS NULL OR f.path IS NULL THEN 'missing_transcript'
+                WHEN NOT f.readable THEN 'corrupt_transcript'
+                WHEN c.audio_path IS NULL THEN 'missing_audio' END AS error
+    FROM current_sessions c LEFT JOIN readable_files f ON f.path = c.transcript_path)
+"""
+
+OUTCOMES_SQL = _OUTCOMES_CTE + r"""
+SELECT session_id, event_id, instance, session_datetime, transcript_path, audio_path,
+       CASE WHEN error IS NULL THEN regexp_replace(transcript_path, '([^/])\.[^./]*$', '\1') || '-annotated.json'
+       END AS annotated_transcript_path,
+       CASE WHEN error IS NULL THEN 'store://annotated/2027-01-01T08-09-10/'
+            || sha256('2027-01-01T08:09:10:' || session_id) || '.json' END AS stored_annotated_transcript_uri,
+       error
+FROM outcomes WHERE instance = 'velmora'
+"""
+
+RUN_SUMMARY_SQL = _OUTCOMES_CTE + r"""
+SELECT count(*) AS n_selected, count(*) FILTER (WHERE error IS NULL) AS n_annotated,
+       count(*) FILTER (WHERE error IS NOT NULL) AS n_errored
+FROM outcomes WHERE instance = 'velmora'
+"""
+
+ERROR_BREAKDOWN_SQL = _OUTCOMES_CTE + r"""
+SELECT instance, error, count(*) AS n_sessions FROM outcomes WHERE error IS NOT NULL GROUP BY instance, error
+"""
+
 
 def current_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sess.upsert_sessions(read_table(spark, tables_dir, "meeting_sessions"))

@@ -35,6 +35,20 @@ ANNOTATION_SCHEMA = T.StructType([
     T.StructField("monologues", T.ArrayType(MONOLOGUE_SCHEMA)),
 ])
 
+# Labelled intervals of the readable annotation files, as DuckDB SQL over annotation_files.
+INTERVALS_SQL = r"""
+WITH parsed AS (
+    SELECT path, from_json(content::JSON -> 'monologues',
+        '[{"speaker": {"id": "VARCHAR"}, "start": "DOUBLE", "end": "DOUBLE", "terms": ["JSON"]}]') AS monologues
+    FROM annotation_files
+    WHERE json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.monologues') = 'ARRAY')
+SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.json$', '') AS recording_id,
+       (i - 1)::BIGINT AS segment_id, monologues[i].speaker.id AS label,
+       round(monologues[i]."start" * 1000)::BIGINT AS start_ms, round(monologues[i]."end" * 1000)::BIGINT AS end_ms,
+       coalesce(len(monologues[i].terms), 0)::INTEGER AS n_terms
+FROM parsed, range(1, len(monologues) + 1) AS r(i)
+"""
+
 INTERVAL_COLUMNS = ["recording_id", "segment_id", "label", "start_ms", "end_ms", "n_terms"]
 
 

@@ -35,6 +35,21 @@ TRANSCRIPT_SCHEMA = T.StructType([
 SENTENCE_COLUMNS = ["session_id", "sentence_index", "index", "start_ms", "end_ms", "text",
                     "speaker_name", "confidence"]
 
+# Sentence rows of the readable transcript files, as DuckDB SQL over transcript_files.
+SENTENCES_SQL = r"""
+WITH parsed AS (
+    SELECT path, from_json(content::JSON -> 'sentences',
+        '[{"index": "INTEGER", "confidence": "DOUBLE", "start_time": "DOUBLE", "end_time": "DOUBLE",
+           "text": "VARCHAR", "speaker_name": "VARCHAR"}]') AS sentences
+    FROM transcript_files
+    WHERE json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.sentences') = 'ARRAY')
+SELECT regexp_extract(path, '([^/]+)/transcript\.json$', 1) AS session_id, (i - 1)::INTEGER AS sentence_index,
+       sentences[i].index AS index, round(sentences[i].start_time * 1000)::BIGINT AS start_ms,
+       round(sentences[i].end_time * 1000)::BIGINT AS end_ms, sentences[i].text AS text,
+       sentences[i].speaker_name AS speaker_name, sentences[i].confidence AS confidence
+FROM parsed, range(1, len(sentences) + 1) AS r(i)
+"""
+
 # Content that is empty or only white space (Unicode-aware, no-break space included).
 _BLANK = r"(?U)^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]*$"
 
