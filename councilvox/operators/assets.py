@@ -13,6 +13,21 @@ from ..functions.paths import strip_json_suffix, transcript_session_id
 from ..sources.annotations import parse_annotations, read_annotations_with_path, usable_segment
 
 
+# Recording ids on one side only (annotation file or recording audio), as DuckDB SQL.
+UNMATCHED_RECORDINGS_SQL = r"""
+WITH ann AS (
+    SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.json$', '') AS recording_id, path AS a_path
+    FROM annotation_files),
+rec AS (
+    SELECT regexp_extract(path, '/gecko/audio/([^/]+)\.wav$', 1) AS recording_id, path AS r_path
+    FROM audio_files WHERE regexp_matches(path, '/gecko/audio/([^/]+)\.wav$'))
+SELECT recording_id, CASE WHEN r_path IS NULL THEN 'no_audio' ELSE 'no_annotation' END AS side,
+       coalesce(a_path, r_path) AS path
+FROM ann FULL OUTER JOIN rec USING (recording_id)
+WHERE a_path IS NULL OR r_path IS NULL
+"""
+
+
 def attach_assets(current: DataFrame, transcript_files: DataFrame) -> DataFrame:
     """Each current session with its transcript file (if listed) and audio path."""
     listed = transcript_files.select(F.col("path").alias("_tpath"), F.col("length").alias("transcript_length"))

@@ -66,6 +66,13 @@ SELECT top_hash, pushed_at,
 FROM m
 """
 
+# The best evaluated model version per instance, as DuckDB SQL over package_versions.
+BEST_MODELS_SQL = "WITH metrics AS (" + VERSION_METRICS_SQL + r""")
+SELECT instance, top_hash, accuracy, pushed_at FROM metrics
+WHERE stage = 'evaluated' AND instance IS NOT NULL AND accuracy IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY instance ORDER BY accuracy DESC, pushed_at DESC, top_hash DESC) = 1
+"""
+
 # The latest version of the training-data package and its entries, as DuckDB SQL.
 LATEST_DATA_SNAPSHOT_SQL = r"""
 WITH latest AS (

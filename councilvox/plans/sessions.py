@@ -90,6 +90,15 @@ SELECT count(*) AS n_selected, count(*) FILTER (WHERE error IS NULL) AS n_annota
 FROM outcomes WHERE instance = 'velmora'
 """
 
+RESULTS_SQL = "WITH run_outcomes AS (" + OUTCOMES_SQL + r""")
+SELECT annotated_transcript_path, event_id, session_id, session_datetime, stored_annotated_transcript_uri
+FROM run_outcomes WHERE error IS NULL
+"""
+
+ERRORS_SQL = "WITH run_outcomes AS (" + OUTCOMES_SQL + r""")
+SELECT transcript_path AS transcript, error FROM run_outcomes WHERE error IS NOT NULL
+"""
+
 ERROR_BREAKDOWN_SQL = _OUTCOMES_CTE + r"""
 SELECT instance, error, count(*) AS n_sessions FROM outcomes WHERE error IS NOT NULL GROUP BY instance, error
 """

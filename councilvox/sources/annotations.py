@@ -49,6 +49,20 @@ SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.json$', '') AS rec
 FROM parsed, range(1, len(monologues) + 1) AS r(i)
 """
 
+# Unreadable annotation files and monologues that cannot become segments, as DuckDB SQL.
+ANNOTATION_PROBLEMS_SQL = "WITH intervals AS (" + INTERVALS_SQL + r""")
+SELECT regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.json$', '') AS recording_id,
+       NULL::BIGINT AS segment_id, 'invalid_json' AS reason
+FROM annotation_files
+WHERE NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+                   AND json_type(content, '$.monologues') = 'ARRAY', false)
+UNION ALL
+SELECT recording_id, segment_id,
+       CASE WHEN label IS NULL OR label = '' THEN 'no_label' ELSE 'empty_interval' END
+FROM intervals
+WHERE label IS NULL OR label = '' OR NOT coalesce(end_ms > start_ms, false)
+"""
+
 INTERVAL_COLUMNS = ["recording_id", "segment_id", "label", "start_ms", "end_ms", "n_terms"]
 
 

@@ -50,6 +50,15 @@ SELECT regexp_extract(path, '([^/]+)/transcript\.json$', 1) AS session_id, (i -
 FROM parsed, range(1, len(sentences) + 1) AS r(i)
 """
 
+# Unreadable transcript files with the reason, as DuckDB SQL over transcript_files.
+QUARANTINE_SQL = r"""
+SELECT path, nullif(regexp_extract(path, '([^/]+)/transcript\.json$', 1), '') AS session_id,
+       CASE WHEN regexp_matches(content, '^\s*$') THEN 'empty' ELSE 'invalid_json' END AS reason, length
+FROM transcript_files
+WHERE NOT coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+                   AND json_type(content, '$.sentences') = 'ARRAY', false)
+"""
+
 # Content that is empty or only white space (Unicode-aware, no-break space included).
 _BLANK = r"(?U)^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]*$"
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
+from councilvox.operators import assets
 from councilvox.operators import catalog as cat_ops
 from councilvox.plans import catalog, sessions
 from councilvox.sources import annotations, transcripts
@@ -31,6 +32,12 @@ CASES = [
     ("version_metrics", catalog.version_metrics, cat_ops.VERSION_METRICS_SQL),
     ("read_snapshot", catalog.read_snapshot, cat_ops.LATEST_DATA_SNAPSHOT_SQL),
     ("list_versions", catalog.list_versions, cat_ops.LATEST_MODEL_VERSIONS_SQL),
+    ("best_models", catalog.best_models, cat_ops.BEST_MODELS_SQL),
+    ("results_table", sessions.results_table, sessions.RESULTS_SQL),
+    ("errors_table", sessions.errors_table, sessions.ERRORS_SQL),
+    ("validate_transcripts", sessions.validate_transcripts, transcripts.QUARANTINE_SQL),
+    ("validate_annotations", training_data.validate_annotations, annotations.ANNOTATION_PROBLEMS_SQL),
+    ("unmatched_annotations", training_data.unmatched_annotations, assets.UNMATCHED_RECORDINGS_SQL),
 ]
 
 
