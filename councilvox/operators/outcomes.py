@@ -51,14 +51,16 @@ def transcript_status(selected: DataFrame, transcript_files: DataFrame) -> DataF
 
 def capture_outcomes(selected: DataFrame, transcript_files: DataFrame, remote_root: str | None,
                      run_ts: datetime, audio_problems: DataFrame | None = None,
-                     write_failures: DataFrame | None = None) -> DataFrame:
+                     write_failures: DataFrame | None = None, status: DataFrame | None = None) -> DataFrame:
     """One outcome row per selected session.
 
     ``audio_problems`` and ``write_failures`` hold ``session_id`` rows of sessions
     whose audio did not decode or whose annotated transcript was not written.
-    Audio counts as present when ``audio_path`` is not null.
+    Audio counts as present when ``audio_path`` is not null. ``status`` may pass a
+    precomputed :func:`transcript_status` so a run parses each transcript once
+    for readability.
     """
-    status = transcript_status(selected, transcript_files)
+    status = status if status is not None else transcript_status(selected, transcript_files)
     rows = selected.join(status, "transcript_path", "left")
     undecodable = F.lit(False)
     if audio_problems is not None:

@@ -89,7 +89,11 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     already written by an earlier attempt are not annotated again and a restart
     never duplicates work; outcomes are materialised once under ``state_dir``.
     """
-    initial = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts)
+    from ..config import checkpoint_root
+
+    checkpoint_root(spark)
+    status = oc.transcript_status(selected, transcript_files).checkpoint(eager=True)
+    initial = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, status=status)
     successes = initial.filter(F.col("error").isNull())
     done = _final_write_status(state_dir, spark)
     todo = successes
@@ -100,7 +104,8 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     statuses.write.parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
     final = _final_write_status(state_dir, spark)
     failed = final.filter(F.col("written") == 0).select("session_id") if final is not None else None
-    outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, write_failures=failed)
+    outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, write_failures=failed,
+                                  status=status)
     target = f"{state_dir}/outcomes/{uuid.uuid4().hex}"
     outcome.write.parquet(target)
     return spark.read.parquet(target).select(*oc.OUTCOME_COLUMNS)
