@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.paths import strip_json_suffix
-from .transcripts import seconds_to_ms
+from .transcripts import STRICT_JSON, is_json_object_text, seconds_to_ms
 
 MONOLOGUE_SCHEMA = T.StructType([
     T.StructField("speaker", T.StructType([
@@ -68,12 +68,13 @@ INTERVAL_COLUMNS = ["recording_id", "segment_id", "label", "start_ms", "end_ms",
 
 def parse_annotations(files: DataFrame) -> DataFrame:
     """``path, recording_id, parsed, readable`` per annotation file."""
-    parsed = F.from_json(F.col("content"), ANNOTATION_SCHEMA)
+    parsed = F.from_json(F.col("content"), ANNOTATION_SCHEMA, STRICT_JSON)
     return (files.select("path", "content")
             .withColumn("recording_id", strip_json_suffix(F.col("path")))
             .withColumn("parsed", parsed)
-            .withColumn("readable", F.col("parsed").isNotNull()
-                        & F.col("parsed.monologues").isNotNull()))
+            .withColumn("readable", F.coalesce(
+                F.col("parsed").isNotNull() & F.col("parsed.monologues").isNotNull()
+                & is_json_object_text(F.col("content")), F.lit(False))))
 
 
 def read_annotations_with_path(files: DataFrame) -> DataFrame:

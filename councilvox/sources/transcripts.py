@@ -68,14 +68,24 @@ def seconds_to_ms(col: F.Column) -> F.Column:
     return F.round(col * F.lit(1000.0)).cast("long")
 
 
+# Strict JSON: Spark's reader would otherwise accept single-quoted strings.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def is_json_object_text(content: F.Column) -> F.Column:
+    """The text is one JSON object with nothing after it (the parser ignores trailing text)."""
+    return F.rtrim(content).endswith("}") & F.ltrim(content).startswith("{")
+
+
 def parse_transcripts(files: DataFrame) -> DataFrame:
     """``path, session_id, length, parsed, readable`` for each transcript file."""
-    parsed = F.from_json(F.col("content"), TRANSCRIPT_SCHEMA)
+    parsed = F.from_json(F.col("content"), TRANSCRIPT_SCHEMA, STRICT_JSON)
     return (files.select("path", "length", "content")
             .withColumn("session_id", transcript_session_id(F.col("path")))
             .withColumn("parsed", parsed)
-            .withColumn("readable", F.col("parsed").isNotNull()
-                        & F.col("parsed.sentences").isNotNull()))
+            .withColumn("readable", F.coalesce(
+                F.col("parsed").isNotNull() & F.col("parsed.sentences").isNotNull()
+                & is_json_object_text(F.col("content")), F.lit(False))))
 
 
 def sentences_with_path(files: DataFrame) -> DataFrame:

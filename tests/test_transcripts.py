@@ -54,6 +54,8 @@ ODD_FILES = [
     ("file:/d/f/transcript.json", '{"sentences": null}'),
     ("file:/d/g/transcript.json", '{"sentences": [{"index": 3, "start_time": null, "end_time": 1.2,'
                                   ' "text": "caf\\u00e9 \\ud83d\\udc4d", "speaker_name": "Ana "}]}'),
+    ("file:/d/h/transcript.json", "{'sentences': []}"),
+    ("file:/d/i/transcript.json", '{"sentences": []} trailing'),
 ]
 
 
@@ -68,7 +70,8 @@ def test_readable_and_quarantined_partition_the_files(spark):
            for r in tr.read_transcripts(files).collect()}
     assert got == {("g", 0, None, 1200, "café 👍", "Ana ")}
     bad = {r.path.split("/")[-2]: r.reason for r in tr.validate_transcripts(files).collect()}
-    assert bad == {"b": "invalid_json", "c": "empty", "d": "empty", "e": "invalid_json", "f": "invalid_json"}
+    assert bad == {"b": "invalid_json", "c": "empty", "d": "empty", "e": "invalid_json", "f": "invalid_json",
+                   "h": "invalid_json", "i": "invalid_json"}
 
 
 def test_validate_sentences_reasons(spark):
