@@ -30,7 +30,7 @@ from ..sinks.reports import write_run_report
 from ..sinks.transcripts import physical_uri, write_transcripts
 from ..sources import sessions as sess
 from ..sources.tables import read_table
-from ..sources.transcripts import sentences_with_path
+from ..sources.transcripts import parse_transcripts, sentences_with_path
 
 Scorer = Callable[[DataFrame], DataFrame]
 SCORE_KEYS = ["session_id", "sentence_index", "chunk_index"]
@@ -148,27 +148,18 @@ def annotate_transcript_file(spark: SparkSession, transcript_path: str, transcri
     from ..functions.paths import annotated_path_of
 
     one = transcript_files.filter(F.col("path") == transcript_path)
-    sentences = sentences_with_path(one)
-    session = sentences.select("session_id").limit(1).collect()
     columns = ["session_id", "sentence_index", "start_ms", "end_ms", "text", "speaker_name"]
-    if not session:
-        empty = spark.createDataFrame([], "session_id string, sentence_index int, start_ms long, "
-                                          "end_ms long, text string, speaker_name string")
-        readable = one.select("content").collect()
-        if readable and readable[0].content is not None and "sentences" in (readable[0].content or ""):
-            try:
-                import json
-                if isinstance(json.loads(readable[0].content).get("sentences"), list):
-                    return empty, None
-            except ValueError:
-                pass
+    empty = spark.createDataFrame([], "session_id string, sentence_index int, start_ms long, "
+                                      "end_ms long, text string, speaker_name string")
+    status = parse_transcripts(one).select("session_id", "readable").collect()
+    if not status or not status[0].readable:
         return empty, f"cannot read transcript {transcript_path}"
     target = dest or annotated_path_of(transcript_path)
     success = spark.createDataFrame(
-        [(session[0].session_id, transcript_path, target, None, audio_path)],
+        [(status[0].session_id, transcript_path, target, None, audio_path)],
         "session_id string, transcript_path string, annotated_transcript_path string, "
         "stored_annotated_transcript_uri string, audio_path string")
     labels = label_sessions(success, one, scorer)
     statuses = write_transcripts(success, labels, one, mirror_root).collect()
     error = None if statuses and statuses[0].status == "written" else f"cannot write {target}"
-    return labels.select(*columns), error
+    return labels.select(*columns).orderBy("sentence_index"), error
