@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
@@ -117,3 +118,26 @@ def ship_package(spark: SparkSession | None = None) -> None:
                         zf.write(full, os.path.relpath(full, parent))
         sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+ARROW_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def cap_arrow_batches(spark: SparkSession | None = None, max_bytes: int = ARROW_BATCH_BYTES) -> None:
+    """Bound the bytes of each Arrow batch sent to pandas UDFs that see whole files.
+
+    A batch holds whole rows, and a row here can be a whole recording, so the
+    default cap of 10,000 rows per batch is no bound at all. Only ever lowers a
+    limit the session already has.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        value = int(str(current).lower().rstrip("b")) if current is not None else None
+    except ValueError:
+        value = None
+    if value is None or value <= 0 or value > max_bytes:
+        spark.conf.set(key, str(max_bytes))

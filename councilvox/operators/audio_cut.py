@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import ship_package
+from ..config import cap_arrow_batches, ship_package
 from ..functions.wav import decode_mono, encode_wav, frame_range
 
 CUT_SCHEMA = "chunk_id string, sample_rate int, n_samples long, audio binary, error string"
@@ -60,6 +60,7 @@ def cut_audio(chunks: DataFrame, audio_files: DataFrame, carry: list[str] | None
     is missing or cannot be decoded gets ``error = 'unreadable_audio'``.
     """
     ship_package()
+    cap_arrow_batches()
     carry = [c for c in (carry or []) if c != "chunk_id"]
     fields = list(dict.fromkeys(carry + ["chunk_id", "start_ms", "end_ms"]))
     offsets = (chunks.groupBy("audio_path")

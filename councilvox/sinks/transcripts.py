@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import ship_package
+from ..config import cap_arrow_batches, ship_package
 from .files import write_bytes_atomic
 
 STATUS_SCHEMA = ("session_id string, annotated_transcript_path string, "
@@ -74,6 +74,7 @@ def write_transcripts(successes: DataFrame, labels: DataFrame, transcript_files:
     speaker_name. With ``mirror_root`` every URI is written under that folder.
     """
     ship_package()
+    cap_arrow_batches()
     per_session = (labels.groupBy("session_id")
                    .agg(F.collect_list(F.struct("sentence_index", "speaker_name")).alias("labels")))
     files = transcript_files.select(F.col("path").alias("transcript_path"), "content")
