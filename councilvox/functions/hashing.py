@@ -47,7 +47,8 @@ def _stream_bucket_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                 digest.update(b"\n")
             digest.update(e.encode("utf-8"))
             first = False
-        yield pd.DataFrame({"_g": out_g, "_bucket": out_b, "_bucket_hash": out_h})
+        if out_g:
+            yield pd.DataFrame({"_g": out_g, "_bucket": out_b, "_bucket_hash": out_h})
     if current is not None:
         yield pd.DataFrame({"_g": [current[0]], "_bucket": [current[1]], "_bucket_hash": [digest.hexdigest()]})
 

@@ -49,7 +49,8 @@ def _cut_batch(pdf: pd.DataFrame, carry: list[str]) -> Iterator[pd.DataFrame]:
                 out["n_samples"].append(len(piece))
                 out["audio"].append(encode_wav(piece, rate))
                 out["error"].append(None)
-        yield pd.DataFrame(out).astype({"sample_rate": "Int32", "n_samples": "Int64"})
+        if out["chunk_id"]:
+            yield pd.DataFrame(out).astype({"sample_rate": "Int32", "n_samples": "Int64"})
 
 
 def cut_audio(chunks: DataFrame, audio_files: DataFrame, carry: list[str] | None = None) -> DataFrame:
