@@ -26,16 +26,22 @@ from ..sources.tables import read_table
 class ArchiveAudio:
     """The annotation files, the audio listing and its inventory for one job."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, inventory_path: str | None = None):
         self.spark = spark
         self.annotation_files = read_table(spark, tables_dir, "annotation_files")
         self.audio_files = read_table(spark, tables_dir, "audio_files")
+        self.inventory_path = inventory_path
         self._inventory: DataFrame | None = None
 
     @property
     def inventory(self) -> DataFrame:
+        """The audio inventory: refreshed incrementally in ``inventory_path`` when one is
+        given, otherwise built once for this job."""
         if self._inventory is None:
-            self._inventory = audio.inventory_once(self.audio_files)
+            if self.inventory_path:
+                self._inventory = audio.refresh_inventory(self.audio_files, self.inventory_path)
+            else:
+                self._inventory = audio.inventory_once(self.audio_files)
         return self._inventory
 
     def pairs(self) -> DataFrame:
@@ -161,15 +167,17 @@ def build_dataset(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MI
 
 def prepare_training_data(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
                           max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED,
-                          equalize: bool = False, dest: str | None = None) -> DataFrame:
+                          equalize: bool = False, dest: str | None = None,
+                          inventory_path: str | None = None) -> DataFrame:
     """Build, store and read back the chunked train/test/valid dataset with audio.
 
     Unreadable audio and annotation files add no rows; they are reported under
     ``_reports`` in the written version's folder. Fewer than three recordings
-    raises before anything is written.
+    raises before anything is written. With ``inventory_path`` the audio inventory
+    is kept there and refreshed incrementally across runs.
     """
     dest = dest or work_dir(spark, "dataset")
-    inputs = ArchiveAudio(spark, tables_dir)
+    inputs = ArchiveAudio(spark, tables_dir, inventory_path)
     write_dataset_to(build_dataset(spark, tables_dir, min_ms, max_ms, seed, equalize, inputs), dest)
     reports = current_version(spark, dest) + "/_reports"
     audio.undecodable_audio(inputs.inventory).write.parquet(f"{reports}/unreadable_audio")

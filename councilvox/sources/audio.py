@@ -44,7 +44,8 @@ def audio_inventory(files: DataFrame) -> DataFrame:
     ``content`` column of every listed file once, so a job builds it once and
     reuses it (see :func:`inventory_once`).
     """
-    classified = classify_audio(files.select("path", "length", "content")).filter(F.col("kind").isNotNull())
+    keep = ["path", "length", "content"] + (["modification_time"] if "modification_time" in files.columns else [])
+    classified = classify_audio(files.select(*keep)).filter(F.col("kind").isNotNull())
     with_header = classified.withColumn("h", F.when(is_riff_wave(F.col("content")),
                                                      header_of(F.col("content"))))
     h = F.col("h")
@@ -56,8 +57,9 @@ def audio_inventory(files: DataFrame) -> DataFrame:
               .when(~fits, "truncated"))
     frame_bytes = h.sample_rate.cast("long") * h.channels * 2
     duration = F.floor(F.lit(1000) * h.data_bytes / frame_bytes).cast("long")
+    stamp = [F.col("modification_time")] if "modification_time" in files.columns else []
     return with_header.select(
-        "path", "kind", "recording_id", "label", "length",
+        "path", *stamp, "kind", "recording_id", "label", "length",
         h.sample_rate.alias("sample_rate"), h.channels.alias("channels"),
         F.when(reason.isNull(), duration).alias("duration_ms"),
         h.data_offset.alias("data_offset"), reason.alias("reason"))
@@ -117,3 +119,34 @@ def inventory_once(files: DataFrame) -> DataFrame:
 
     checkpoint_root(files.sparkSession)
     return audio_inventory(files).checkpoint(eager=True)
+
+
+_LISTING_KEY = ["path", "modification_time", "length"]
+
+
+def refresh_inventory(files: DataFrame, inventory_path: str) -> DataFrame:
+    """Bring a stored inventory up to date with a listing and return it.
+
+    Only files that are new or changed since the last refresh (by path,
+    modification time and length) have their headers parsed; unchanged rows are
+    carried over and files no longer listed are dropped. Each refresh writes a
+    fresh snapshot folder, so a failed refresh leaves the previous one readable.
+    With a ``binaryFile`` listing (``sources.files``), audio that did not change
+    is not even read.
+    """
+    from ..functions import storage
+
+    spark = files.sparkSession
+    keys = files.select(*_LISTING_KEY)
+    previous_path = storage.latest_committed(spark, inventory_path, "snapshot=")
+    if previous_path is None:
+        merged = audio_inventory(files)
+    else:
+        previous = spark.read.parquet(previous_path)
+        changed = keys.join(previous.select(*_LISTING_KEY), _LISTING_KEY, "left_anti").select("path")
+        fresh = audio_inventory(files.join(changed, "path", "left_semi"))
+        kept = previous.join(keys, _LISTING_KEY, "left_semi")
+        merged = kept.unionByName(fresh)
+    target = storage.next_snapshot(spark, inventory_path, "snapshot=")
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -130,3 +130,26 @@ def test_folder_listing_feeds_the_same_readers(spark, tmp_path):
     assert [(r.kind, r.label, r.duration_ms) for r in good] == [("clip", "ana", 100)]
     # binaryFile leaves out empty files, so only the truncated one is reported.
     assert [r.reason for r in audio.validate_audio(listing).collect()] == ["truncated"]
+
+
+def test_stored_inventory_refreshes_only_changes(spark, tmp_path):
+    from datetime import datetime
+
+    base = "file:/x/training-data/diarized/r1/ana"
+    t0, t1 = datetime(2021, 1, 1), datetime(2021, 2, 1)
+    one = wav_bytes(np.zeros(1600, dtype=np.int16), 16000)
+    two = wav_bytes(np.zeros(3200, dtype=np.int16), 16000)
+    schema = "path string, modification_time timestamp_ntz, length long, content binary"
+    first = spark.createDataFrame([(f"{base}/0001.wav", t0, len(one), bytearray(one)),
+                                   (f"{base}/0002.wav", t0, len(one), bytearray(one))], schema)
+    store = str(tmp_path / "inventory")
+    inv = audio.refresh_inventory(first, store)
+    assert sorted(r.duration_ms for r in inv.collect()) == [100, 100]
+    # 0002 changes, 0001 disappears, 0003 is new.
+    second = spark.createDataFrame([(f"{base}/0002.wav", t1, len(two), bytearray(two)),
+                                    (f"{base}/0003.wav", t1, len(one), bytearray(one))], schema)
+    inv = audio.refresh_inventory(second, store)
+    got = {r.path.rsplit("/", 1)[-1]: r.duration_ms for r in inv.collect()}
+    assert got == {"0002.wav": 200, "0003.wav": 100}
+    assert sorted(map(tuple, audio.readable_audio(inv).collect())) == sorted(
+        map(tuple, audio.read_audio(second).collect()))
