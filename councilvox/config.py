@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Let Spark remove the checkpoint files of RDDs it no longer references.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
