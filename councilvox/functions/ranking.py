@@ -22,11 +22,6 @@ from ..config import checkpoint_root
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
-def _num_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
                       name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``by`` group.
@@ -36,7 +31,6 @@ def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     by_cols = [F.col(c) for c in by]
-    n = num_partitions or _num_partitions(df)
     key_names = [f"_ok{i}" for i in range(len(order_cols))]
     keyed = df.select("*", *[c.alias(k) for c, k in zip(order_cols, key_names)])
     sort_keys = by_cols + [F.col(k) for k in key_names]
@@ -44,7 +38,11 @@ def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
     # Positions are read twice (counts and rows), so they are materialised once:
     # a reliable checkpoint keeps both reads identical even when the input's row
     # order is not deterministic, and survives the loss of an executor.
-    parted = (keyed.repartitionByRange(n, *sort_keys)
+    # Without an explicit count adaptive execution may coalesce the range
+    # partitions; coalesced partitions are contiguous ranges, so order holds.
+    ranged = (keyed.repartitionByRange(num_partitions, *sort_keys) if num_partitions
+              else keyed.repartitionByRange(*sort_keys))
+    parted = (ranged
               .sortWithinPartitions(*sort_keys)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _PID_SHIFT))
@@ -55,6 +53,9 @@ def row_number_within(df: DataFrame, by: Sequence[str], order: Sequence[Column |
                                            F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = parted.join(offsets.drop("_n"), on=["_pid", *by], how="inner")
+    # Null-safe keys: a null group is a group like any other and loses no rows.
+    right = offsets.drop("_n").select(*[F.col(c).alias(f"_r_{c}") for c in ["_pid", *by]], "_first", "_before")
+    cond = [parted[c].eqNullSafe(right[f"_r_{c}"]) for c in ["_pid", *by]]
+    joined = parted.join(right, on=cond, how="inner")
     ranked = joined.withColumn(name, (F.col("_mid") - F.col("_first") + 1 + F.col("_before")).cast("long"))
-    return ranked.drop("_mid", "_pid", "_first", "_before", *key_names)
+    return ranked.drop("_mid", "_pid", "_first", "_before", *key_names, *[f"_r_{c}" for c in ["_pid", *by]])

@@ -148,3 +148,9 @@ def test_row_number_within_matches_window(spark, parts):
     assert sorted(map(tuple, ours.select("id", "rn").collect())) == sorted(map(tuple, ref.select("id", "rn").collect()))
     glob = row_number_within(data, [], ["k", "id"], "rn")
     assert sorted(r.rn for r in glob.collect()) == list(range(1, 5001))
+
+
+def test_row_number_within_keeps_null_groups(spark):
+    data = spark.createDataFrame([(None, "b", 1), (None, "a", 2), ("x", "c", 3)], "g string, k string, id int")
+    got = sorted((r.id, r.rn) for r in row_number_within(data, ["g"], ["k", "id"], "rn").collect())
+    assert got == [(1, 2), (2, 1), (3, 1)]
