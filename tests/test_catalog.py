@@ -174,3 +174,22 @@ def test_dry_run_publishes_nothing(spark, sf001, tmp_uri):
     assert real.top_hash == row.top_hash and not real.dry_run
     versions = PackageStore(spark, store_root).versions().collect()
     assert [v.message for v in versions] == ["From commit: abc"]
+
+
+def test_publish_dry_run_and_single_writer(spark, sf001, tmp_uri):
+    store_root = tmp_uri + "/store"
+    dry = jobs.publish_snapshot(spark, sf001, store_root=store_root, dry_run=True).collect()
+    expected = {r.top_hash for r in jobs.manifest_hash(spark, sf001).collect()}
+    assert {r.top_hash for r in dry} == expected
+    store = PackageStore(spark, store_root)
+    assert store.versions().count() == 0 and store.entries().count() == 0
+    lock = store._lock()
+    try:
+        with pytest.raises(RuntimeError):
+            jobs.publish_snapshot(spark, sf001, store_root=store_root)
+    finally:
+        from councilvox.functions.storage import delete_own
+        delete_own(spark, lock)
+    assert store.versions().count() == 0
+    jobs.publish_snapshot(spark, sf001, store_root=store_root)
+    assert store.versions().count() == len(expected)
