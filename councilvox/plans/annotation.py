@@ -80,14 +80,14 @@ def _final_write_status(state_dir: str, spark: SparkSession) -> DataFrame | None
         F.max(F.when(F.col("status") == "written", 1).otherwise(0)).alias("written"))
 
 
-def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_files: DataFrame,
-                          scorer: Scorer, remote_root: str | None, run_ts: datetime, state_dir: str,
-                          mirror_root: str | None = None, min_confidence: float = 0.0) -> DataFrame:
-    """Annotate the ``selected`` sessions and return their outcomes.
-
-    Write statuses are stored under ``state_dir`` and read back, so sessions
-    already written by an earlier attempt are not annotated again and a restart
-    never duplicates work; outcomes are materialised once under ``state_dir``.
+def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcript_files: DataFrame,
+                              scorer: Scorer, remote_root: str | None, run_ts: datetime, state_dir: str,
+                              mirror_root: str | None = None, min_confidence: float = 0.0) -> DataFrame:
+    """First phase of a run: label and write the transcripts of the sessions not yet written.
+
+    Returns the transcripts' readability status (checkpointed). Write statuses are
+    stored under ``state_dir``, so a session written by an earlier attempt is
+    never annotated again.
     """
     from ..config import checkpoint_root
 
@@ -102,6 +102,20 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     labels = label_sessions(todo, transcript_files, scorer, min_confidence)
     statuses = write_transcripts(todo, labels, transcript_files, mirror_root)
     statuses.write.parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
+    return status
+
+
+def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_files: DataFrame,
+                          scorer: Scorer, remote_root: str | None, run_ts: datetime, state_dir: str,
+                          mirror_root: str | None = None, min_confidence: float = 0.0) -> DataFrame:
+    """Annotate the ``selected`` sessions and return their outcomes.
+
+    Write statuses are stored under ``state_dir`` and read back, so sessions
+    already written by an earlier attempt are not annotated again and a restart
+    never duplicates work; outcomes are materialised once under ``state_dir``.
+    """
+    status = write_session_transcripts(spark, selected, transcript_files, scorer, remote_root, run_ts,
+                                       state_dir, mirror_root, min_confidence)
     final = _final_write_status(state_dir, spark)
     failed = final.filter(F.col("written") == 0).select("session_id") if final is not None else None
     outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, write_failures=failed,

@@ -62,3 +62,22 @@ def test_session_stream_matches_batch_run(spark, sf001, tmp_uri):
     expected = oc.capture_outcomes(session_jobs.scan_sessions(spark, sf001, "velmora", None, None), files,
                                    "store://r/", RUN_TS)
     assert rows_of(batch) == rows_of(expected)
+
+
+def test_restart_after_writes_does_not_redo_sessions(spark, sf001, tmp_uri):
+    files = read_table(spark, sf001, "transcript_files")
+    selected = session_jobs.scan_sessions(spark, sf001, "velmora", None, None)
+    state = tmp_uri + "/state"
+    annotation.write_session_transcripts(spark, selected, files, constant_scorer, "store://r/", RUN_TS,
+                                         state, tmp_uri + "/files")
+    resumed = annotation.annotate_sessions(spark, sf001, constant_scorer, "velmora", None, None, None,
+                                           "store://r/", RUN_TS, mirror_root=tmp_uri + "/files", state_dir=state)
+    attempts = sorted(p for p in (tmp_uri + "/state/statuses/" + n for n in __import__("os").listdir(
+        tmp_uri + "/state/statuses")))
+    counts = [spark.read.parquet(p).count() for p in attempts]
+    n_ok = resumed.filter(F.col("error").isNull()).count()
+    assert sorted(counts) == [0, n_ok]
+    once = annotation.annotate_sessions(spark, sf001, constant_scorer, "velmora", None, None, None,
+                                        "store://r/", RUN_TS, mirror_root=tmp_uri + "/files2",
+                                        state_dir=tmp_uri + "/state2")
+    assert rows_of(resumed) == rows_of(once)
