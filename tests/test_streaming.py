@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -72,8 +73,7 @@ def test_restart_after_writes_does_not_redo_sessions(spark, sf001, tmp_uri):
                                          state, tmp_uri + "/files")
     resumed = annotation.annotate_sessions(spark, sf001, constant_scorer, "velmora", None, None, None,
                                            "store://r/", RUN_TS, mirror_root=tmp_uri + "/files", state_dir=state)
-    attempts = sorted(p for p in (tmp_uri + "/state/statuses/" + n for n in __import__("os").listdir(
-        tmp_uri + "/state/statuses")))
+    attempts = [f"{state}/statuses/{n}" for n in sorted(os.listdir(f"{state}/statuses"))]
     counts = [spark.read.parquet(p).count() for p in attempts]
     n_ok = resumed.filter(F.col("error").isNull()).count()
     assert sorted(counts) == [0, n_ok]
