@@ -109,11 +109,13 @@ def current_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """The current sessions table; with ``table_path``, merged into that stored table."""
+    """Merge the export into the stored sessions table at ``table_path`` (a new table in
+    the work folder when None) and return the table as stored."""
+    from ..config import work_dir
+
     records = read_table(spark, tables_dir, "meeting_sessions")
-    if table_path is None:
-        return sess.upsert_sessions(records)
-    return sess.SessionsTable(spark, table_path).merge(records)
+    table = sess.SessionsTable(spark, table_path or work_dir(spark, "sessions-table"))
+    return table.merge(records)
 
 
 def scan_sessions(spark: SparkSession, tables_dir: str, instance: str | None = DEFAULT_INSTANCE,
@@ -180,9 +182,15 @@ def read_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.read_transcripts(read_table(spark, tables_dir, "transcript_files"))
 
 
-def validate_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unreadable transcript files with the reason."""
-    return tr.validate_transcripts(read_table(spark, tables_dir, "transcript_files"))
+def validate_transcripts(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the unreadable transcript files with their reasons to a quarantine table
+    (a new one in the work folder when None) and return it as written."""
+    from ..config import work_dir
+
+    target = quarantine_path or work_dir(spark, "transcript-quarantine")
+    tr.validate_transcripts(read_table(spark, tables_dir, "transcript_files")).write.mode(
+        "errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def validate_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
