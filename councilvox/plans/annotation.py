@@ -177,3 +177,23 @@ def annotate_transcript_file(spark: SparkSession, transcript_path: str, transcri
     statuses = write_transcripts(success, labels, one, mirror_root).collect()
     error = None if statuses and statuses[0].status == "written" else f"cannot write {target}"
     return labels.select(*columns).orderBy("sentence_index"), error
+
+
+def scorer_from_store(spark: SparkSession, store_root: str, recordings: DataFrame,
+                      instance: str | None = None, top_hash: str | None = None,
+                      folder: str = cat.MODEL_FOLDER, dest: str | None = None) -> ModelScorer:
+    """Resolve a model version in a package store (pinned, or the instance's best),
+    fetch its files into ``dest`` and load them as a :class:`ModelScorer`."""
+    from ..sinks.packages import PackageStore
+    from .catalog import pull_snapshot
+
+    store = PackageStore(spark, store_root)
+    versions = store.versions()
+    chosen = cat.resolve_model(versions, instance, top_hash).collect()[0].top_hash
+    dest = dest or work_dir(spark, "model")
+    listing = pull_snapshot(versions, store.entries(), dest, cat.MODEL_PACKAGE, chosen, instance, folder)
+    missing = (spark.read.parquet(*storage.committed_children(spark, f"{dest}/_fetch_status"))
+               .filter(F.col("status") != "written").limit(1).collect())
+    if missing or listing.limit(1).count() == 0:
+        raise FileNotFoundError(f"model version {chosen} could not be fetched from {store_root}")
+    return ModelScorer(dest, recordings)
