@@ -136,16 +136,11 @@ def publish_snapshot(spark: SparkSession, tables_dir: str, run_id: str | None =
     store = PackageStore(spark, store_root or work_dir(spark, "package-store"))
     files = read_table(spark, tables_dir, "package_files")
     with_content = cat.build_model_manifest(files, model_name, keep_content=True)
-    manifest = with_content.drop("content")
-    run_ids = [run_id] if run_id else [r.run_id for r in manifest.select("run_id").distinct()
-                                       .orderBy("run_id").collect()]
-    rows = None
-    for rid in run_ids:
-        text = message or f"published from local folder {rid}"
-        pushed = store.push(with_content.filter(F.col("run_id") == rid), package, text, instance,
-                            model_name, dry_run)
-        rows = pushed if rows is None else rows.unionByName(pushed)
-    if rows is None:
+    if run_id:
+        with_content = with_content.filter(F.col("run_id") == run_id)
+    text = F.lit(message) if message else F.concat(F.lit("published from local folder "), F.col("run_id"))
+    rows = store.push_many(with_content, "run_id", package, text, instance, model_name, dry_run)
+    if not rows.limit(1).collect():
         raise LookupError("no local model folder to publish")
     return rows.select("package", "top_hash", "pushed_at", "message", "instance", "model_name")
 

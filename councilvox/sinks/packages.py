@@ -3,8 +3,8 @@
 Layout under the store root:
 
 * ``objects/<sha[:2]>/<sha256>`` - file contents, written once per content hash;
-* ``manifests/<top_hash>/``       - Parquet manifest of one version;
-* ``versions/``                   - Parquet listing, one row appended per push.
+* ``entries/top_hash=<hash>/``    - Parquet manifests, appended per push;
+* ``versions/``                   - Parquet listing, one row appended per version.
 
 A push stores contents first, then the manifest, and appends the version row
 last, so a listed version is always complete. A lock file admits one writer at
@@ -13,7 +13,6 @@ a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import ship_package
+from ..config import checkpoint_root, ship_package
 from ..functions import storage
 from ..operators.catalog import check_unique_keys, manifest_hash
 from .files import file_exists, write_bytes_atomic
@@ -73,14 +72,12 @@ class PackageStore:
         return self.spark.read.schema(VERSION_SCHEMA).parquet(path)
 
     def entries(self) -> DataFrame:
-        path = f"{self.root}/manifests"
-        if not storage.list_names(self.spark, path):
-            return self.spark.createDataFrame([], ENTRY_SCHEMA)
-        committed = [c for name in storage.list_names(self.spark, path)
-                     for c in storage.committed_children(self.spark, f"{path}/{name}")]
-        if not committed:
+        """Stored manifests, one row per file of a version (a version pushed twice has its
+        entries twice here; readers de-duplicate by top hash and logical key)."""
+        path = f"{self.root}/entries"
+        if not storage.exists(self.spark, path):
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
-        return self.spark.read.schema(ENTRY_SCHEMA).parquet(*committed)
+        return self.spark.read.schema(ENTRY_SCHEMA).parquet(path).select(*ENTRY_SCHEMA.fieldNames())
 
     def _lock(self) -> str:
         lock = f"{self.root}/_lock"
@@ -91,43 +88,52 @@ class PackageStore:
             raise RuntimeError(f"another writer holds {lock}") from exc
         return lock
 
+    def push_many(self, files: DataFrame, group_col: str, package: str, message: F.Column,
+                  instance: str | None = None, model_name: str | None = None,
+                  dry_run: bool = False) -> DataFrame:
+        """Publish each ``group_col`` group of ``files`` (logical_key, size, sha256,
+        content) as its own new version, all in one distributed pass.
+
+        ``message`` is a column expression over the group column. Returns one row
+        per group: the group, package, top_hash, pushed_at, message, instance,
+        model_name, n_files, total_bytes, dry_run. Contents are stored first, then
+        the manifests, and the version rows are appended last; a dry run stores
+        nothing.
+        """
+        manifest = files.select(group_col, "logical_key", "size", "sha256")
+        check_unique_keys(manifest, [group_col, "logical_key"])
+        checkpoint_root(self.spark)
+        hashes = manifest_hash(manifest, [group_col]).checkpoint(eager=True)
+        pushed_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = hashes.select(
+            group_col, F.lit(package).alias("package"), "top_hash",
+            F.lit(pushed_at).cast("timestamp_ntz").alias("pushed_at"), message.alias("message"),
+            F.lit(instance).cast("string").alias("instance"), F.lit(model_name).cast("string").alias("model_name"),
+            "n_files", "total_bytes", F.lit(dry_run).alias("dry_run"))
+        if dry_run:
+            return rows
+        lock = self._lock()
+        try:
+            ship_package(self.spark)
+            # No shuffle to de-duplicate contents: equal contents map to one
+            # object name and each write is atomic, so a repeat is harmless.
+            objects = (files.select(self.object_uri(F.col("sha256")).alias("physical_key"), "content"))
+            objects.mapInPandas(_store_objects, "physical_key string, status string").count()
+            entries = (manifest.join(hashes.select(group_col, "top_hash"), group_col)
+                       .withColumn("physical_key", self.object_uri(F.col("sha256")))
+                       .select(*ENTRY_SCHEMA.fieldNames()))
+            entries.write.mode("append").partitionBy("top_hash").parquet(f"{self.root}/entries")
+            rows.select(*VERSION_SCHEMA.fieldNames()).write.mode("append").parquet(f"{self.root}/versions")
+        finally:
+            storage.delete_own(self.spark, lock)
+        return rows
+
     def push(self, files: DataFrame, package: str, message: str, instance: str | None = None,
              model_name: str | None = None, dry_run: bool = False) -> DataFrame:
-        """Publish ``files`` (logical_key, size, sha256, content) as a new version.
-
-        Returns one row: package, top_hash, pushed_at, message, instance,
-        model_name, n_files, total_bytes, dry_run. A dry run stores nothing.
-        """
-        manifest = files.select("logical_key", "size", "sha256")
-        check_unique_keys(manifest, ["logical_key"])
-        found = manifest_hash(manifest, []).collect()
+        """Publish ``files`` (logical_key, size, sha256, content) as one new version."""
+        one = files.withColumn("_version", F.lit(0))
+        rows = self.push_many(one, "_version", package, F.lit(message), instance, model_name, dry_run)
+        found = rows.drop("_version").collect()
         if not found:
             raise ValueError(f"no files to publish for {package}")
-        summary = found[0]
-        top_hash = summary.top_hash
-        pushed_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = (package, top_hash, pushed_at, message, instance, model_name)
-        if not dry_run:
-            lock = self._lock()
-            try:
-                ship_package(self.spark)
-                # No shuffle to de-duplicate contents: equal contents map to one
-                # object name and each write is atomic, so a repeat is harmless.
-                objects = (files.select("sha256", "content")
-                           .withColumn("physical_key", self.object_uri(F.col("sha256")))
-                           .select("physical_key", "content"))
-                objects.mapInPandas(_store_objects, "physical_key string, status string").count()
-                entries = (manifest.withColumn("top_hash", F.lit(top_hash))
-                           .withColumn("physical_key", self.object_uri(F.col("sha256")))
-                           .select(*ENTRY_SCHEMA.fieldNames()))
-                manifest_dir = f"{self.root}/manifests/{top_hash}"
-                if not storage.committed_children(self.spark, manifest_dir):
-                    entries.write.parquet(f"{manifest_dir}/{uuid.uuid4().hex}")
-                (self.spark.createDataFrame([row], VERSION_SCHEMA).coalesce(1)
-                 .write.mode("append").parquet(f"{self.root}/versions"))
-            finally:
-                storage.delete_own(self.spark, lock)
-        out = self.spark.createDataFrame([row], VERSION_SCHEMA)
-        return (out.withColumn("n_files", F.lit(summary.n_files).cast("long"))
-                .withColumn("total_bytes", F.lit(summary.total_bytes).cast("long"))
-                .withColumn("dry_run", F.lit(dry_run)))
+        return self.spark.createDataFrame(found, rows.drop("_version").schema)
