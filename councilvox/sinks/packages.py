@@ -107,7 +107,7 @@ class PackageStore:
         pushed_at = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = hashes.select(
             group_col, F.lit(package).alias("package"), "top_hash",
-            F.lit(pushed_at).cast("timestamp_ntz").alias("pushed_at"), message.alias("message"),
+            F.lit(pushed_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("pushed_at"), message.alias("message"),
             F.lit(instance).cast("string").alias("instance"), F.lit(model_name).cast("string").alias("model_name"),
             "n_files", "total_bytes", F.lit(dry_run).alias("dry_run"))
         if dry_run:

@@ -82,9 +82,9 @@ def scan_sessions(current: DataFrame, instance: str | None, start: datetime | No
     """
     cond = F.col("instance") == F.lit(instance)
     if start is not None:
-        cond = cond & (F.col("session_datetime") >= F.lit(start).cast("timestamp_ntz"))
+        cond = cond & (F.col("session_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     if end is not None:
-        cond = cond & (F.col("session_datetime") < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col("session_datetime") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
     return current.filter(cond).select(
         "session_id", "event_id", "instance", "session_datetime", "transcript_path", "audio_path")
 
