@@ -136,9 +136,11 @@ def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer, inst
     Returns the outcome table: one row per selected session. Re-running with the
     same ``state_dir`` and ``run_ts`` resumes an interrupted run.
     """
-    cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
+    model = cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
     run_ts = run_ts or utc_now()
     state_dir = state_dir or work_dir(spark, "annotation-run")
+    if not storage.committed_children(spark, f"{state_dir}/model"):
+        model.write.parquet(f"{state_dir}/model/{uuid.uuid4().hex}")
     report_root = report_root or f"{state_dir}/report"
     files = read_table(spark, tables_dir, "transcript_files")
     current = sess.upsert_sessions(read_table(spark, tables_dir, "meeting_sessions"))
