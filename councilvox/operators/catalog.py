@@ -176,11 +176,13 @@ def version_metrics(versions: DataFrame, package: str = MODEL_PACKAGE) -> DataFr
     evaluated = rest.rlike(_EVAL_PATTERN)
     stage = (F.when(rest == "initial storage before eval", "initial")
              .when(evaluated, "evaluated").otherwise("other"))
-    start = F.try_to_timestamp(head, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+    # Exactly YYYY-MM-DDTHH:MM:SS, read without any time zone; impossible dates give null.
+    start = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+                   head.try_cast("timestamp_ntz"))
     def metric(i: int) -> F.Column:
         return F.when(evaluated, F.regexp_extract(rest, _EVAL_PATTERN, i).try_cast("double"))
     return versions.filter(F.col("package") == package).select(
-        "top_hash", "pushed_at", F.when(F.length(head) == 19, start).alias("training_start"),
+        "top_hash", "pushed_at", start.alias("training_start"),
         stage.alias("stage"), metric(1).alias("accuracy"), metric(2).alias("precision"),
         metric(3).alias("recall"), metric(4).alias("loss"), "instance", "model_name")
 
