@@ -20,8 +20,10 @@ def list_binary_files(spark: SparkSession, root: str, glob: str | None = None) -
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(root)
-    return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-                     "length", "content")
+    # Modification instants as UTC wall-clock time, whatever the session's zone.
+    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+    return df.select("path", utc.alias("modification_time"), "length", "content")
 
 
 def list_text_files(spark: SparkSession, root: str, glob: str | None = "*.json") -> DataFrame:
