@@ -3,7 +3,6 @@ import hashlib
 import json
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from councilvox.functions.paths import annotated_path_of, run_dir
