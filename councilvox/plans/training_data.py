@@ -199,3 +199,10 @@ def read_dataset(spark: SparkSession, tables_dir: str, split: str | None = None,
         path = work_dir(spark, "dataset")
         write_dataset_to(build_dataset(spark, tables_dir), path)
     return read_dataset_from(spark, path, split)
+
+
+def audio_inventory(spark: SparkSession, tables_dir: str, inventory_path: str | None = None) -> DataFrame:
+    """Refresh the stored audio inventory (every recording and clip with its header fields
+    and decode status) at ``inventory_path`` (a new one in the work folder when None)."""
+    path = inventory_path or work_dir(spark, "audio-inventory")
+    return audio.refresh_inventory(read_table(spark, tables_dir, "audio_files"), path)
