@@ -68,6 +68,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
-    expected = _sorted(duck(folder).execute(sql).fetchall())
-    got = _sorted(job(spark, folder).collect())
-    assert got == expected
+    result = duck(folder).execute(sql)
+    names = [c[0] for c in result.description]
+    expected = _sorted(result.fetchall())
+    df = job(spark, folder)
+    assert df.columns == names
+    assert _sorted(df.collect()) == expected
