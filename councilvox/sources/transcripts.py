@@ -73,8 +73,11 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def is_json_object_text(content: F.Column) -> F.Column:
-    """The text is one JSON object with nothing after it (the parser ignores trailing text)."""
-    return F.rtrim(content).endswith("}") & F.ltrim(content).startswith("{")
+    """The text is one JSON object with nothing after it (the parser ignores trailing text):
+    its first and last characters other than white space are the object's braces."""
+    first = F.regexp_extract(content, r"^\s*(\S)", 1)
+    last = F.regexp_extract(content, r"(\S)\s*$", 1)
+    return (first == "{") & (last == "}")
 
 
 def parse_transcripts(files: DataFrame) -> DataFrame:

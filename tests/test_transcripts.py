@@ -56,6 +56,7 @@ ODD_FILES = [
                                   ' "text": "caf\\u00e9 \\ud83d\\udc4d", "speaker_name": "Ana "}]}'),
     ("file:/d/h/transcript.json", "{'sentences': []}"),
     ("file:/d/i/transcript.json", '{"sentences": []} trailing'),
+    ("file:/d/j/transcript.json", '\n  {"sentences": [{"index": 0, "start_time": 0.5, "end_time": 1.0, "text": "x"}]}\r\n\t'),
 ]
 
 
@@ -68,7 +69,7 @@ def test_readable_and_quarantined_partition_the_files(spark):
     files = _files_df(spark, ODD_FILES)
     got = {(r.session_id, r.sentence_index, r.start_ms, r.end_ms, r.text, r.speaker_name)
            for r in tr.read_transcripts(files).collect()}
-    assert got == {("g", 0, None, 1200, "café 👍", "Ana ")}
+    assert got == {("g", 0, None, 1200, "café 👍", "Ana "), ("j", 0, 500, 1000, "x", None)}
     bad = {r.path.split("/")[-2]: r.reason for r in tr.validate_transcripts(files).collect()}
     assert bad == {"b": "invalid_json", "c": "empty", "d": "empty", "e": "invalid_json", "f": "invalid_json",
                    "h": "invalid_json", "i": "invalid_json"}
