@@ -86,7 +86,8 @@ def read_annotations_with_path(files: DataFrame) -> DataFrame:
         F.col("m.speaker.id").alias("label"),
         seconds_to_ms(F.col("m.start")).alias("start_ms"),
         seconds_to_ms(F.col("m.end")).alias("end_ms"),
-        F.coalesce(F.size(F.col("m.terms")), F.lit(0)).cast("int").alias("n_terms"),
+        F.when(F.col("m.terms").isNull(), F.lit(0)).otherwise(F.size(F.col("m.terms"))).cast("int")
+        .alias("n_terms"),
     )
 
 
