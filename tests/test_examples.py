@@ -154,3 +154,21 @@ def test_row_number_within_keeps_null_groups(spark):
     data = spark.createDataFrame([(None, "b", 1), (None, "a", 2), ("x", "c", 3)], "g string, k string, id int")
     got = sorted((r.id, r.rn) for r in row_number_within(data, ["g"], ["k", "id"], "rn").collect())
     assert got == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    from councilvox.sources import audio
+
+    files = read_table(spark, sf001, "audio_files")
+    ann = read_table(spark, sf001, "annotation_files")
+
+    def dataset(audio_files, annotation_files):
+        inventory = audio.audio_inventory(audio_files)
+        from councilvox.operators import assets
+        chunks = examples.combine_examples(
+            examples.expand_annotations(annotation_files, assets.pair_annotations(annotation_files, inventory)),
+            examples.expand_labeled_clips(audio.labeled_clips(inventory)))
+        split = examples.split_dataset(chunks)
+        return sorted(map(tuple, split.collect())), sorted(map(tuple, examples.equalize_splits(split).collect()))
+
+    assert dataset(files, ann) == dataset(files.repartition(7), ann.repartition(3))
