@@ -20,6 +20,10 @@ from ..config import ship_package
 # bytes; the margin covers LIST/JUNK chunks written before the data chunk.
 HEADER_WINDOW = 4096
 
+# When the first window ends inside the chunk list, a second pass reads this many
+# bytes starting at the next chunk header (large LIST or JUNK chunks before data).
+CONTINUATION_WINDOW = 65536
+
 HEADER_SCHEMA = T.StructType([
     T.StructField("audio_format", T.IntegerType()),
     T.StructField("channels", T.IntegerType()),
@@ -27,11 +31,39 @@ HEADER_SCHEMA = T.StructType([
     T.StructField("bits_per_sample", T.IntegerType()),
     T.StructField("data_offset", T.LongType()),
     T.StructField("data_bytes", T.LongType()),
+    T.StructField("resume_at", T.LongType()),
 ])
+_HEADER_TYPES = {"audio_format": "Int32", "channels": "Int32", "sample_rate": "Int32",
+                 "bits_per_sample": "Int32", "data_offset": "Int64", "data_bytes": "Int64",
+                 "resume_at": "Int64"}
+
+
+def walk_chunks(buf: bytes, base: int, start: int, out: dict) -> dict:
+    """Walk RIFF chunks in ``buf`` (file bytes from offset ``base``) from file offset ``start``.
+
+    Fills ``fmt `` fields and the data chunk into ``out``; ``resume_at`` is the
+    file offset of the next chunk header when the walk reached the end of ``buf``
+    without finding the data chunk.
+    """
+    pos = start
+    while pos + 8 <= base + len(buf):
+        rel = pos - base
+        chunk_id = buf[rel:rel + 4]
+        size = struct.unpack_from("<I", buf, rel + 4)[0]
+        body = pos + 8
+        if chunk_id == b"fmt " and out["audio_format"] is None and body + 16 <= base + len(buf):
+            fmt, ch, rate, _, _, bits = struct.unpack_from("<HHIIHH", buf, body - base)
+            out.update(audio_format=fmt, channels=ch, sample_rate=rate, bits_per_sample=bits)
+        elif chunk_id == b"data":
+            out.update(data_offset=body, data_bytes=size, resume_at=None)
+            return out
+        pos = body + size + (size & 1)
+    out["resume_at"] = pos
+    return out
 
 
 def parse_header(buf: bytes) -> dict:
-    """Walk the RIFF chunks of ``buf``; report the ``fmt `` fields and the data chunk.
+    """Walk the RIFF chunks of ``buf`` (the first bytes of a file).
 
     Missing pieces are None. ``data_offset`` is the byte position of the first
     sample and ``data_bytes`` the size the data chunk declares.
@@ -39,34 +71,53 @@ def parse_header(buf: bytes) -> dict:
     out = dict.fromkeys(HEADER_SCHEMA.fieldNames())
     if len(buf) < 12 or buf[:4] != b"RIFF" or buf[8:12] != b"WAVE":
         return out
-    pos = 12
-    while pos + 8 <= len(buf):
-        chunk_id = buf[pos:pos + 4]
-        size = struct.unpack_from("<I", buf, pos + 4)[0]
-        body = pos + 8
-        if chunk_id == b"fmt " and out["audio_format"] is None and body + 16 <= len(buf):
-            fmt, ch, rate, _, _, bits = struct.unpack_from("<HHIIHH", buf, body)
-            out.update(audio_format=fmt, channels=ch, sample_rate=rate, bits_per_sample=bits)
-        elif chunk_id == b"data":
-            out.update(data_offset=body, data_bytes=size)
-            break
-        pos = body + size + (size & 1)
-    return out
+    return walk_chunks(buf, 0, 12, out)
 
 
 @F.pandas_udf(HEADER_SCHEMA)
 def wav_header(head: pd.Series) -> pd.DataFrame:
     """Vectorised :func:`parse_header` over a column of leading file bytes."""
     rows = [parse_header(bytes(b) if b is not None else b"") for b in head]
-    return pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames()).astype({
-        "audio_format": "Int32", "channels": "Int32", "sample_rate": "Int32",
-        "bits_per_sample": "Int32", "data_offset": "Int64", "data_bytes": "Int64"})
+    return pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames()).astype(_HEADER_TYPES)
 
 
-def header_of(content: Column) -> Column:
-    """Parsed header struct of a binary file column (reads only the leading bytes)."""
+@F.pandas_udf(HEADER_SCHEMA)
+def wav_header_continued(part: pd.Series, start: pd.Series) -> pd.DataFrame:
+    """Continue chunk walks at ``start`` with the file bytes ``part`` read from there."""
+    rows = []
+    for b, pos in zip(part, start):
+        out = dict.fromkeys(HEADER_SCHEMA.fieldNames())
+        if b is not None and len(b) and not pd.isna(pos):
+            out = walk_chunks(bytes(b), int(pos), int(pos), out)
+        rows.append(out)
+    return pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames()).astype(_HEADER_TYPES)
+
+
+def header_of(content: Column, length: Column | None = None) -> Column:
+    """Parsed header struct of a binary file column.
+
+    Reads the first ``HEADER_WINDOW`` bytes; only for files whose chunk list runs
+    past them, a second pass reads ``CONTINUATION_WINDOW`` bytes from the next
+    chunk header (other files pass no bytes to it). Both passes work on the same
+    row, so the file column is scanned once.
+    """
     ship_package()
-    return wav_header(F.substring(content, 1, HEADER_WINDOW))
+    first = wav_header(F.substring(content, 1, HEADER_WINDOW))
+    resume = first["resume_at"]
+    wanted = resume.isNotNull()
+    if length is not None:
+        wanted = wanted & (resume < length)
+    part = F.substring(content, (F.coalesce(resume, F.lit(0)) + 1).cast("int"),
+                       F.when(wanted, F.lit(CONTINUATION_WINDOW)).otherwise(F.lit(0)))
+    second = wav_header_continued(part, resume)
+    def pick(name: str) -> Column:
+        return F.coalesce(first[name], second[name])
+    return F.struct(*[pick(n).alias(n) for n in HEADER_SCHEMA.fieldNames()
+                      if n not in ("data_offset", "data_bytes", "resume_at")],
+                    F.when(first["data_offset"].isNotNull(), first["data_offset"])
+                    .otherwise(second["data_offset"]).alias("data_offset"),
+                    F.when(first["data_offset"].isNotNull(), first["data_bytes"])
+                    .otherwise(second["data_bytes"]).alias("data_bytes"))
 
 
 def is_riff_wave(content: Column) -> Column:
@@ -89,7 +140,7 @@ def decode_mono(content: bytes) -> tuple[np.ndarray, int] | None:
     Returns None when the file is not readable: not RIFF WAVE, another format,
     or a data chunk that declares more bytes than the file holds.
     """
-    head = parse_header(content[:HEADER_WINDOW])
+    head = parse_header(content)
     if (head["audio_format"] != 1 or head["bits_per_sample"] != 16
             or head["channels"] not in (1, 2) or head["data_offset"] is None):
         return None

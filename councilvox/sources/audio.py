@@ -47,7 +47,7 @@ def audio_inventory(files: DataFrame) -> DataFrame:
     keep = ["path", "length", "content"] + (["modification_time"] if "modification_time" in files.columns else [])
     classified = classify_audio(files.select(*keep)).filter(F.col("kind").isNotNull())
     with_header = classified.withColumn("h", F.when(is_riff_wave(F.col("content")),
-                                                     header_of(F.col("content"))))
+                                                     header_of(F.col("content"), F.col("length"))))
     h = F.col("h")
     supported = ((h.audio_format == 1) & (h.bits_per_sample == 16) & h.channels.isin(1, 2))
     fits = h.data_offset.isNotNull() & (h.data_offset + h.data_bytes <= F.col("length"))

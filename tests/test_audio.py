@@ -72,6 +72,10 @@ def test_hand_made_audio_cases(spark):
     sine = (np.arange(8000) % 100).astype(np.int16)
     with_list = wav_bytes(sine[:1600], 16000)
     with_list = with_list[:12] + b"LIST" + struct.pack("<I", 5) + b"abcde\x00" + with_list[12:]
+    # Metadata chunks larger than the first header window before fmt and data.
+    big_meta = wav_bytes(sine[:3200], 16000)
+    big_meta = (big_meta[:12] + b"JUNK" + struct.pack("<I", 9000) + bytes(9000)
+                + big_meta[12:36] + b"LIST" + struct.pack("<I", 20001) + bytes(20002) + big_meta[36:])
     files = [
         (f"{base}/ana/0001.wav", wav_bytes(sine, 8000)),
         (f"{base}/ana/0002.wav", b""),
@@ -81,6 +85,7 @@ def test_hand_made_audio_cases(spark):
         (f"{base}/bo/0001.wav", wav_bytes(np.zeros(0), 8000)),
         (f"{base}/bo/0002.wav", wav_bytes(np.zeros(32000), 16000, channels=2)),
         (f"{base}/bo/0003.wav", with_list),
+        (f"{base}/bo/0004.wav", big_meta),
         (f"{base}/bo/_tmp-1.wav", wav_bytes(sine, 8000)),
         (f"{base}/bo/.hidden.wav", wav_bytes(sine, 8000)),
         (f"{base}/notes-0.txt", b"notes"),
@@ -93,6 +98,7 @@ def test_hand_made_audio_cases(spark):
         "training-data/diarized/r1/bo/0001.wav": ("clip", "bo", 0),
         "training-data/diarized/r1/bo/0002.wav": ("clip", "bo", 1000),
         "training-data/diarized/r1/bo/0003.wav": ("clip", "bo", 100),
+        "training-data/diarized/r1/bo/0004.wav": ("clip", "bo", 200),
         "gecko/audio/r9.wav": ("recording", None, 1000),
     }
     bad = {r.path.rsplit("/", 2)[-2] + "/" + r.path.rsplit("/", 1)[-1]: r.reason
@@ -102,7 +108,7 @@ def test_hand_made_audio_cases(spark):
     clips = {r.audio_path.rsplit("/", 2)[-2] + "/" + r.audio_path.rsplit("/", 1)[-1]: r.segment_id
              for r in audio.read_labeled_clips(df).collect()}
     # Ranks count unreadable clips too, so their ids leave gaps.
-    assert clips == {"ana/0001.wav": 0, "bo/0001.wav": 5, "bo/0002.wav": 6, "bo/0003.wav": 7}
+    assert clips == {"ana/0001.wav": 0, "bo/0001.wav": 5, "bo/0002.wav": 6, "bo/0003.wav": 7, "bo/0004.wav": 8}
 
 
 def test_labeled_clip_ids_brute_force(spark, sf001):
