@@ -71,3 +71,36 @@ def test_ranking_equals_window(spark, groups, parts):
     ours = row_number_within(df, ["g"], ["k", "id"], "rn", num_partitions=parts)
     ref = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy("k", "id")))
     assert sorted(map(tuple, ours.select("id", "rn").collect())) == sorted(map(tuple, ref.select("id", "rn").collect()))
+
+
+record = st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(0, 3),
+                   st.one_of(st.none(), st.sampled_from(["t/a.json", "t/b.json"])),
+                   st.one_of(st.none(), st.sampled_from(["a/1.wav", "a/2.wav"])))
+
+
+@SETTINGS
+@given(rows=st.lists(record, min_size=1, max_size=30), cut=st.integers(0, 30))
+def test_upsert_is_order_and_batch_free(spark, rows, cut):
+    from datetime import datetime
+
+    from councilvox.sources import sessions as sess
+
+    def as_records(part):
+        return spark.createDataFrame(
+            [(sid, ("e", None, datetime(2021, 1, 1)), "x", 0, datetime(2021, 1, 1), t, a, None,
+              datetime(2021, 1, 1, day)) for sid, day, t, a in part],
+            "id string, event struct<id: string, body_name: string, event_datetime: timestamp_ntz>, "
+            "instance string, session_index int, session_datetime timestamp_ntz, transcript_path string, "
+            "audio_path string, video_uri string, exported_at timestamp_ntz")
+
+    def key(r):  # later export, then greater transcript, then greater audio; null lowest
+        return (r[1], r[2] is not None, r[2] or "", r[3] is not None, r[3] or "")
+    best = {}
+    for r in rows:
+        if r[0] not in best or key(r) > key(best[r[0]]):
+            best[r[0]] = r
+    expected = sorted((sid, r[2], r[3]) for sid, r in best.items())
+    whole = sess.upsert_sessions(as_records(rows))
+    split = sess.upsert_sessions(as_records(rows[cut:] or rows[:1]), sess.upsert_sessions(as_records(rows[:cut] or rows[:1])))
+    for df in (whole, split):
+        assert sorted((r.session_id, r.transcript_path, r.audio_path) for r in df.collect()) == expected
