@@ -104,3 +104,41 @@ def test_upsert_is_order_and_batch_free(spark, rows, cut):
     split = sess.upsert_sessions(as_records(rows[cut:] or rows[:1]), sess.upsert_sessions(as_records(rows[:cut] or rows[:1])))
     for df in (whole, split):
         assert sorted((r.session_id, r.transcript_path, r.audio_path) for r in df.collect()) == expected
+
+
+sentence = st.fixed_dictionaries({
+    "index": st.one_of(st.none(), st.integers(0, 4)),
+    "start_time": st.one_of(st.none(), st.integers(0, 20).map(lambda x: x / 2)),
+    "end_time": st.one_of(st.none(), st.integers(0, 20).map(lambda x: x / 2)),
+    "text": st.one_of(st.none(), st.sampled_from(["", "  ", " ", "hi", " a b "])),
+})
+
+
+@SETTINGS
+@given(sentences=st.lists(sentence, min_size=1, max_size=15))
+def test_sentence_checks_match_brute_force(spark, sentences):
+    import json
+
+    from councilvox.sources.transcripts import validate_sentences
+
+    content = json.dumps({"sentences": sentences})
+    files = spark.createDataFrame([("file:/d/s/transcript.json", len(content), content)],
+                                  "path string, length long, content string")
+    expected, seen, last = {}, set(), None
+    for i, s in enumerate(sentences):
+        st_ms = None if s["start_time"] is None else int(s["start_time"] * 1000 + 0.5)
+        en_ms = None if s["end_time"] is None else int(s["end_time"] * 1000 + 0.5)
+        text, idx = s["text"], s["index"]
+        reason = ("no_start" if st_ms is None else "no_end" if en_ms is None else
+                  "negative_duration" if en_ms < st_ms else
+                  "no_text" if text is None or not "".join(text.split()) else
+                  "repeated_index" if idx is not None and idx in seen else
+                  "out_of_order" if last is not None and st_ms < last else None)
+        if reason:
+            expected[i] = reason
+        if idx is not None:
+            seen.add(idx)
+        if st_ms is not None:
+            last = st_ms
+    got = {r.sentence_index: r.reason for r in validate_sentences(files).collect()}
+    assert got == expected
