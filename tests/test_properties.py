@@ -142,3 +142,34 @@ def test_sentence_checks_match_brute_force(spark, sentences):
             last = st_ms
     got = {r.sentence_index: r.reason for r in validate_sentences(files).collect()}
     assert got == expected
+
+
+prediction = st.tuples(st.sampled_from("abcd"), st.sampled_from("abce"), st.integers(0, 10).map(lambda x: x / 10))
+
+
+@SETTINGS
+@given(preds=st.lists(prediction, min_size=1, max_size=40))
+def test_metrics_match_brute_force(spark, preds):
+    import math
+
+    from councilvox.operators.scoring import evaluate_classifier
+
+    df = spark.createDataFrame([(str(i), t, p, q) for i, (t, p, q) in enumerate(preds)],
+                               "chunk_id string, label string, prediction string, p_true double")
+    n = len(preds)
+    labels = sorted({t for t, _, _ in preds} | {p for _, p, _ in preds})
+    true_n = {lab: sum(t == lab for t, _, _ in preds) for lab in labels}
+    pred_n = {lab: sum(p == lab for _, p, _ in preds) for lab in labels}
+    tp = {lab: sum(t == p == lab for t, p, _ in preds) for lab in labels}
+    prec = {lab: tp[lab] / pred_n[lab] if pred_n[lab] else 0.0 for lab in labels}
+    rec = {lab: tp[lab] / true_n[lab] if true_n[lab] else 0.0 for lab in labels}
+    loss = sum(-math.log(max(q, 1e-15)) for _, _, q in preds) / n
+    w = evaluate_classifier(df, "weighted").collect()[0]
+    m = evaluate_classifier(df, "macro").collect()[0]
+    assert w.n == n
+    assert math.isclose(w.accuracy, sum(tp.values()) / n, abs_tol=1e-9)
+    assert math.isclose(w.precision, sum(prec[x] * true_n[x] for x in labels) / n, abs_tol=1e-9)
+    assert math.isclose(w.recall, w.accuracy, abs_tol=1e-9)
+    assert math.isclose(m.precision, sum(prec.values()) / len(labels), abs_tol=1e-9)
+    assert math.isclose(m.recall, sum(rec.values()) / len(labels), abs_tol=1e-9)
+    assert math.isclose(w.loss, loss, abs_tol=1e-9)
