@@ -173,3 +173,13 @@ def test_metrics_match_brute_force(spark, preds):
     assert math.isclose(m.precision, sum(prec.values()) / len(labels), abs_tol=1e-9)
     assert math.isclose(m.recall, sum(rec.values()) / len(labels), abs_tol=1e-9)
     assert math.isclose(w.loss, loss, abs_tol=1e-9)
+
+
+@SETTINGS
+@given(paths=st.lists(st.text(alphabet="ab./", min_size=1, max_size=12), min_size=1, max_size=20))
+def test_annotated_path_rule_matches_python(spark, paths):
+    from councilvox.functions.paths import annotated_path_of, annotated_transcript_path
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, p string")
+    got = {r.i: r.q for r in df.select("i", annotated_transcript_path(F.col("p")).alias("q")).collect()}
+    assert [got[i] for i in range(len(paths))] == [annotated_path_of(p) for p in paths]
