@@ -183,3 +183,32 @@ def test_annotated_path_rule_matches_python(spark, paths):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, p string")
     got = {r.i: r.q for r in df.select("i", annotated_transcript_path(F.col("p")).alias("q")).collect()}
     assert [got[i] for i in range(len(paths))] == [annotated_path_of(p) for p in paths]
+
+
+@SETTINGS
+@given(rate=st.sampled_from([8000, 16000]), channels=st.sampled_from([1, 2]), n_frames=st.integers(0, 4000),
+       bounds=st.lists(st.tuples(st.integers(0, 400), st.integers(1, 400)), min_size=1, max_size=6),
+       seed=st.integers(0, 100))
+def test_cut_audio_matches_numpy(spark, rate, channels, n_frames, bounds, seed):
+    import io
+    import wave
+
+    import numpy as np
+
+    from councilvox.operators.audio_cut import cut_audio
+    from tests.helpers import wav_bytes
+
+    frames = np.random.default_rng(seed).integers(-32768, 32767, size=(n_frames, channels), dtype=np.int16)
+    data = wav_bytes(frames.reshape(-1), rate, channels=channels)
+    files = spark.createDataFrame([("file:/a/x.wav", bytearray(data))], "path string, content binary")
+    chunks = spark.createDataFrame([(str(i), "file:/a/x.wav", s, s + d) for i, (s, d) in enumerate(bounds)],
+                                   "chunk_id string, audio_path string, start_ms long, end_ms long")
+    mono = frames.astype(np.int32).sum(axis=1)
+    mono = (np.sign(mono) * (np.abs(mono) // channels)).astype(np.int16) if channels == 2 else frames[:, 0]
+    for r in cut_audio(chunks, files).collect():
+        s, d = bounds[int(r.chunk_id)]
+        first, last = min(s * rate // 1000, n_frames), min((s + d) * rate // 1000, n_frames)
+        with wave.open(io.BytesIO(bytes(r.audio))) as w:
+            got = np.frombuffer(w.readframes(w.getnframes()), "<i2")
+            assert (w.getnchannels(), w.getframerate()) == (1, rate)
+        assert r.n_samples == last - first and list(got) == list(mono[first:last])
