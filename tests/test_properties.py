@@ -212,3 +212,30 @@ def test_cut_audio_matches_numpy(spark, rate, channels, n_frames, bounds, seed):
             got = np.frombuffer(w.readframes(w.getnframes()), "<i2")
             assert (w.getnchannels(), w.getframerate()) == (1, rate)
         assert r.n_samples == last - first and list(got) == list(mono[first:last])
+
+
+@SETTINGS
+@given(extra=st.lists(st.tuples(st.sampled_from([b"LIST", b"JUNK", b"bext"]), st.integers(0, 30000)),
+                      max_size=3),
+       before_fmt=st.booleans(), n=st.integers(0, 2000), short=st.integers(0, 50))
+def test_wav_headers_over_random_layouts(spark, extra, before_fmt, n, short):
+    import struct
+
+    import numpy as np
+
+    from councilvox.sources import audio
+    from tests.helpers import wav_bytes
+    from tests.test_audio import _decode
+
+    base = wav_bytes(np.zeros(n, dtype=np.int16), 8000)
+    blobs = b"".join(cid + struct.pack("<I", size) + bytes(size + (size & 1)) for cid, size in extra)
+    fmt, data = base[12:36], base[36:]
+    body = blobs + fmt + data if before_fmt else fmt + blobs + data
+    content = (base[:12] + body)[:max(12, len(base[:12] + body) - short)]
+    files = spark.createDataFrame([("file:/x/training-data/diarized/r/a/0001.wav", len(content), bytearray(content))],
+                                  "path string, length long, content binary")
+    inv = audio.audio_inventory(files).collect()[0]
+    reason, rate, ch, dur = _decode(content)
+    if len(blobs) + 24 > 4096 + 65536:
+        return  # beyond both header windows by construction
+    assert inv.reason == reason and inv.duration_ms == dur
