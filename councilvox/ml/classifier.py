@@ -69,7 +69,8 @@ def label_scores(model: PipelineModel, rows: DataFrame, keys: list[str]) -> Data
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save to a new folder; an existing model at ``path`` is never replaced."""
+    model.write().save(path)
     return path
 
 
