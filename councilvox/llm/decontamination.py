@@ -90,10 +90,14 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int
                   .join(small_side(prefixes), "word").where(start >= 0)
                   .groupBy("text_key")
                   .agg(F.collect_set(F.struct(start.alias("start"), "length", "window")).alias("candidates")))
-    same = lambda c: F.array_join(F.slice("slots", c["start"] + 1, c["length"]), " ") == c["window"]
+
+    def confirmed(words: Column) -> Column:
+        return F.filter("candidates", lambda c: F.array_join(F.slice(words, c["start"] + 1, c["length"]), " ") == c["window"])
+
+    # As a lambda's argument the text is split once, not for every candidate.
+    split_once = F.array(word_slots(ascii_lower(F.col("text"))))
     hits = stored(keyed.join(candidates, "text_key")
-                  .select("text_key", "candidates", word_slots(ascii_lower(F.col("text"))).alias("slots"))
-                  .select("text_key", F.filter("candidates", same).alias("hits"))
+                  .select("text_key", F.transform(split_once, confirmed)[0].alias("hits"))
                   .where(F.size("hits") > 0).dropDuplicates(["text_key"]), "passages")
     found = (hits.select("text_key", F.explode(F.array_distinct(F.transform("hits", lambda h: h["window"]))).alias("window"))
              .join(small_side(windows), "window")
