@@ -8,8 +8,8 @@ sample of places stands for all, as sampled suffixes do in induced sorting:
 * The anchor of a string is the place of its smallest hash of ``KEY`` bytes. Equal strings
   have equal anchors, and the strings around one anchor form one short section.
 * Anchors whose sections are all equal are settled whole: all but the earliest are removed.
-* Other repeated anchors, where passages begin, end or vary, are cut into their strings,
-  and each string's earliest occurrence decides.
+* Around other repeated anchors, where passages begin, end or vary, the earliest of each
+  kind of section is cut into its strings, and each string's earliest occurrence decides.
 
 Positions and hashes are grouped by Spark's sort and aggregation, which spill to disk and
 combine equal ones before they are shuffled. No step holds all places of an anchor.
@@ -81,8 +81,21 @@ def stretches(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]
         yield offset, data[offset:offset + STRETCH + length - 1]
 
 
+def in_batches(pieces: Iterator[tuple[np.ndarray, ...]], names: list[str], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of about ``rows`` rows from many small groups of columns."""
+    waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece[0])
+        if size >= rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
+
+
 def _find_sections(length: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 for offset, data in stretches(np.frombuffer(text.encode(), np.uint8), length):
@@ -90,26 +103,25 @@ def _find_sections(length: int):
                     # The section's bytes and where its anchor stands: equal only for equal surroundings.
                     whole = section_hashes(prefix_hashes(data, FACTOR + 2), FACTOR + 2, start, end)
                     whole += (anchor - start).astype(np.uint64) * np.uint64(MIX) + (end - start).astype(np.uint64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(start), doc_id)), pa.array(start + offset), pa.array((end - start).astype(np.int32)),
-                         pa.array(key.view(np.int64)), pa.array(whole.view(np.int64))], ["doc_id", "start", "n", "key", "section"])
+                    yield np.full(len(start), doc_id), start + offset, (end - start).astype(np.int32), key.view(np.int64), whole.view(np.int64)
 
-    return find
+    return lambda batches: in_batches(pieces(batches), ["doc_id", "start", "n", "key", "section"])
 
 
 def _hash_strings(length: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             for row in batch.to_pylist():
-                data = np.frombuffer(row["text"].encode(), np.uint8)
-                for found in row["open"]:
-                    part = data[found["start"]:found["start"] + found["n"]]
-                    at = np.arange(len(part) - length + 1)
-                    two = [section_hashes(prefix_hashes(part, f), f, at, at + length).view(np.int64) for f in (FACTOR, FACTOR + 2)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row["doc_id"])), pa.array(at + found["start"]), *map(pa.array, two)],
-                                                     ["doc_id", "start", "key", "section"])
+                starts = np.array([found["start"] for found in row["open"]])
+                counts = np.array([found["n"] for found in row["open"]]) - length + 1
+                wanted = np.unique(np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+                for offset, data in stretches(np.frombuffer(row["text"].encode(), np.uint8), length):
+                    at = wanted[(wanted >= offset) & (wanted < offset + STRETCH)] - offset
+                    if len(at):
+                        hashes = [section_hashes(prefix_hashes(data, f), f, at, at + length).view(np.int64) for f in (FACTOR, FACTOR + 2)]
+                        yield np.full(len(at), row["doc_id"]), at + offset, *hashes
 
-    return cut
+    return lambda batches: in_batches(pieces(batches), ["doc_id", "start", "key", "section"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +148,18 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     repeated = (found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"),
                                          F.min("section").alias("low"), F.max("section").alias("high"))
                 .where(F.col("first") < F.col("last")).select("key", "first", (F.col("low") == F.col("high")).alias("settled")))
-    known = stored(found.select("doc_id", "start", "n", "key").join(repeated, "key")
-                   .where(~F.col("settled") | (place > F.col("first"))).select("doc_id", "start", "n", "settled"), "repeats")
-    still_open = known.where(~F.col("settled")).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("open"))
+    known = stored(found.join(repeated, "key").where(~F.col("settled") | (place > F.col("first")))
+                   .select("doc_id", "start", "n", "key", "section", "settled"), "repeats")
+    # Of equal sections around a varying anchor, again only the earliest is still open.
+    varying = known.where(~F.col("settled"))
+    firsts = varying.groupBy("key", "section").agg(F.min(place).alias("first"))
+    placed = stored(varying.join(firsts, ["key", "section"]).select("doc_id", "start", "n", (place > F.col("first")).alias("settled")), "repeats")
+    still_open = placed.where(~F.col("settled")).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("open"))
     strings = stored(texts.join(still_open, "doc_id").mapInArrow(_hash_strings(length), "doc_id long, start long, key long, section long"), "repeats")
     earliest = (strings.groupBy("key", "section").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where(F.col("first") < F.col("last")).select("key", "section", "first"))
     later = strings.join(earliest, ["key", "section"]).where(place > F.col("first")).select("doc_id", "start", F.lit(length).alias("n"))
-    return known.where("settled").select("doc_id", "start", "n").union(later)
+    return known.select("doc_id", "start", "n", "settled").where("settled").union(placed.where("settled")).select("doc_id", "start", "n").union(later)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
