@@ -60,8 +60,9 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     joined = placed.join(before, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("position") == F.col("_next")), "left")
     valid = F.lit(False)
     for role, allowed in template.follows.items():
-        after = F.col("before").isin([r for r in allowed if r is not None])
-        valid = valid | ((F.col("role") == role) & (F.coalesce(after, F.lit(None in allowed))))
+        after = F.when(F.col("before").isNull(), F.lit(None in allowed)).otherwise(
+            F.col("before").isin([r for r in allowed if r is not None]))
+        valid = valid | ((F.col("role") == role) & after)
     # A line break ends the role, so one inside a role is written as a percent code.
     role = F.replace(F.replace(escape(F.col("role")), F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
     head, tail = template.opening.split("{role}")

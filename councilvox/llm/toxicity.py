@@ -26,7 +26,7 @@ from .common import own_columns, prepare_workers, small_side, stored
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 24            # characters of a word that are looked at one by one
 ORDER = 6               # longest run of characters counted
-SHARED = 3              # runs up to this length are counted over both classes together
+SHARED = 3              # runs up to this length are also counted over all texts
 SLOTS = 1 << 20         # counts are kept by hash, so the model never outgrows this
 DISCOUNT = 0.75
 STRONGEST = 3
@@ -93,7 +93,7 @@ def _run_rows(toxic: Counter, ordinary: Counter, known: set[str]) -> Iterator[pa
             if order > SHARED:
                 rows, slots, before = (values[labelled[rows]] for values in (rows, slots, before))
             contexts[slots] = before
-            for kind in ((2,) if order <= SHARED else (0, 1)):
+            for kind in (0, 1, 2) if order <= SHARED else (0, 1):
                 totals[kind] += np.bincount(slots, weights[kind][rows], SLOTS)
     seen = np.flatnonzero(totals.any(axis=0))
     yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(contexts[seen]), *(pa.array(t[seen]) for t in totals)],
@@ -117,11 +117,14 @@ class SpellingModels:
         """Log-likelihood of each word under the toxic model less that under the ordinary one."""
         codes, used = spell(words)
         used[:, 0] = False
-        chance = {name: np.full(codes.shape, 1 / 256, np.float32) for name in ("toxic", "ordinary")}
-        for order, valid, slots, before in runs(codes, used):
-            for name, values in chance.items():
-                counts = "shared" if order <= SHARED else name
-                values[valid] = self.share[counts][slots] + self.rest[counts][before] * values[valid]
+        steps = list(runs(codes, used))
+        shared = np.full(codes.shape, 1 / 256, np.float32)
+        for _, valid, slots, before in steps[:SHARED]:
+            shared[valid] = self.share["shared"][slots] + self.rest["shared"][before] * shared[valid]
+        chance = {"toxic": shared, "ordinary": shared.copy()}
+        for name, values in chance.items():
+            for _, valid, slots, before in steps[1:]:
+                values[valid] = self.share[name][slots] + self.rest[name][before] * values[valid]
         return np.where(used, np.log(chance["toxic"]) - np.log(chance["ordinary"]), 0).sum(axis=1)
 
 
