@@ -16,24 +16,20 @@ from pyspark.sql import types as T
 
 from ..config import ship_package
 
-# Bytes of each file handed to the header parser. Canonical headers are 44
-# bytes; the margin covers LIST/JUNK chunks written before the data chunk.
+# Bytes of each file that the first pass of the header parser sees. Canonical headers
+# are 44 bytes; files whose chunk list runs on are read further by a second pass.
 HEADER_WINDOW = 4096
 
-# When the first window ends inside the chunk list, a second pass reads this many
-# bytes starting at the next chunk header (large LIST or JUNK chunks before data).
-CONTINUATION_WINDOW = 65536
-
 HEADER_SCHEMA = T.StructType([
     T.StructField("audio_format", T.IntegerType()),
     T.StructField("channels", T.IntegerType()),
-    T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("sample_rate", T.LongType()),
     T.StructField("bits_per_sample", T.IntegerType()),
     T.StructField("data_offset", T.LongType()),
     T.StructField("data_bytes", T.LongType()),
     T.StructField("resume_at", T.LongType()),
 ])
-_HEADER_TYPES = {"audio_format": "Int32", "channels": "Int32", "sample_rate": "Int32",
+_HEADER_TYPES = {"audio_format": "Int32", "channels": "Int32", "sample_rate": "Int64",
                  "bits_per_sample": "Int32", "data_offset": "Int64", "data_bytes": "Int64",
                  "resume_at": "Int64"}
 
@@ -42,8 +38,9 @@ def walk_chunks(buf: bytes, base: int, start: int, out: dict) -> dict:
     """Walk RIFF chunks in ``buf`` (file bytes from offset ``base``) from file offset ``start``.
 
     Fills ``fmt `` fields and the data chunk into ``out``; ``resume_at`` is the
-    file offset of the next chunk header when the walk reached the end of ``buf``
-    without finding the data chunk.
+    file offset of the chunk header to go on with when the walk reached the end of
+    ``buf`` without finding the data chunk; that is the ``fmt `` chunk's own if ``buf``
+    ends within it.
     """
     pos = start
     while pos + 8 <= base + len(buf):
@@ -51,7 +48,9 @@ def walk_chunks(buf: bytes, base: int, start: int, out: dict) -> dict:
         chunk_id = buf[rel:rel + 4]
         size = struct.unpack_from("<I", buf, rel + 4)[0]
         body = pos + 8
-        if chunk_id == b"fmt " and out["audio_format"] is None and body + 16 <= base + len(buf):
+        if chunk_id == b"fmt " and out["audio_format"] is None and size >= 16:
+            if body + 16 > base + len(buf):
+                break
             fmt, ch, rate, _, _, bits = struct.unpack_from("<HHIIHH", buf, body - base)
             out.update(audio_format=fmt, channels=ch, sample_rate=rate, bits_per_sample=bits)
         elif chunk_id == b"data":
@@ -93,22 +92,21 @@ def wav_header_continued(part: pd.Series, start: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=HEADER_SCHEMA.fieldNames()).astype(_HEADER_TYPES)
 
 
-def header_of(content: Column, length: Column | None = None) -> Column:
+def header_of(content: Column) -> Column:
     """Parsed header struct of a binary file column.
 
-    Reads the first ``HEADER_WINDOW`` bytes; only for files whose chunk list runs
-    past them, a second pass reads ``CONTINUATION_WINDOW`` bytes from the next
-    chunk header (other files pass no bytes to it). Both passes work on the same
-    row, so the file column is scanned once.
+    Reads the first ``HEADER_WINDOW`` bytes; only files whose chunk list runs past
+    them pass the rest of their bytes to a second pass, which walks on to the data
+    chunk or the end of the file. Both work on the same row, so the file column is
+    scanned once.
     """
     ship_package()
     first = wav_header(F.substring(content, 1, HEADER_WINDOW))
     resume = first["resume_at"]
-    wanted = resume.isNotNull()
-    if length is not None:
-        wanted = wanted & (resume < length)
-    part = F.substring(content, (F.coalesce(resume, F.lit(0)) + 1).cast("int"),
-                       F.when(wanted, F.lit(CONTINUATION_WINDOW)).otherwise(F.lit(0)))
+    length = F.octet_length(content)
+    unfinished = resume.isNotNull() & (resume < length)
+    part = F.substring(content, F.when(unfinished, resume + 1).otherwise(F.lit(1)).cast("int"),
+                       F.when(unfinished, length).otherwise(F.lit(0)))
     second = wav_header_continued(part, resume)
     def pick(name: str) -> Column:
         return F.coalesce(first[name], second[name])
@@ -134,6 +132,11 @@ def encode_wav(samples: np.ndarray, sample_rate: int) -> bytes:
     return header + data
 
 
+def usable_rate(rate: int) -> bool:
+    """A sample rate that a 32-bit signed number holds; 0 and larger ones come from broken headers."""
+    return 0 < rate < 1 << 31
+
+
 def decode_mono(content: bytes) -> tuple[np.ndarray, int] | None:
     """Samples of a 16-bit PCM WAV as int16 mono, channels averaged toward zero.
 
@@ -141,8 +144,8 @@ def decode_mono(content: bytes) -> tuple[np.ndarray, int] | None:
     or a data chunk that declares more bytes than the file holds.
     """
     head = parse_header(content)
-    if (head["audio_format"] != 1 or head["bits_per_sample"] != 16
-            or head["channels"] not in (1, 2) or head["data_offset"] is None):
+    if (head["audio_format"] != 1 or head["bits_per_sample"] != 16 or head["channels"] not in (1, 2)
+            or head["data_offset"] is None or not usable_rate(head["sample_rate"])):
         return None
     start, size = head["data_offset"], head["data_bytes"]
     if start + size > len(content):

@@ -36,6 +36,21 @@ def classify_audio(files: DataFrame) -> DataFrame:
             .withColumn("label", F.when(is_clip, F.regexp_extract(path, CLIP_PATTERN, 2))))
 
 
+def with_decode_status(files: DataFrame) -> DataFrame:
+    """Add the header ``h`` and ``reason``, which is null when the audio in ``content`` can be decoded."""
+    h = F.col("h")
+    supported = ((h.audio_format == 1) & (h.bits_per_sample == 16) & h.channels.isin(1, 2)
+                 & h.sample_rate.between(1, (1 << 31) - 1))
+    fits = h.data_offset.isNotNull() & (h.data_offset + h.data_bytes <= F.col("length"))
+    reason = (F.when(F.col("length") == 0, "empty")
+              .when(h.isNull(), "not_wav")
+              .when(h.audio_format.isNotNull() & ~F.coalesce(supported, F.lit(False)), "unsupported")
+              .when(h.audio_format.isNull() & h.data_offset.isNotNull(), "unsupported")
+              .when(~fits | h.audio_format.isNull(), "truncated"))
+    return (files.withColumn("h", F.when(is_riff_wave(F.col("content")), header_of(F.col("content"))))
+            .withColumn("reason", reason))
+
+
 def audio_inventory(files: DataFrame) -> DataFrame:
     """Recordings and clips with their header fields and decode status.
 
@@ -46,23 +61,16 @@ def audio_inventory(files: DataFrame) -> DataFrame:
     """
     keep = ["path", "length", "content"] + (["modification_time"] if "modification_time" in files.columns else [])
     classified = classify_audio(files.select(*keep)).filter(F.col("kind").isNotNull())
-    with_header = classified.withColumn("h", F.when(is_riff_wave(F.col("content")),
-                                                     header_of(F.col("content"), F.col("length"))))
-    h = F.col("h")
-    supported = ((h.audio_format == 1) & (h.bits_per_sample == 16) & h.channels.isin(1, 2))
-    fits = h.data_offset.isNotNull() & (h.data_offset + h.data_bytes <= F.col("length"))
-    reason = (F.when(F.col("length") == 0, "empty")
-              .when(h.isNull(), "not_wav")
-              .when(~F.coalesce(supported, F.lit(False)), "unsupported")
-              .when(~fits, "truncated"))
-    frame_bytes = h.sample_rate.cast("long") * h.channels * 2
-    duration = F.floor(F.lit(1000) * h.data_bytes / frame_bytes).cast("long")
+    with_header = with_decode_status(classified)
+    h, reason = F.col("h"), F.col("reason")
+    frame_bytes = h.sample_rate * h.channels * 2
+    duration = F.floor(F.try_divide(F.lit(1000) * h.data_bytes, frame_bytes)).cast("long")
     stamp = [F.col("modification_time")] if "modification_time" in files.columns else []
     return with_header.select(
         "path", *stamp, "kind", "recording_id", "label", "length",
-        h.sample_rate.alias("sample_rate"), h.channels.alias("channels"),
+        h.sample_rate.try_cast("int").alias("sample_rate"), h.channels.alias("channels"),
         F.when(reason.isNull(), duration).alias("duration_ms"),
-        h.data_offset.alias("data_offset"), reason.alias("reason"))
+        h.data_offset.alias("data_offset"), "reason")
 
 
 def readable_audio(inventory: DataFrame) -> DataFrame:
