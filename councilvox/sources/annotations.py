@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.paths import strip_json_suffix
-from .transcripts import STRICT_JSON, is_json_object_text, seconds_to_ms
+from .transcripts import parse_list, seconds_to_ms
 
 MONOLOGUE_SCHEMA = T.StructType([
     T.StructField("speaker", T.StructType([
@@ -30,11 +30,6 @@ MONOLOGUE_SCHEMA = T.StructType([
     ]))),
 ])
 
-ANNOTATION_SCHEMA = T.StructType([
-    T.StructField("schemaVersion", T.StringType()),
-    T.StructField("monologues", T.ArrayType(MONOLOGUE_SCHEMA)),
-])
-
 # Labelled intervals of the readable annotation files, as DuckDB SQL over annotation_files.
 INTERVALS_SQL = r"""
 WITH parsed AS (
@@ -67,19 +62,16 @@ INTERVAL_COLUMNS = ["recording_id", "segment_id", "label", "start_ms", "end_ms",
 
 
 def parse_annotations(files: DataFrame) -> DataFrame:
-    """``path, recording_id, parsed, readable`` per annotation file."""
-    parsed = F.from_json(F.col("content"), ANNOTATION_SCHEMA, STRICT_JSON)
+    """``path, recording_id, monologues, readable`` per annotation file."""
     return (files.select("path", "content")
             .withColumn("recording_id", strip_json_suffix(F.col("path")))
-            .withColumn("parsed", parsed)
-            .withColumn("readable", F.coalesce(
-                F.col("parsed").isNotNull() & F.col("parsed.monologues").isNotNull()
-                & is_json_object_text(F.col("content")), F.lit(False))))
+            .withColumn("monologues", parse_list(F.col("content"), "monologues", MONOLOGUE_SCHEMA))
+            .withColumn("readable", F.col("monologues").isNotNull()))
 
 
 def read_annotations_with_path(files: DataFrame) -> DataFrame:
     exploded = (parse_annotations(files).filter("readable")
-                .select("path", "recording_id", F.posexplode("parsed.monologues").alias("pos", "m")))
+                .select("path", "recording_id", F.posexplode("monologues").alias("pos", "m")))
     return exploded.select(
         "path", "recording_id",
         F.col("pos").cast("long").alias("segment_id"),

@@ -24,14 +24,6 @@ SENTENCE_SCHEMA = T.StructType([
     T.StructField("speaker_name", T.StringType()),
 ])
 
-TRANSCRIPT_SCHEMA = T.StructType([
-    T.StructField("generator", T.StringType()),
-    T.StructField("confidence", T.DoubleType()),
-    T.StructField("session_datetime", T.StringType()),
-    T.StructField("created_datetime", T.StringType()),
-    T.StructField("sentences", T.ArrayType(SENTENCE_SCHEMA)),
-])
-
 SENTENCE_COLUMNS = ["session_id", "sentence_index", "index", "start_ms", "end_ms", "text",
                     "speaker_name", "confidence"]
 
@@ -64,37 +56,46 @@ _BLANK = r"(?U)^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]*$"
 
 
 def seconds_to_ms(col: F.Column) -> F.Column:
-    """Seconds to whole milliseconds, rounded half up; null stays null."""
-    return F.round(col * F.lit(1000.0)).cast("long")
+    """Seconds to whole milliseconds, rounded half up; null where there is no such number."""
+    return F.round(col * F.lit(1000.0)).try_cast("long")
+
 
+# Spark's reader would otherwise accept single-quoted strings and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Strict JSON: Spark's reader would otherwise accept single-quoted strings.
-STRICT_JSON = {"allowSingleQuotes": "false"}
 
+def parse_list(content: F.Column, name: str, element: T.StructType) -> F.Column:
+    """The array ``name`` of a JSON object, null unless ``content`` is exactly one object that has it.
+
+    The text is read as the first of two elements of an array, which rejects text that
+    is cut short, joined to another object or followed by anything. Elements are parsed
+    one by one, so one that is no object is a struct of nulls and spoils no other.
+    """
+    marked = T.ArrayType(T.StructType([T.StructField(name, T.ArrayType(T.StringType())),
+                                       T.StructField("_end", T.IntegerType())]))
+    parsed = F.from_json(F.concat(F.lit("["), content, F.lit(',{"_end":1}]')), marked, STRICT_JSON)
+
+    def only_element(both: F.Column) -> F.Column:
+        one = (F.size(both) == 2) & F.get(both, F.lit(0))["_end"].isNull() & (F.get(both, F.lit(1))["_end"] == 1)
+        return F.when(one, F.get(both, F.lit(0))[name])
 
-def is_json_object_text(content: F.Column) -> F.Column:
-    """The text is one JSON object with nothing after it (the parser ignores trailing text):
-    its first and last characters other than white space are the object's braces."""
-    first = F.regexp_extract(content, r"^\s*(\S)", 1)
-    last = F.regexp_extract(content, r"(\S)\s*$", 1)
-    return (first == "{") & (last == "}")
+    # As a lambda's argument the text is parsed once.
+    texts = F.get(F.transform(F.array(parsed), only_element), F.lit(0))
+    return F.transform(texts, lambda text: F.from_json(text, element, STRICT_JSON))
 
 
 def parse_transcripts(files: DataFrame) -> DataFrame:
-    """``path, session_id, length, parsed, readable`` for each transcript file."""
-    parsed = F.from_json(F.col("content"), TRANSCRIPT_SCHEMA, STRICT_JSON)
+    """``path, session_id, length, sentences, readable`` for each transcript file."""
     return (files.select("path", "length", "content")
             .withColumn("session_id", transcript_session_id(F.col("path")))
-            .withColumn("parsed", parsed)
-            .withColumn("readable", F.coalesce(
-                F.col("parsed").isNotNull() & F.col("parsed.sentences").isNotNull()
-                & is_json_object_text(F.col("content")), F.lit(False))))
+            .withColumn("sentences", parse_list(F.col("content"), "sentences", SENTENCE_SCHEMA))
+            .withColumn("readable", F.col("sentences").isNotNull()))
 
 
 def sentences_with_path(files: DataFrame) -> DataFrame:
     """Sentence rows of readable files, with the file's ``path`` kept for file-level checks."""
     exploded = (parse_transcripts(files).filter("readable")
-                .select("path", "session_id", F.posexplode("parsed.sentences").alias("pos", "s")))
+                .select("path", "session_id", F.posexplode("sentences").alias("pos", "s")))
     return exploded.select(
         "path", "session_id",
         F.col("pos").cast("int").alias("sentence_index"),
@@ -138,7 +139,7 @@ def validate_sentences(files: DataFrame) -> DataFrame:
     narrow = s.select(
         "path", "session_id", "sentence_index", "index", "start_ms", "end_ms",
         (F.col("text").isNull()
-         | F.regexp_replace(F.col("text"), r"(?U)[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]", "").eqNullSafe(""))
+         | F.regexp_replace(F.col("text"), r"(?U)[\s\x{00A0}\x{2007}\x{202F}]", "").eqNullSafe(""))
         .alias("blank"))
     in_file = Window.partitionBy("path").orderBy("sentence_index")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
