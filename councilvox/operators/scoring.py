@@ -44,9 +44,8 @@ def annotate_transcripts(sentences: DataFrame, chunk_scores: DataFrame,
     ``min_confidence``; existing names are replaced and all sentences are kept.
     """
     keys = ["session_id", "sentence_index"]
-    n_chunks = chunk_scores.groupBy(*keys).agg(F.countDistinct("chunk_index").alias("_n"))
-    sums = chunk_scores.groupBy(*keys, "label").agg(F.sum("score").alias("_s"))
-    means = sums.join(n_chunks, keys).withColumn("score", F.col("_s") / F.col("_n"))
+    # Every chunk has a score for every label, so one aggregation reads the scores once.
+    means = chunk_scores.groupBy(*keys, "label").agg(F.avg("score").alias("score"))
     best = top_label(means, keys)
     keep = best.filter(F.col("score") >= F.lit(min_confidence))
     out = sentences.drop("speaker_name").join(keep, keys, "left")
@@ -70,6 +69,8 @@ def evaluate_classifier(predictions: DataFrame, average: str = "weighted") -> Da
     pred_n = pairs.groupBy(F.col("prediction").alias("label")).agg(F.sum("c").alias("p"))
     correct = (pairs.filter(F.col("label").eqNullSafe(F.col("prediction")))
                .select("label", F.col("c").alias("tp")))
+    # A chunk without a prediction counts as a miss of its label, not as a label of its own.
+    pred_n = pred_n.filter(F.col("label").isNotNull())
     per_label = (true_n.join(pred_n, "label", "full_outer").join(correct, "label", "left")
                  .fillna(0, ["t", "p", "tp", "lsum"])
                  .withColumn("prec", F.coalesce(F.try_divide("tp", "p"), F.lit(0.0)))

@@ -29,6 +29,7 @@ from ..operators.scoring import annotate_transcripts, sentence_chunks
 from ..sinks.reports import write_run_report
 from ..sinks.transcripts import physical_uri, write_transcripts
 from ..sources import sessions as sess
+from ..sources.audio import with_decode_status
 from ..sources.tables import read_table
 from ..sources.transcripts import parse_transcripts, sentences_with_path
 
@@ -47,6 +48,13 @@ class ModelScorer:
         self.model = load_model(model_dir)
         self.recordings = recordings
 
+    def audio_problems(self, sessions: DataFrame) -> DataFrame:
+        """``session_id`` of the sessions whose recording is not there or cannot be decoded."""
+        wanted = sessions.select(F.col("audio_path").alias("path")).distinct()
+        files = self.recordings.select("path", F.octet_length("content").alias("length"), "content")
+        decoded = with_decode_status(files.join(wanted, "path", "left_semi")).filter(F.col("reason").isNull())
+        return sessions.join(decoded.select(F.col("path").alias("audio_path")), "audio_path", "left_anti").select("session_id")
+
     def __call__(self, chunks: DataFrame) -> DataFrame:
         cut = cut_audio(chunks, self.recordings, carry=["session_id", "sentence_index", "chunk_index"])
         featured = cut.filter(F.col("error").isNull()).withColumn("features", extract_features(F.col("audio")))
@@ -82,10 +90,12 @@ def _final_write_status(state_dir: str, spark: SparkSession) -> DataFrame | None
 
 def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcript_files: DataFrame,
                               scorer: Scorer, remote_root: str | None, run_ts: datetime, state_dir: str,
-                              mirror_root: str | None = None, min_confidence: float = 0.0) -> DataFrame:
+                              mirror_root: str | None = None,
+                              min_confidence: float = 0.0) -> tuple[DataFrame, DataFrame | None]:
     """First phase of a run: label and write the transcripts of the sessions not yet written.
 
-    Returns the transcripts' readability status (checkpointed). Write statuses are
+    Returns the transcripts' readability status and the sessions whose audio the scorer
+    cannot use, both checkpointed; no transcript is written for those. Write statuses are
     stored under ``state_dir``, so a session written by an earlier attempt is
     never annotated again.
     """
@@ -95,6 +105,10 @@ def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcri
     status = oc.transcript_status(selected, transcript_files).checkpoint(eager=True)
     initial = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, status=status)
     successes = initial.filter(F.col("error").isNull())
+    bad_audio = None
+    if hasattr(scorer, "audio_problems"):
+        bad_audio = scorer.audio_problems(successes).checkpoint(eager=True)
+        successes = successes.join(bad_audio, "session_id", "left_anti")
     done = _final_write_status(state_dir, spark)
     todo = successes
     if done is not None:
@@ -102,7 +116,7 @@ def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcri
     labels = label_sessions(todo, transcript_files, scorer, min_confidence)
     statuses = write_transcripts(todo, labels, transcript_files, mirror_root)
     statuses.write.parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
-    return status
+    return status, bad_audio
 
 
 def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_files: DataFrame,
@@ -114,11 +128,11 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     already written by an earlier attempt are not annotated again and a restart
     never duplicates work; outcomes are materialised once under ``state_dir``.
     """
-    status = write_session_transcripts(spark, selected, transcript_files, scorer, remote_root, run_ts,
-                                       state_dir, mirror_root, min_confidence)
+    status, bad_audio = write_session_transcripts(spark, selected, transcript_files, scorer, remote_root, run_ts,
+                                                  state_dir, mirror_root, min_confidence)
     final = _final_write_status(state_dir, spark)
     failed = final.filter(F.col("written") == 0).select("session_id") if final is not None else None
-    outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, write_failures=failed,
+    outcome = oc.capture_outcomes(selected, transcript_files, remote_root, run_ts, audio_problems=bad_audio, write_failures=failed,
                                   status=status)
     target = f"{state_dir}/outcomes/{uuid.uuid4().hex}"
     outcome.write.parquet(target)
@@ -136,6 +150,7 @@ def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer, inst
     Returns the outcome table: one row per selected session. Re-running with the
     same ``state_dir`` and ``run_ts`` resumes an interrupted run.
     """
+    start, end = sess.bound_of(start), sess.bound_of(end)
     model = cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
     run_ts = run_ts or utc_now()
     state_dir = state_dir or work_dir(spark, "annotation-run")
