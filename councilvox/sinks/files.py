@@ -10,21 +10,34 @@ or killed task never leaves a partial file under the final name.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote, urlencode
 
 from pyarrow import fs as pafs
 
+# Hadoop's names of stores that pyarrow knows under another scheme.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-def _resolve(uri: str):
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
+
+def resolve(uri: str, options: dict[str, str] | None = None) -> tuple[pafs.FileSystem, str]:
+    """The file system of ``uri`` and the path inside it.
+
+    ``uri`` is written as Hadoop writes paths: spaces and accents stand for
+    themselves. ``options`` are settings of the store, such as ``region`` or
+    ``endpoint_override`` for S3.
+    """
+    scheme, sep, rest = uri.partition(":")
+    if scheme == "file" and sep:
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    authority, slash, path = rest[2:].partition("/")
+    query = f"?{urlencode(options)}" if options else ""
+    return pafs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}://{authority}{slash}{quote(path)}{query}")
 
 
-def write_bytes_atomic(uri: str, data: bytes) -> None:
+def write_bytes_atomic(uri: str, data: bytes, options: dict[str, str] | None = None) -> None:
     """Write ``data`` to ``uri`` via a temporary sibling and a move."""
-    filesystem, path = _resolve(uri)
+    filesystem, path = resolve(uri, options)
     parent = path.rsplit("/", 1)[0] if "/" in path else "."
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
@@ -33,9 +46,9 @@ def write_bytes_atomic(uri: str, data: bytes) -> None:
     filesystem.move(tmp, path)
 
 
-def read_bytes(uri: str) -> bytes | None:
+def read_bytes(uri: str, options: dict[str, str] | None = None) -> bytes | None:
     """The bytes at ``uri``, or None when there is no such file."""
-    filesystem, path = _resolve(uri)
+    filesystem, path = resolve(uri, options)
     info = filesystem.get_file_info(path)
     if info.type != pafs.FileType.File:
         return None
@@ -43,6 +56,6 @@ def read_bytes(uri: str) -> bytes | None:
         return src.read()
 
 
-def file_exists(uri: str) -> bool:
-    filesystem, path = _resolve(uri)
+def file_exists(uri: str, options: dict[str, str] | None = None) -> bool:
+    filesystem, path = resolve(uri, options)
     return filesystem.get_file_info(path).type == pafs.FileType.File

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,29 +32,36 @@ def read_errors_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(ERRORS_SCHEMA).csv(path)
 
 
+def _set_aside(spark: SparkSession, root: str, paths: list[str]) -> None:
+    """Move what an earlier run left at ``paths`` into a new folder under ``root``."""
+    folder = f"{root.rstrip('/')}/earlier/{uuid.uuid4().hex}"
+    for path in paths:
+        if storage.exists(spark, path):
+            storage.make_folder(spark, folder)
+            if not storage.rename(spark, path, f"{folder}/{path.rsplit('/', 1)[1]}"):
+                raise OSError(f"cannot move the earlier report {path}")
+
+
 def write_run_report(results: DataFrame, errors: DataFrame, start: datetime | None, end: datetime | None,
                      root: str, run_folder: str | None = None) -> DataFrame:
     """Write errors as CSV and results as Parquet under ``root`` (and ``run_folder``).
 
     One row: results_path, errors_path, n_results, n_errors. Empty inputs still
-    write both files with their columns. Existing reports are never replaced:
-    a report that is already complete is kept (a restarted run produces the same
-    one), and an unfinished one is an error.
+    write both files with their columns. The files always hold this run: those of an
+    earlier one are moved together into a new folder under ``<root>/earlier``.
     """
     spark = results.sparkSession
     results_path, errors_path = report_paths(root, start, end)
-    if not storage.committed(spark, results_path):
-        results.write.mode("errorifexists").parquet(results_path)
-    if not storage.committed(spark, errors_path):
-        errors.select("transcript", "error").write.mode("errorifexists").options(**CSV_OPTIONS).csv(errors_path)
+    _set_aside(spark, root, [results_path, errors_path])
+    results.write.mode("errorifexists").parquet(results_path)
+    errors.select("transcript", "error").write.mode("errorifexists").options(**CSV_OPTIONS).csv(errors_path)
     written_results = spark.read.parquet(results_path)
     written_errors = read_errors_csv(spark, errors_path)
     if run_folder:
         copy_results, copy_errors = report_paths(run_folder, start, end)
-        if not storage.committed(spark, copy_results):
-            written_results.write.mode("errorifexists").parquet(copy_results)
-        if not storage.committed(spark, copy_errors):
-            written_errors.write.mode("errorifexists").options(**CSV_OPTIONS).csv(copy_errors)
+        _set_aside(spark, run_folder, [copy_results, copy_errors])
+        written_results.write.mode("errorifexists").parquet(copy_results)
+        written_errors.write.mode("errorifexists").options(**CSV_OPTIONS).csv(copy_errors)
     n_results, n_errors = written_results.count(), written_errors.count()
     return spark.createDataFrame([(results_path, errors_path, n_results, n_errors)],
                                  "results_path string, errors_path string, n_results long, n_errors long")
