@@ -3,6 +3,8 @@ listings, parsed evaluation metrics and the best model per instance."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,7 +128,7 @@ def build_model_manifest(files: DataFrame, folder: str = MODEL_FOLDER, keep_cont
     Files under a top-level ``runs/`` or ``checkpoint-*/`` folder (training logs
     and checkpoints) and names starting with '.' or '_' are left out.
     """
-    pattern = rf"^.*/([^/]+)/{folder}/(.+)$"
+    pattern = rf"^.*/([^/]+)/{re.escape(folder)}/(.+)$"
     rel = F.regexp_extract(F.col("path"), pattern, 2)
     top = F.regexp_extract(rel, r"^([^/]+)/", 1)
     keep = (F.col("path").rlike(pattern) & _name_ok(F.col("path"))

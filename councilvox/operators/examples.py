@@ -113,12 +113,15 @@ def check_recordings_disjoint(dataset: DataFrame) -> None:
 
 def equalize_splits(dataset: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep, per split and label, the first m chunks by ``md5('<seed>:<chunk_id>')``, then
-    ``chunk_id``, where m is the split's smallest label count."""
+    ``chunk_id``, where m is the split's smallest label count.
+
+    The counts are broadcast: there is one for each split, and three splits at most.
+    """
     counts = dataset.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))
     smallest = counts.groupBy("split").agg(F.min("n").alias("m"))
     ranked = row_number_within(dataset, by=["split", "label"],
                                order=[seeded_md5(seed, F.col("chunk_id")), F.col("chunk_id")], name="_r")
-    return (ranked.join(smallest, "split", "inner").filter(F.col("_r") <= F.col("m"))
+    return (ranked.join(F.broadcast(smallest), "split", "inner").filter(F.col("_r") <= F.col("m"))
             .select(*dataset.columns))
 
 

@@ -74,12 +74,18 @@ def upsert_sessions(records: DataFrame, current: DataFrame | None = None) -> Dat
     return latest_per_session(rows)
 
 
-def scan_sessions(current: DataFrame, instance: str | None, start: datetime | None,
-                  end: datetime | None) -> DataFrame:
+def bound_of(value: datetime | str | None) -> datetime | None:
+    """A bound given as a datetime or as ISO text, such as ``2021-03-01`` or ``2021-03-01T18:30``."""
+    return datetime.fromisoformat(value) if isinstance(value, str) else value
+
+
+def scan_sessions(current: DataFrame, instance: str | None, start: datetime | str | None,
+                  end: datetime | str | None) -> DataFrame:
     """Sessions of one instance with ``start <= session_datetime < end``; None is open.
 
     The instance is compared exactly (case and spaces count).
     """
+    start, end = bound_of(start), bound_of(end)
     cond = F.col("instance") == F.lit(instance)
     if start is not None:
         cond = cond & (F.col("session_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
