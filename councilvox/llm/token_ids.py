@@ -41,6 +41,8 @@ MAGIC = int.from_bytes(b"S8BTOKEN", "little")
 BLOCK_IDS = 1 << 18
 # Distinct words whose ids a worker remembers; a bound on memory, not on results.
 REMEMBERED_WORDS = 1_000_000
+# New words that are encoded as one text.
+WORDS_AT_ONCE = 100
 
 MANIFEST = "part int, path string, n_docs long, n_ids long"
 DIGESTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -50,16 +52,21 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """The Simple-8b words of ``ids`` (unsigned 64-bit)."""
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
-    at = np.arange(n, dtype=np.int64)
     choice = np.zeros(n, np.uint8)
-    step = np.ones(n, np.int64)
     for selector in range(len(SELECTORS) - 1, 0, -1):
         count, width = SELECTORS[selector]
-        # Distance from each id to the next one that is too wide; none beyond the end.
-        wide = np.where(ids >> np.uint64(width) != 0, at, n + count)
-        fits = np.minimum.accumulate(wide[::-1])[::-1] - at >= count
-        choice[fits], step[fits] = selector, count
-    starts, i, steps = [], 0, step.tolist()
+        # A word fits wherever the next id that is too wide is far enough; none is beyond the end.
+        wide = np.concatenate([[-1], np.flatnonzero(ids >> np.uint64(width)), [n + count - 1]])
+        first, end = wide[:-1] + 1, wide[1:] - count + 1
+        room = end > first
+        if not room.any():
+            # More ids of fewer bits fit nowhere either.
+            break
+        change = np.zeros(n + 1, np.int8)
+        change[first[room]] += 1
+        change[end[room]] -= 1
+        choice[np.cumsum(change[:-1], dtype=np.int8) > 0] = selector
+    starts, i, steps = [], 0, np.array([count for count, _ in SELECTORS])[choice].tolist()
     while i < n:
         starts.append(i)
         i += steps[i]
@@ -72,9 +79,10 @@ def pack(ids: np.ndarray) -> np.ndarray:
     for selector in np.unique(chosen[chosen > 0]).tolist():
         count, width = SELECTORS[selector]
         rows = chosen == selector
-        word = np.full(int(rows.sum()), selector << 60, np.uint64)
+        at = starts[rows]
+        word = np.full(len(at), selector << 60, np.uint64)
         for k in range(count):
-            word |= padded[starts[rows] + k] << np.uint64(k * width)
+            word |= padded[at + k] << np.uint64(k * width)
         words[place[rows]] = word
     return words
 
@@ -120,20 +128,34 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        # A byte-level vocabulary has one id for a NUL that stands alone, and no other text gives that id.
+        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.encode().split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({word for words in split for word in words}.difference(self.known))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            for word, found in zip(part, encoded):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = list(set().union(*split).difference(self.known))
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[k:k + WORDS_AT_ONCE])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words together, with marks between them that show where each one's ids end."""
+        found = self.tokenizer.encode_batch_fast([b" \0 ".join([*words, b""]).decode()], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ()
+        if len(ends) == len(words):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, (4 * ends).tolist()):
+                self.known[word] = data[start:end]
+                start = end + 4
+        else:
+            # A word has the mark in itself.
+            for word in words:
+                self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
 
 _ENCODERS: dict[str, WordEncoder] = {}
 

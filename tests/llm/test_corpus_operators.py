@@ -59,6 +59,13 @@ def test_packed_ids_round_trip(ids):
     assert len(words) <= 2 * len(ids)
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    encoder = token_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["plain words, and it's 12,5", "nul\0 \0 \0inside", "\0", "", "\u00a0 é \u2028x <|endoftext|>y", "''s"]
+    plain = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == plain
+
+
 def test_token_files_equal_plain_encoding(spark, docs, texts):
     from tokenizers import Tokenizer
 
