@@ -40,7 +40,7 @@ SELECTORS = [(1, 64), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8,
 MAGIC = int.from_bytes(b"S8BTOKEN", "little")
 BLOCK_IDS = 1 << 18
 # Distinct words whose ids a worker remembers; a bound on memory, not on results.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 # New words that are encoded as one text.
 WORDS_AT_ONCE = 100
 
@@ -52,20 +52,16 @@ def pack(ids: np.ndarray) -> np.ndarray:
     """The Simple-8b words of ``ids`` (unsigned 64-bit)."""
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
+    # How many of the widths are too narrow for each id; beyond the end, none.
+    widest, reach = np.zeros(n + 60, np.uint8), 1
+    for _, width in SELECTORS[1:]:
+        widest[:n] += ids >= np.uint64(1 << width)
     choice = np.zeros(n, np.uint8)
     for selector in range(len(SELECTORS) - 1, 0, -1):
-        count, width = SELECTORS[selector]
-        # A word fits wherever the next id that is too wide is far enough; none is beyond the end.
-        wide = np.concatenate([[-1], np.flatnonzero(ids >> np.uint64(width)), [n + count - 1]])
-        first, end = wide[:-1] + 1, wide[1:] - count + 1
-        room = end > first
-        if not room.any():
-            # More ids of fewer bits fit nowhere either.
-            break
-        change = np.zeros(n + 1, np.int8)
-        change[first[room]] += 1
-        change[end[room]] -= 1
-        choice[np.cumsum(change[:-1], dtype=np.int8) > 0] = selector
+        # From the widest of the next ``reach`` ids to the widest of the next ``more`` ones besides.
+        more = SELECTORS[selector][0] - reach
+        widest, reach = np.maximum(widest[:len(widest) - more], widest[more:]), reach + more
+        np.copyto(choice, selector, where=widest[:n] < selector)
     starts, i, steps = [], 0, np.array([count for count, _ in SELECTORS])[choice].tolist()
     while i < n:
         starts.append(i)
@@ -134,9 +130,11 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.encode().split() for text in texts]
+        used = set().union(*split)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+            # Words in use now are the likeliest to come again.
+            self.known = {word: self.known[word] for word in used if word in self.known}
+        new = list(used.difference(self.known))
         for k in range(0, len(new), WORDS_AT_ONCE):
             self.learn(new[k:k + WORDS_AT_ONCE])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
