@@ -80,10 +80,11 @@ def label_sessions(successes: DataFrame, transcript_files: DataFrame, scorer: Sc
 
 
 def _final_write_status(state_dir: str, spark: SparkSession) -> DataFrame | None:
-    path = f"{state_dir}/statuses"
-    if not storage.committed_children(spark, path):
+    """Per session whether any attempt wrote its transcript (1 or 0); None before the first write."""
+    path = f"{state_dir}/written"
+    if not storage.exists(spark, path):
         return None
-    statuses = spark.read.parquet(*storage.committed_children(spark, path))
+    statuses = spark.read.schema("session_id string, status string").parquet(path)
     return statuses.groupBy("session_id").agg(
         F.max(F.when(F.col("status") == "written", 1).otherwise(0)).alias("written"))
 
@@ -96,8 +97,8 @@ def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcri
 
     Returns the transcripts' readability status and the sessions whose audio the scorer
     cannot use, both checkpointed; no transcript is written for those. Write statuses are
-    stored under ``state_dir``, so a session written by an earlier attempt is
-    never annotated again.
+    stored under ``state_dir`` batch by batch, so a session written by an earlier attempt
+    is never annotated again, wherever that attempt stopped.
     """
     from ..config import checkpoint_root
 
@@ -114,8 +115,8 @@ def write_session_transcripts(spark: SparkSession, selected: DataFrame, transcri
     if done is not None:
         todo = successes.join(done.filter(F.col("written") == 1).select("session_id"), "session_id", "left_anti")
     labels = label_sessions(todo, transcript_files, scorer, min_confidence)
-    statuses = write_transcripts(todo, labels, transcript_files, mirror_root)
-    statuses.write.parquet(f"{state_dir}/statuses/{uuid.uuid4().hex}")
+    statuses = write_transcripts(todo, labels, transcript_files, mirror_root, f"{state_dir}/written")
+    statuses.write.format("noop").mode("overwrite").save()
     return status, bad_audio
 
 
@@ -139,23 +140,36 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     return spark.read.parquet(target).select(*oc.OUTCOME_COLUMNS)
 
 
-def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer, instance: str | None,
+def model_of_run(spark: SparkSession, tables_dir: str, instance: str | None, top_hash: str | None, state_dir: str) -> str:
+    """The hash of the model a run uses: resolved once, then kept under ``state_dir`` for restarts."""
+    kept = storage.committed_children(spark, f"{state_dir}/model")
+    if kept:
+        return spark.read.parquet(kept[0]).first().top_hash
+    model = cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
+    model.write.parquet(f"{state_dir}/model/{uuid.uuid4().hex}")
+    return model.first().top_hash
+
+
+def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer | None, instance: str | None,
                       start: datetime | None = None, end: datetime | None = None,
                       top_hash: str | None = None, remote_root: str | None = None,
                       run_ts: datetime | None = None, report_root: str | None = None,
                       mirror_root: str | None = None, state_dir: str | None = None,
-                      min_confidence: float = 0.0) -> DataFrame:
+                      min_confidence: float = 0.0,
+                      scorer_of: Callable[[str], Scorer] | None = None) -> DataFrame:
     """Annotate every session of ``instance`` in ``[start, end)`` and write the run report.
 
-    Returns the outcome table: one row per selected session. Re-running with the
-    same ``state_dir`` and ``run_ts`` resumes an interrupted run.
+    Returns the outcome table: one row per selected session. ``scorer_of`` makes the
+    scorer from the hash of the model version that the run resolves; without it the
+    given ``scorer`` is used as it is. Re-running with the same ``state_dir`` and
+    ``run_ts`` resumes an interrupted run, with the model it began with.
     """
     start, end = sess.bound_of(start), sess.bound_of(end)
-    model = cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
     run_ts = run_ts or utc_now()
     state_dir = state_dir or work_dir(spark, "annotation-run")
-    if not storage.committed_children(spark, f"{state_dir}/model"):
-        model.write.parquet(f"{state_dir}/model/{uuid.uuid4().hex}")
+    chosen = model_of_run(spark, tables_dir, instance, top_hash, state_dir)
+    if scorer_of is not None:
+        scorer = scorer_of(chosen)
     report_root = report_root or f"{state_dir}/report"
     files = read_table(spark, tables_dir, "transcript_files")
     current = sess.upsert_sessions(read_table(spark, tables_dir, "meeting_sessions"))

@@ -10,6 +10,7 @@ and then moved, so a retried task leaves one complete file per path.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,7 +43,7 @@ def relabel(content: str, labels: dict[int, str | None]) -> str:
     return json.dumps(doc, indent=4, ensure_ascii=False)
 
 
-def _writer(mirror_root: str | None):
+def _writer(mirror_root: str | None, log_folder: str | None):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status = []
@@ -58,6 +59,9 @@ def _writer(mirror_root: str | None):
                     status.append("written")
                 except Exception:
                     status.append("failed")
+            if log_folder and status:
+                log = pd.DataFrame({"session_id": pdf["session_id"].astype(str), "status": status}).to_parquet(index=False)
+                write_bytes_atomic(f"{log_folder}/{uuid.uuid4().hex}.parquet", log)
             yield pd.DataFrame({"session_id": pdf["session_id"],
                                 "annotated_transcript_path": pdf["annotated_transcript_path"],
                                 "stored_annotated_transcript_uri": pdf["stored_annotated_transcript_uri"],
@@ -66,12 +70,14 @@ def _writer(mirror_root: str | None):
 
 
 def write_transcripts(successes: DataFrame, labels: DataFrame, transcript_files: DataFrame,
-                      mirror_root: str | None = None) -> DataFrame:
+                      mirror_root: str | None = None, log_folder: str | None = None) -> DataFrame:
     """Write one annotated transcript per success; one status row per success.
 
     ``successes``: session_id, transcript_path, annotated_transcript_path,
     stored_annotated_transcript_uri. ``labels``: session_id, sentence_index,
     speaker_name. With ``mirror_root`` every URI is written under that folder.
+    With ``log_folder`` each batch's session_id and status are stored there as soon
+    as its files are written, so a run stopped midway knows what it has done.
     """
     ship_package()
     cap_arrow_batches()
@@ -83,4 +89,4 @@ def write_transcripts(successes: DataFrame, labels: DataFrame, transcript_files:
             .join(per_session, "session_id", "left")
             .hint("shuffle_hash")
             .join(files, "transcript_path", "left"))
-    return rows.mapInPandas(_writer(mirror_root), STATUS_SCHEMA)
+    return rows.mapInPandas(_writer(mirror_root, log_folder), STATUS_SCHEMA)
