@@ -1,4 +1,3 @@
-import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -71,12 +70,12 @@ def test_restart_after_writes_does_not_redo_sessions(spark, sf001, tmp_uri):
     state = tmp_uri + "/state"
     annotation.write_session_transcripts(spark, selected, files, constant_scorer, "store://r/", RUN_TS,
                                          state, tmp_uri + "/files")
+    n_first = spark.read.parquet(f"{state}/written").count()
     resumed = annotation.annotate_sessions(spark, sf001, constant_scorer, "velmora", None, None, None,
                                            "store://r/", RUN_TS, mirror_root=tmp_uri + "/files", state_dir=state)
-    attempts = [f"{state}/statuses/{n}" for n in sorted(os.listdir(f"{state}/statuses"))]
-    counts = [spark.read.parquet(p).count() for p in attempts]
     n_ok = resumed.filter(F.col("error").isNull()).count()
-    assert sorted(counts) == [0, n_ok]
+    # The restart wrote no transcript again.
+    assert [n_first, spark.read.parquet(f"{state}/written").count()] == [n_ok, n_ok]
     once = annotation.annotate_sessions(spark, sf001, constant_scorer, "velmora", None, None, None,
                                         "store://r/", RUN_TS, mirror_root=tmp_uri + "/files2",
                                         state_dir=tmp_uri + "/state2")
