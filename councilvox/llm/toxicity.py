@@ -7,160 +7,165 @@ So a rare expression is judged by the parts it shares with known ones. A word's
 evidence is its log-likelihood under the toxic model less that under the ordinary one;
 a text is scored by the mean over its words and over its strongest few, since one insult
 makes a long text toxic. A logistic curve over both turns them into a probability.
+
+Texts are kept as numbers of words in blocks, each with a list of its own words. Runs are
+counted, and words judged, in tables with a row per distinct run or word of the corpus;
+only the evidence of a block's own words goes back to it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .common import own_columns, prepare_workers, small_side, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST = 24            # characters of a word that are looked at one by one
+LONGEST = 24            # characters of a word that are looked at
 ORDER = 6               # longest run of characters counted
 SHARED = 3              # runs up to this length are also counted over all texts
-SLOTS = 1 << 20         # counts are kept by hash, so the model never outgrows this
 DISCOUNT = 0.75
 STRONGEST = 3
-REMEMBERED_WORDS = 1_000_000
+BLOCK_CHARACTERS = 16_000_000
+BROADCAST_RUNS = 2_000_000
 CALIBRATION_ROWS = 20_000
 
 
-def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the words between a start and an end sign, and which of them are to be predicted."""
-    codes = np.zeros((len(words), LONGEST + 2), np.uint64)
-    codes[:, 1:-1] = np.array(words, f"<U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST)
-    length = (codes > 0).sum(axis=1)
-    codes[:, 0] = 1
-    codes[np.arange(len(words)), length + 1] = 2
-    return codes, np.arange(LONGEST + 2)[None, :] <= (length + 1)[:, None]
-
-
-def runs(codes: np.ndarray, used: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each run length: which positions have such a run before and with them, its slot and its context's slot."""
-    factor, mix = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
-    slot = lambda hashes, order: ((hashes + np.uint64(order)) * mix >> np.uint64(44)).astype(np.int64)
-    whole = codes * np.uint64(factor)
-    context = np.zeros_like(codes)
+def split_words(text: str | None) -> list[str]:
+    """The lower-cased words of a text."""
+    return [word[:LONGEST] for word in LETTERS.findall((text or "").lower())]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Differences of the numbers, all low bytes first and all high bytes last, which compresses well."""
+    return np.diff(numbers.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+BLOCKS = "block string, doc_ids array<long>, sizes array<int>, numbers binary, words array<struct<word:string,toxic:long,ordinary:long>>"
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, each text as the sorted numbers of its words in the block's list."""
+    word = pa.struct([("word", pa.string()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
+
+    def block() -> pa.RecordBatch:
+        sizes = np.array([len(found) for found in texts], np.int32)
+        numbers = np.concatenate(texts)
+        marks = np.repeat(np.array([-1 if label is None else label for label in labels]), sizes)
+        toxic, ordinary = (np.bincount(numbers[marks == label], minlength=len(known)) for label in (1, 0))
+        words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()), pa.array(toxic), pa.array(ordinary)], fields=list(word))
+        whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), whole(pa.array(doc_ids, pa.int64())), whole(pa.array(sizes)),
+                                           pa.array([pack(numbers)], pa.binary()), whole(words)], ["block", "doc_ids", "sizes", "numbers", "words"])
+
+    def start() -> tuple[list, list, list, defaultdict]:
+        numbered: defaultdict[str, int] = defaultdict()
+        numbered.default_factory = numbered.__len__
+        return [], [], [], numbered
+
+    (doc_ids, labels, texts, known), characters = start(), 0
+    for batch in batches:
+        for doc_id, text, label in zip(*(batch[name].to_pylist() for name in ("doc_id", "text", "toxic"))):
+            words = split_words(text)
+            doc_ids.append(doc_id)
+            labels.append(label)
+            texts.append(np.sort(np.fromiter(map(known.__getitem__, words), np.int64, len(words))))
+            characters += len(text or "")
+            if characters >= BLOCK_CHARACTERS:
+                yield block()
+                (doc_ids, labels, texts, known), characters = start(), 0
+    if doc_ids:
+        yield block()
+
+
+def longest_runs(word: Column) -> Column:
+    """For each character of a word and for its end: the longest run counted that ends there."""
+    spelled = F.concat(F.lit(" "), word, F.lit(" "))
+    return F.transform(F.sequence(F.lit(2), F.length(spelled)),
+                       lambda end: F.substring(spelled, F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER))))
+
+
+def count_runs(words: DataFrame) -> DataFrame:
+    """(run, toxic, ordinary, shared) from distinct (word, toxic, ordinary): by occurrence within the classes, by distinct word where shared."""
+    sums = [F.sum(name).alias(name) for name in ("toxic", "ordinary", "shared")]
+    longest = words.select(F.explode(longest_runs(F.col("word"))).alias("run"), "toxic", "ordinary", F.lit(1).alias("shared")).groupBy("run").agg(*sums)
+    endings = F.transform(F.sequence(F.lit(1), F.length("run")), lambda n: F.right(F.col("run"), n))
+    return longest.select(F.explode(endings).alias("run"), "toxic", "ordinary", "shared").groupBy("run").agg(*sums)
+
+
+def run_evidence(runs: DataFrame) -> DataFrame:
+    """(run, evidence): log-likelihood of a run's last character after the others under the toxic model less that under the ordinary one."""
+    same_context = Window.partitionBy(F.expr("left(run, length(run) - 1)"))
+    columns = []
+    for name in ("toxic", "ordinary", "shared"):
+        total, kinds = F.sum(name).over(same_context), F.sum((F.col(name) > 0).cast("int")).over(same_context)
+        # A run's discounted share of its context, and what the context leaves to shorter runs.
+        columns += [(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1))).alias(f"{name}_share"),
+                    F.when(total > 0, F.least(DISCOUNT * kinds / total, F.lit(1.0))).otherwise(1.0).alias(f"{name}_rest")]
+    shares = stored(runs.select("run", *columns), "toxicity")
+    # A class's chance of the character is known + open * shared, built up from the shortest run.
+    shorter = runs.sparkSession.createDataFrame([("", 1 / 256, 0.0, 1.0, 0.0, 1.0)], "ending string, shared double, toxic_known double, "
+                                                  "toxic_open double, ordinary_known double, ordinary_open double")
+    judged = []
     for order in range(1, ORDER + 1):
-        if order > 1:
-            earlier = np.zeros_like(codes)
-            earlier[:, order - 1:] = codes[:, :-(order - 1)]
-            part = earlier * np.uint64(pow(factor, order, 1 << 64))
-            whole, context = whole + part, context + part
-        valid = used.copy()
-        valid[:, :max(order - 1, 1)] = False
-        yield order, valid, slot(whole[valid], order), slot(context[valid], order + ORDER)
-
-
-def _count_runs(is_toxic: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, ordinary, known = Counter(), Counter(), set()
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch[is_toxic].to_pylist()):
-                words = LETTERS.findall((text or "").lower())
-                known.update(words)
-                if label is not None:
-                    (toxic if label else ordinary).update(words)
-            if len(known) > REMEMBERED_WORDS:
-                yield from _run_rows(toxic, ordinary, known)
-                toxic, ordinary, known = Counter(), Counter(), set()
-        yield from _run_rows(toxic, ordinary, known)
-
-    return count
-
-
-def _run_rows(toxic: Counter, ordinary: Counter, known: set[str]) -> Iterator[pa.RecordBatch]:
-    """Counts of runs in these words: by occurrence within the classes, by distinct word where shared."""
-    totals = np.zeros((3, SLOTS))
-    contexts = np.zeros(SLOTS, np.int32)
-    words = list(known)
-    for at in range(0, len(words), 20_000):
-        part = words[at:at + 20_000]
-        codes, used = spell(part)
-        weights = np.array([[toxic[w] for w in part], [ordinary[w] for w in part], [1] * len(part)], float)
-        labelled = (weights[0] + weights[1]) > 0
-        for order, valid, slots, before in runs(codes, used):
-            rows = np.nonzero(valid)[0]
-            if order > SHARED:
-                rows, slots, before = (values[labelled[rows]] for values in (rows, slots, before))
-            contexts[slots] = before
-            for kind in (0, 1, 2) if order <= SHARED else (0, 1):
-                totals[kind] += np.bincount(slots, weights[kind][rows], SLOTS)
-    seen = np.flatnonzero(totals.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(contexts[seen]), *(pa.array(t[seen]) for t in totals)],
-                                     ["slot", "context", "toxic", "ordinary", "shared"])
-
-
-class SpellingModels:
-    """The two models: for each run its discounted share, for each context what is left to shorter runs."""
-
-    def __init__(self, slot: np.ndarray, context: np.ndarray, counts: dict[str, np.ndarray]):
-        self.share, self.rest = {}, {}
-        for name, values in counts.items():
-            total = np.bincount(context, values, SLOTS)
-            kinds = np.bincount(context, values > 0, SLOTS)
-            share = np.zeros(SLOTS, np.float32)
-            share[slot] = np.maximum(values - DISCOUNT, 0) / np.maximum(total[context], 1)
-            self.share[name] = share
-            self.rest[name] = np.where(total > 0, np.minimum(DISCOUNT * kinds / np.maximum(total, 1), 1), 1).astype(np.float32)
-
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """Log-likelihood of each word under the toxic model less that under the ordinary one."""
-        codes, used = spell(words)
-        used[:, 0] = False
-        steps = list(runs(codes, used))
-        shared = np.full(codes.shape, 1 / 256, np.float32)
-        for _, valid, slots, before in steps[:SHARED]:
-            shared[valid] = self.share["shared"][slots] + self.rest["shared"][before] * shared[valid]
-        chance = {"toxic": shared, "ordinary": shared.copy()}
-        for name, values in chance.items():
-            for _, valid, slots, before in steps[1:]:
-                values[valid] = self.share[name][slots] + self.rest[name][before] * values[valid]
-        return np.where(used, np.log(chance["toxic"]) - np.log(chance["ordinary"]), 0).sum(axis=1)
-
-
-def learn_models(texts: DataFrame) -> SpellingModels:
-    """Models from (text, toxic) rows; rows without a label only add to the shared counts."""
-    rows = texts.mapInArrow(_count_runs("toxic"), "slot int, context int, toxic double, ordinary double, shared double")
-    # One row per slot at most, a fixed number whatever the corpus.
-    found = rows.groupBy("slot").agg(F.max("context").alias("context"), *[F.sum(c).alias(c) for c in ("toxic", "ordinary", "shared")]).toArrow()
-    columns = {name: found[name].to_numpy() for name in found.column_names}
-    return SpellingModels(columns["slot"], columns["context"], {name: columns[name] for name in ("toxic", "ordinary", "shared")})
-
-
-def text_evidence(texts: DataFrame, models: SpellingModels) -> DataFrame:
-    """(doc_id, mean, strongest): evidence per word over the whole text and over its strongest words."""
-    shared = texts.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            split = [LETTERS.findall((text or "").lower()) for text in batch["text"].to_pylist()]
-            new = list({word for words in split for word in words}.difference(known))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                known.update(zip(part, shared.value.evidence(part).tolist()))
+        chances = [(F.col("shared_share") + F.col("shared_rest") * F.col("shared") if order <= SHARED else F.col("shared")).alias("shared")]
+        for name in ("toxic", "ordinary"):
+            share, rest = (F.col(f"{name}_share"), F.col(f"{name}_rest")) if order > 1 else (F.lit(0.0), F.lit(1.0))
+            chances += [(share + rest * F.col(f"{name}_known")).alias(f"{name}_known"), (rest * F.col(f"{name}_open")).alias(f"{name}_open")]
+        found = stored(shares.where(F.length("run") == order).withColumn("ending", F.expr("substring(run, 2)"))
+                       .join(shorter, "ending").select("run", *chances), "toxicity")
+        judged.append(found if order == ORDER else found.where(F.col("run").startswith(" ")))
+        shorter = found.withColumnRenamed("run", "ending")
+    every = judged[0]
+    for found in judged[1:]:
+        every = every.union(found)
+    chance = lambda name: F.log(F.col(f"{name}_known") + F.col(f"{name}_open") * F.col("shared"))
+    return every.select("run", (chance("toxic") - chance("ordinary")).alias("evidence"))
+
+
+def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            of_word = np.zeros(len(batch["places"][at].values or ()))
+            if len(of_word):
+                of_word[batch["places"][at].values.field("place").to_numpy()] = batch["places"][at].values.field("evidence").to_numpy()
+            values = of_word[unpack(batch["numbers"][at].as_py())]
             mean, strongest = [], []
-            for words in split:
-                values = np.fromiter(map(known.__getitem__, words), float, len(words))
-                mean.append(float(values.mean()) if words else 0.0)
-                top = np.partition(values, -STRONGEST)[-STRONGEST:] if len(words) > STRONGEST else values
+            for own in np.split(values, np.cumsum(batch["sizes"][at].values.to_numpy())[:-1]):
+                mean.append(float(own.mean()) if len(own) else 0.0)
+                top = np.partition(own, -STRONGEST)[-STRONGEST:] if len(own) > STRONGEST else own
                 strongest.append(float(top.sum()) / STRONGEST)
-            if len(known) > REMEMBERED_WORDS // 2:
-                known.clear()
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(mean, pa.float64()), pa.array(strongest, pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch["doc_ids"][at].values, pa.array(mean, pa.float64()), pa.array(strongest, pa.float64())],
                                              ["doc_id", "mean", "strongest"])
 
-    return texts.select("doc_id", "text").mapInArrow(score, "doc_id long, mean double, strongest double")
+
+def text_evidence(texts: DataFrame) -> DataFrame:
+    """(doc_id, mean, strongest) from (doc_id, text, toxic): evidence per word over the whole text and over its strongest words.
+
+    Rows without a label only add to the shared counts.
+    """
+    blocks = stored(texts.select("doc_id", "text", "toxic").mapInArrow(_number_words, BLOCKS), "toxicity")
+    words = stored(blocks.select(F.inline("words")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity")
+    runs = stored(run_evidence(count_runs(words)), "toxicity")
+    judged = (words.select("word", F.explode(longest_runs(F.col("word"))).alias("run")).join(small_side(runs, BROADCAST_RUNS), "run")
+              .groupBy("word").agg(F.sum("evidence").alias("evidence")))
+    places = (blocks.select("block", F.posexplode("words.word").alias("place", "word")).join(judged, "word")
+              .groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places")))
+    return (blocks.select("block", "doc_ids", "sizes", "numbers").join(places, "block", "left").select("doc_ids", "sizes", "numbers", "places")
+            .mapInArrow(_judge_texts, "doc_id long, mean double, strongest double"))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -193,8 +198,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, calib
     usable = (own_columns(labels, ["doc_id", "toxic"]).where(learn_from & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic")))
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    models = learn_models(texts.join(small_side(usable.where(~for_curve)), "doc_id", "left").select("text", "toxic"))
-    evidence = stored(text_evidence(texts, models), "toxicity")
+    evidence = stored(text_evidence(texts.join(small_side(usable.where(~for_curve)), "doc_id", "left")), "toxicity")
     sample = evidence.join(small_side(usable.where(for_curve)), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(calibration_rows)
     known = sample.select("mean", "strongest", "toxic").toPandas()
     bias, mean, strongest = fit_logistic(known[["mean", "strongest"]].to_numpy(), known["toxic"].to_numpy()).tolist()

@@ -236,6 +236,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_toxicity(_empty(table), known, F.lit(True)).count() == 0
 
 
+def test_runs_are_counted_once_whatever_the_partitions(spark):
+    """Every run has its own count, and a word of several partitions is one distinct word."""
+    words = ["ab", "abc", "abcdefgh", "été"]
+    table = spark.createDataFrame([(i, words[i % 4] + " ab", int(i % 3 == 0) if i % 2 else None) for i in range(40)], "doc_id long, text string, toxic int")
+    found = [sorted((r.doc_id, round(r["mean"], 9), round(r.strongest, 9)) for r in toxicity.text_evidence(table.repartition(n)).collect()) for n in (1, 7)]
+    assert found[0] == found[1] and len(found[0]) == 40
+    counted = {r.run: (r.toxic, r.ordinary, r.shared) for r in toxicity.count_runs(spark.createDataFrame(
+        [("ab", 3, 1), ("abcdefgh", 0, 2)], "word string, toxic long, ordinary long")).collect()}
+    assert counted["ab"] == counted[" ab"] == (3, 3, 2) and counted["b "] == (3, 1, 1) and counted["cdefgh"] == (0, 2, 1) and "abcdefg" not in counted
+
+
 ARTICLE = "<h1>Ti&amp;tle</h1><p>One <b>two</b><br>three &lt;b&gt;<p>Four&nbsp;five<ul><li>six<li>seven</ul>"
 NOISE = ('<div class="cookie-notice">We use</div>', "<form>name<input></form>", '<section id="comments"><p>Nice!</section>', '<aside>more</aside>')
 
