@@ -29,7 +29,7 @@ from ..sources.tables import read_table
 from .common import own_columns, prepare_workers, small_side, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST = 24            # characters of a word that are looked at
+LONGEST = 24            # letters in a row that are judged as one word
 ORDER = 6               # longest run of characters counted
 SHARED = 3              # runs up to this length are also counted over all texts
 DISCOUNT = 0.75
@@ -40,8 +40,15 @@ CALIBRATION_ROWS = 20_000
 
 
 def split_words(text: str | None) -> list[str]:
-    """The lower-cased words of a text."""
-    return [word[:LONGEST] for word in LETTERS.findall((text or "").lower())]
+    """The lower-cased words of a text.
+
+    Some scripts put no spaces between words. Longer rows of letters are cut into pieces that
+    overlap so that every run of ``ORDER`` letters lies in one.
+    """
+    found = LETTERS.findall((text or "").lower())
+    if max(map(len, found), default=0) <= LONGEST:
+        return found
+    return [word[at:at + LONGEST] for word in found for at in range(0, max(len(word) - ORDER + 1, 1), LONGEST - ORDER + 1)]
 
 
 def pack(numbers: np.ndarray) -> bytes:

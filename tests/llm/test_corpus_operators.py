@@ -247,6 +247,15 @@ def test_runs_are_counted_once_whatever_the_partitions(spark):
     assert counted["ab"] == counted[" ab"] == (3, 3, 2) and counted["b "] == (3, 1, 1) and counted["cdefgh"] == (0, 2, 1) and "abcdefg" not in counted
 
 
+def test_insults_late_in_a_row_of_letters_count(spark):
+    """The clauses and the insult are made-up characters without spaces."""
+    rng = random.Random(6)
+    clause = lambda n: "".join(rng.choices("天地人山水火木金土日月星", k=n))
+    rows = [(i, clause(40) + ("壞蛋壞蛋" if i % 2 else clause(4)) + clause(9), i % 2 if i < 60 else None) for i in range(80)]
+    found = {r.doc_id: r.strongest for r in toxicity.text_evidence(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).collect()}
+    assert min(found[i] for i in range(61, 80, 2)) > max(found[i] for i in range(60, 80, 2))
+
+
 ARTICLE = "<h1>Ti&amp;tle</h1><p>One <b>two</b><br>three &lt;b&gt;<p>Four&nbsp;five<ul><li>six<li>seven</ul>"
 NOISE = ('<div class="cookie-notice">We use</div>', "<form>name<input></form>", '<section id="comments"><p>Nice!</section>', '<aside>more</aside>')
 
