@@ -3,9 +3,10 @@
 A page is cut into blocks of text, each with its place: the elements around it with
 their classes. Pages of one host are merged into a tree of such places. A place that
 says the same on most pages has low entropy and is part of the site, not of the
-article; so is one whose name says that it holds a menu, an advert or comments. The
-branches that matter least are removed from each page. Hosts with few pages are judged
-by what holds for such places on all hosts.
+article, also inside the main element. Such branches are removed from each page. Names
+tell only where to look first: in the main element, then outside of menus, adverts and
+comments, then anywhere. Hosts with few pages are judged by what holds for such places
+on all hosts.
 """
 
 from __future__ import annotations
@@ -58,8 +59,11 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            inner = [name in MAIN for name, _, _ in stack]
-            blocks.append(("/".join(label for name, label, _ in stack if name not in INLINE), any(inner), any(noise for _, _, noise in stack), line))
+            names = [name for name, _, _ in stack]
+            # What stands around the article says nothing about it; an article inside an article is a comment.
+            main = next((names.index(name) for name in ("article", "main") if name in names), None)
+            noise = any(noise for _, _, noise in stack[main or 0:])
+            blocks.append(("/".join(label for name, label, _ in stack if name not in INLINE), main is not None, noise, line))
 
     at = 0
     page = page or ""
@@ -127,38 +131,41 @@ def read_blocks(pages: DataFrame) -> DataFrame:
 
 
 def place_importance(blocks: DataFrame, min_pages: int) -> DataFrame:
-    """(host, place, importance) from (host, place, main, noise, text) rows: the merged tree of each host.
+    """(host, place, importance) from (host, story, place, text) rows: the merged tree of each host.
 
-    What a place presents itself as comes first: noise has importance 0, and the main
-    element 1, since sites repeat articles and phrases. Elsewhere it is the entropy of the
-    place's texts, 0 where all pages say the same and 1 where all differ. Places seen fewer
-    than ``min_pages`` times on a host have the mean entropy of that place on all hosts.
+    Importance is the entropy of the place's texts, 0 where all pages say the same and 1
+    where all differ. Pages with the same ``story`` count as one, since sites show an article
+    under many addresses. Places seen fewer than ``min_pages`` times on a host have the mean
+    entropy of that place on all hosts.
     """
-    texts = blocks.groupBy("host", "place", "main", "noise", F.xxhash64("text").alias("text")).agg(F.count("*").alias("n"))
-    sums = texts.groupBy("host", "place", "main", "noise").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
+    once = blocks.select("host", "story", "place", F.xxhash64("text").alias("text")).distinct()
+    texts = once.groupBy("host", "place", "text").agg(F.count("*").alias("n"))
+    sums = texts.groupBy("host", "place").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     own = sums.withColumn("entropy", F.when(F.col("n") > 1, 1 - F.col("nlogn") / (F.col("n") * F.log("n"))).otherwise(1.0))
     overall = own.where(F.col("n") >= min_pages).groupBy("place").agg(F.avg("entropy").alias("usual"))
     entropy = F.when(F.col("n") >= min_pages, F.col("entropy")).otherwise(F.coalesce("usual", F.lit(1.0)))
-    return own.join(overall, "place", "left").select(
-        "host", "place", F.when(F.col("noise"), 0.0).when(F.col("main"), 1.0).otherwise(entropy).alias("importance"))
+    return own.join(overall, "place", "left").select("host", "place", entropy.alias("importance"))
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.3, min_pages: int = 8) -> DataFrame:
     """(page_id, url, text) for every row of ``pages``: the article's blocks, one a line.
 
-    Branches of the host's tree below ``min_importance`` are removed; if what remains has
-    a main element, that is the article. Null, empty and wordless pages have an empty text.
-    Repeated rows each keep their row. Pages without a host form one. ``pages`` may hold
+    The article is what the main element holds besides noise; on pages without one, all but
+    noise; and where names call everything noise, the whole page. Branches of the host's tree
+    below ``min_importance`` are removed from it. Null, empty and wordless pages have an empty
+    text. Repeated rows each keep their row. Pages without a host form one. ``pages`` may hold
     any other columns; an empty table gives an empty result.
     """
-    parsed = stored(read_blocks(pages), "page-blocks")
-    blocks = parsed.select("host", F.inline("blocks"))
+    article = F.filter("blocks", lambda b: b["main"] & ~b["noise"])
+    unnamed = F.filter("blocks", lambda b: ~b["noise"])
+    likely = F.when(F.size(article) > 0, article).when(F.size(unnamed) > 0, unnamed).otherwise(F.col("blocks"))
+    parsed = stored(read_blocks(pages).select("page_id", "url", "host", likely.alias("blocks")), "page-blocks")
+    blocks = parsed.select("host", F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("story"), F.inline("blocks"))
     removed = (place_importance(blocks, min_pages).where(F.col("importance") < min_importance)
                .groupBy("host").agg(F.collect_set("place").alias("removed")))
     left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["place"]), F.lit(False)))
-    article = F.when(F.exists("left", lambda b: b["main"]), F.filter("left", lambda b: b["main"])).otherwise(F.col("left"))
-    return (parsed.join(small_side(stored(removed, "page-blocks")), "host", "left").withColumn("left", left)
-            .select("page_id", "url", F.array_join(F.transform(article, lambda b: b["text"]), "\n").alias("text")))
+    return (parsed.join(small_side(stored(removed, "page-blocks")), "host", "left")
+            .select("page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -273,6 +273,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert html_text.extract_main_text(table.limit(0)).count() == 0
 
 
+def test_names_around_an_article_and_repeats_inside_it(spark):
+    """Made-up pages: wrappers named like noise, and a line that the site puts into every article."""
+    wrap = ['<div class="has-sidebar"><article>{}</article></div>', "<form><div><article>{}</article></div></form>", "<main><div class=sidebar><article>{}</article></div></main>",
+            "<form><div>{}</div></form>"]
+    pages = [(i, f"http://w{i}.org/", form.format(f"<p>Story {i}</p>")) for i, form in enumerate(wrap)]
+    pages += [(10 + i, "http://x.org/", f"<article><p>Story {10 + i}</p><div class=x>Read on in our shop</div></article>") for i in range(12)]
+    pages += [(30 + i, "http://same.org/", "<article><p>Story</p></article>") for i in range(12)]
+    found = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: "Story" if i >= 30 else f"Story {i}" for i, _, _ in pages}
+
+
 def test_urls_by_rule_and_by_template(spark):
     urls = ["https://WWW.Example.net/en/5?x#y", "http://example.net/de/5", "http://a.example.com/de/1", "http://a.example.com/den/1", "http://x.org/fr/#a",
             "http://notnet/en/", "http://net", "no scheme", None, "a://b://c/d"]
