@@ -42,13 +42,9 @@ def item_windows(items: DataFrame, window_words: int) -> DataFrame:
 
 
 def rarest_words(windows: DataFrame, corpus_words: DataFrame) -> DataFrame:
-    """(word, offset, window, length): each window's rarest word and where in the window it stands.
-
-    Words are compared in lower case here, all letters included; that can only add
-    places to look at.
-    """
+    """(word, offset, window, length): each window's rarest word and where in the window it stands."""
     places = (windows.select("window", "length").distinct()
-              .select("window", "length", F.posexplode(F.split(F.lower("window"), " ")).alias("offset", "word")))
+              .select("window", "length", F.posexplode(F.split("window", " ")).alias("offset", "word")))
     wanted = places.select("word").distinct()
     counts = corpus_words.join(small_side(wanted), "word").groupBy("word").count()
     return (places.join(counts, "word", "left")
@@ -83,7 +79,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window_words: int
     key = F.concat_ws("-", F.xxhash64("text"), F.hash("text"), F.length("text"))
     keyed = texts.select("doc_id", "text", key.alias("text_key"))
     windows = stored(item_windows(items, window_words), "item-windows")
-    slots = word_slots(F.lower("text"))
+    slots = word_slots(ascii_lower(F.col("text")))
     prefixes = stored(rarest_words(windows, keyed.select(F.explode(slots).alias("word"))), "item-windows")
     start = F.col("place") - F.col("offset")
     candidates = (keyed.select("text_key", F.posexplode(slots).alias("place", "word"))

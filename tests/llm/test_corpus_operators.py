@@ -148,6 +148,13 @@ def test_benchmark_passages_equal_brute_force(spark, docs, texts):
     assert decontamination.find_benchmark_passages(_empty(docs), table).count() == 0
 
 
+def test_passages_with_a_capital_sigma_are_found(spark):
+    """How a capital sigma is lower-cased depends on what stands around it."""
+    docs = spark.createDataFrame([(1, "one Δ.Σ. της two")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Δ.Σ. της")], "item_id long, text string")
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in decontamination.find_benchmark_passages(docs, items).collect()] == [(5, 3, ["7"])]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 90), None if i % 11 == 0 else "big" if i % 3 else f"s{i % 5}", "", "", 0) for i in range(1500)]
