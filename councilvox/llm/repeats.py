@@ -97,15 +97,15 @@ def in_batches(pieces: Iterator[tuple[np.ndarray, ...]], names: list[str], rows:
 def _find_sections(length: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, version, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "version", "text"))):
                 for offset, data in stretches(np.frombuffer(text.encode(), np.uint8), length):
                     start, end, anchor, key = sections(data, length)
                     # The section's bytes and where its anchor stands: equal only for equal surroundings.
                     whole = section_hashes(prefix_hashes(data, FACTOR + 2), FACTOR + 2, start, end)
                     whole += (anchor - start).astype(np.uint64) * np.uint64(MIX) + (end - start).astype(np.uint64)
-                    yield np.full(len(start), doc_id), start + offset, (end - start).astype(np.int32), key.view(np.int64), whole.view(np.int64)
+                    yield np.full(len(start), doc_id), np.full(len(start), version), start + offset, (end - start).astype(np.int32), key.view(np.int64), whole.view(np.int64)
 
-    return lambda batches: in_batches(pieces(batches), ["doc_id", "start", "n", "key", "section"])
+    return lambda batches: in_batches(pieces(batches), ["doc_id", "version", "start", "n", "key", "section"])
 
 
 def _hash_strings(length: int):
@@ -119,9 +119,9 @@ def _hash_strings(length: int):
                     at = wanted[(wanted >= offset) & (wanted < offset + STRETCH)] - offset
                     if len(at):
                         hashes = [section_hashes(prefix_hashes(data, f), f, at, at + length).view(np.int64) for f in (FACTOR, FACTOR + 2)]
-                        yield np.full(len(at), row["doc_id"]), at + offset, *hashes
+                        yield np.full(len(at), row["doc_id"]), np.full(len(at), row["version"]), at + offset, *hashes
 
-    return lambda batches: in_batches(pieces(batches), ["doc_id", "start", "key", "section"])
+    return lambda batches: in_batches(pieces(batches), ["doc_id", "version", "start", "key", "section"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,44 +142,50 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, n): stretches of bytes that lie in strings of ``length`` bytes that also start earlier."""
-    place = F.struct("doc_id", "start")
-    found = texts.where(F.octet_length("text") >= length).mapInArrow(_find_sections(length), "doc_id long, start long, n int, key long, section long")
+    """(doc_id, version, start, n): stretches of bytes that lie in strings of ``length`` bytes that also start earlier.
+
+    Texts of one ``doc_id`` are told apart by ``version``.
+    """
+    place = F.struct("doc_id", "version", "start")
+    found = texts.where(F.octet_length("text") >= length).mapInArrow(_find_sections(length), "doc_id long, version long, start long, n int, key long, section long")
     repeated = (found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"),
                                          F.min("section").alias("low"), F.max("section").alias("high"))
                 .where(F.col("first") < F.col("last")).select("key", "first", (F.col("low") == F.col("high")).alias("settled")))
     known = stored(found.join(repeated, "key").where(~F.col("settled") | (place > F.col("first")))
-                   .select("doc_id", "start", "n", "key", "section", "settled"), "repeats")
+                   .select("doc_id", "version", "start", "n", "key", "section", "settled"), "repeats")
     # Of equal sections around a varying anchor, again only the earliest is still open.
     varying = known.where(~F.col("settled"))
     firsts = varying.groupBy("key", "section").agg(F.min(place).alias("first"))
-    placed = stored(varying.join(firsts, ["key", "section"]).select("doc_id", "start", "n", (place > F.col("first")).alias("settled")), "repeats")
-    still_open = placed.where(~F.col("settled")).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("open"))
-    strings = stored(texts.join(still_open, "doc_id").mapInArrow(_hash_strings(length), "doc_id long, start long, key long, section long"), "repeats")
+    placed = stored(varying.join(firsts, ["key", "section"]).select("doc_id", "version", "start", "n", (place > F.col("first")).alias("settled")), "repeats")
+    still_open = placed.where(~F.col("settled")).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("open"))
+    strings = stored(texts.join(still_open, ["doc_id", "version"]).mapInArrow(_hash_strings(length), "doc_id long, version long, start long, key long, section long"), "repeats")
     earliest = (strings.groupBy("key", "section").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where(F.col("first") < F.col("last")).select("key", "section", "first"))
-    later = strings.join(earliest, ["key", "section"]).where(place > F.col("first")).select("doc_id", "start", F.lit(length).alias("n"))
-    return known.select("doc_id", "start", "n", "settled").where("settled").union(placed.where("settled")).select("doc_id", "start", "n").union(later)
+    later = strings.join(earliest, ["key", "section"]).where(place > F.col("first")).select("doc_id", "version", "start", F.lit(length).alias("n"))
+    return known.select("doc_id", "version", "start", "n", "settled").where("settled").union(placed.where("settled")).select("doc_id", "version", "start", "n").union(later)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Every row of ``docs`` without what the corpus had before: doc_id, n_bytes, n_removed, n_spans, kept (UTF-8 bytes).
 
-    Documents go by ``doc_id``, null first. Strings never cross documents and are judged on
-    the input. Null texts are empty; texts shorter than ``length`` stay whole. Rows that
+    Documents go by ``doc_id``, null first, and different texts of one id or of none by a
+    hash. Strings never cross documents and are judged on the input. Null texts are empty; texts shorter than ``length`` stay whole. Rows that
     repeat an id and its text are one document and get the same result each. ``docs`` may
     hold any other columns; an empty table gives an empty result.
     """
     if length <= KEY:
         raise ValueError(f"length must be more than {KEY}")
     prepare_workers(docs.sparkSession)
-    lowest = -(1 << 63)
     texts = own_columns(docs, ["doc_id", "text"]).select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    spans = repeated_spans(texts, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .withColumn("doc_id", F.nullif("doc_id", F.lit(lowest))))
+        F.col("doc_id").cast("long").alias("given_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # No id goes by the lowest number, and by a negative hash before texts that have that number.
+    lowest, digest = F.lit(-(1 << 63)), F.xxhash64("text")
+    version = F.when(F.col("given_id").isNull(), digest.bitwiseOR(lowest)).otherwise(digest.bitwiseAND(F.lit((1 << 63) - 1)))
+    texts = texts.select("given_id", F.coalesce("given_id", lowest).alias("doc_id"), version.alias("version"), "text")
+    spans = (repeated_spans(texts.drop("given_id"), length).groupBy("doc_id", "version")
+             .agg(F.collect_set(F.struct("start", "n")).alias("spans")))
+    return (texts.join(spans, ["doc_id", "version"], "left").select(F.col("given_id").alias("doc_id"), "text", "spans")
+            .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

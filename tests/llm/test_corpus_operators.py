@@ -187,6 +187,19 @@ def test_repeats_equal_brute_force(docs, texts):
     assert repeats.remove_repeats(_empty(docs)).count() == 0
 
 
+def test_repeats_in_texts_that_share_an_id(spark):
+    """Texts of one id or of none are documents of their own; only equal rows are one document."""
+    rng = random.Random(8)
+    shared, lowest = "".join(rng.choices("abcdefgh", k=150)), -(1 << 63)
+    rows = [(i, shared + _prose(rng, n)) for i in (None, lowest, 3) for n in (1, 90)] + [(None, "x"), (None, None), (lowest, "x")]
+    rows.append(rows[0])
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in found) == sorted((i or 0, len((text or "").encode())) for i, text in rows)
+    whole = {(r.doc_id, r.n_bytes) for r in found if r.n_removed == 0 and r.n_bytes > 1}
+    assert len(whole) == 1 and whole.pop()[0] is None
+    assert all(r.n_removed >= 150 for r in found if r.n_bytes > 1 and r.n_removed)
+
+
 def test_quality_counts_equal_brute_force(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     expected = []
