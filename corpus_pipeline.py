@@ -2,8 +2,9 @@
 
 Every stage takes (session, documents, tables folder) and returns the documents that
 stay; the last returns what it wrote. Each result is stored and read back before the
-next stage, so a lost executor repeats no more than a part of one stage. Decisions are
-applied by ``doc_id``: rows without one pass the filters and are left out of the mix.
+next stage, so a lost executor repeats no more than a part of one stage. The filters'
+decisions are applied by ``doc_id``: rows without one pass them. The mix takes each row
+by itself.
 """
 
 from __future__ import annotations
@@ -49,10 +50,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mix_sources(docs, weights=(3, 1, 2), share=1.5, max_repeats=2)
-    copies = mixed.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # Written once, since the numbers could differ when computed again.
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
+    mixed = mix_sources(numbered, weights=(3, 1, 2), share=1.5, max_repeats=2, keep=["_row"])
+    copies = mixed.where("copies > 0").select("_row", "copies")
     times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return docs.join(small_side(stored(copies, "pipeline")), "doc_id").select(*docs.columns, times).drop("_time")
+    return numbered.join(small_side(stored(copies, "pipeline")), "_row").select(*docs.columns, times).drop("_time")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

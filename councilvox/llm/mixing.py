@@ -4,7 +4,7 @@ Each source gets a target number of words. Where the target exceeds the source,
 every document is taken once for certain; what is then missing is drawn: each
 document gets a random number, its odds are divided by its odds of being included,
 and the smallest ranks are taken until the words are reached. Random numbers are
-hashes of the document's id, so reruns agree.
+hashes of the document's id, or of its text if it has none, so reruns agree.
 """
 
 from __future__ import annotations
@@ -71,24 +71,24 @@ def draw_words(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: int = 2,
-                preference: Column | None = None, seed: int = 0) -> DataFrame:
+                preference: Column | None = None, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """How often each document is taken so that the sources reach their target sizes.
 
     Returns a row per row of ``docs``: doc_id, source, size (its words), source_size,
     target (of its source) and copies. ``preference`` multiplies a document's odds of
-    being drawn. Null texts have size 0 and null sources form one source. Repeated rows
+    being drawn. Columns named in ``keep`` come along, to tell rows apart. Null texts have size 0 and null sources form one source. Repeated rows
     count each; where they tie and only some are drawn, any of the equal rows is. An
     empty table gives an empty result; other columns of ``docs`` are ignored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     base = docs if preference is None else docs.withColumn("_liking", preference)
-    sized = stored(own_columns(base, ["doc_id", "source", "text", "_liking"]).select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), words.alias("size"),
+    sized = stored(own_columns(base, ["doc_id", "source", "text", "_liking", *keep]).select(
+        *keep, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("luck_key"), F.col("doc_id").cast("long"), F.col("source").cast("string"), words.alias("size"),
         F.coalesce(F.col("_liking").cast("double"), F.lit(1.0)).alias("liking")), "mix")
     targets = source_targets(sized, weights, share, max_repeats).withColumnRenamed("source", "_source")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(F.col("ratio") + 1e-9)
-    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "luck_key"), 11) + 0.5) / float(1 << 53)
     chance = F.least(F.greatest(F.col("ratio") - F.col("certain"), F.lit(1e-9)), F.lit(1 - 1e-9))
     odds = F.col("luck") / (1 - F.col("luck")) / (F.col("chance") / (1 - F.col("chance")) * F.col("liking"))
     drawn = (sized.join(small_side(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
              .withColumn("rank", F.least(F.col("odds") / (1 + F.col("odds")), F.lit(1 - 1e-12)))
              .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size"))
              .withColumn("drawn", F.lit(False))
-             .select("doc_id", "source", "size", "source_size", "n_docs", "target", "certain", "rank", "missing", "drawn"))
+             .select(*keep, "doc_id", "source", "size", "source_size", "n_docs", "target", "certain", "rank", "missing", "drawn"))
     for _ in range(FILLS):
         used = (drawn.groupBy("source").agg(F.sum(F.when(F.col("drawn"), F.col("size"))).alias("used"))
                 .withColumnRenamed("source", "_source"))
@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
                     .withColumn("wanted", wanted).drop("_source", "used")
                     .withColumn("open_size", F.when(fits, F.col("size"))))
         drawn = stored(draw_words(open_now).drop("wanted", "open_size"), "mix")
-    return drawn.select("doc_id", "source", "size", "source_size", "target",
+    return drawn.select(*keep, "doc_id", "source", "size", "source_size", "target",
                         (F.col("certain") + F.col("drawn").cast("int")).cast("int").alias("copies"))
 
 

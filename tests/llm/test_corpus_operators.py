@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from councilvox.llm import decontamination, fertility, html_text, mixing, repeats, simhash, token_ids, toxicity, url_filters
 from councilvox.llm.chat_format import ChatTemplate, conversation_digests, format_turns, read_turns
 from councilvox.llm.components import connected_components
@@ -172,6 +173,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(_empty(table), (3, 1, 2)).count() == 0
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(None if i % 2 else i, f"{i} " + "w " * (i % 9), "a" if i % 3 else "b") for i in range(300)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    size = lambda found: sum(len(text.split()) for _, text, _ in found)
+    assert size(mixed) == pytest.approx(1.5 * size(rows), rel=0.02)
+    assert any(r.doc_id is None for r in mixed) and any(r.doc_id is not None for r in mixed)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, text in dict(texts).items():
