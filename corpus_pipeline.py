@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from councilvox.llm.common import small_side, stored
 from councilvox.llm.decontamination import find_benchmark_passages
-from councilvox.llm.mixing import mix_sources
+from councilvox.llm.mixing import mix_sources, prefer_longer
 from councilvox.llm.simhash import near_duplicates
 from councilvox.llm.token_ids import token_output
 from councilvox.llm.toxicity import held_out, score_toxicity
@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     # Written once, since the numbers could differ when computed again.
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
-    mixed = mix_sources(numbered, weights=(3, 1, 2), share=1.5, max_repeats=2, keep=["_row"])
+    mixed = mix_sources(numbered, weights=(3, 1, 2), share=1.5, max_repeats=2, preference=prefer_longer(), keep=["_row"])
     copies = mixed.where("copies > 0").select("_row", "copies")
     times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
     return numbered.join(small_side(stored(copies, "pipeline")), "_row").select(*docs.columns, times).drop("_time")

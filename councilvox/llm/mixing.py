@@ -70,6 +70,11 @@ def draw_words(docs: DataFrame) -> DataFrame:
             .drop("slice", "within", "before", "_source", "_slice"))
 
 
+def prefer_longer() -> Column:
+    """A preference for texts with more context: the odds grow with the logarithm of the text's length."""
+    return F.log2(F.length("text") + 2) / 10
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: int = 2,
                 preference: Column | None = None, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """How often each document is taken so that the sources reach their target sizes.
@@ -114,5 +119,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its source's target and how many of its words the mix takes."""
-    mixed = mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2, preference=prefer_longer())
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -181,6 +181,15 @@ def test_mix_takes_documents_without_an_id(spark):
     assert any(r.doc_id is None for r in mixed) and any(r.doc_id is not None for r in mixed)
 
 
+def test_mix_draws_longer_texts_more_often(spark):
+    """Both kinds have as many words; only their lengths in characters differ."""
+    rows = [(i, ("w" if i % 2 else "w" * 400) + " w w w", "a") for i in range(4000)]
+    drawn = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").groupBy(F.col("doc_id") % 2).count().collect()
+    short, long = (dict(map(tuple, drawn))[kind] for kind in (1, 0))
+    # Each is taken once for certain; only the other 2000 copies are drawn.
+    assert short + long == 6000 and long - 2000 > 1.2 * (short - 2000)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, text in dict(texts).items():
