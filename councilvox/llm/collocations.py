@@ -30,7 +30,7 @@ from .common import own_columns, prepare_workers, small_side, stored
 BREAKS = b".,;:!?\n\v\f\r"
 # A byte that UTF-8 never has stands between pieces of text.
 BREAK = b"\xff"
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 TILE = 1024                 # words on each side of a tile
 DENSE_SHARE = 1 / 16        # pairs for each cell from which on a tile is counted densely
 
@@ -59,7 +59,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers = np.concatenate(texts)
         counts = np.bincount(numbers, minlength=len(known))
         words = pa.StructArray.from_arrays([pa.array([w.decode() for w in known if w != BREAK], pa.string()), pa.array(counts[1:])], fields=list(word))
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([lang]), pa.array([pack(numbers)], pa.binary()),
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([lang]), pa.array([pack(numbers)], pa.binary()),
                                            pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)], ["block", "lang", "numbers", "words"])
 
     open_blocks, size = defaultdict(start), 0
@@ -78,20 +78,31 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(left, right, n) of each distinct pair of numbers."""
-    left, right = left.astype(np.int64), right.astype(np.int64)
-    tile, sizes = np.unique(left // TILE << 32 | right // TILE, return_counts=True)
+    """(left, right, n) of each distinct pair of numbers below 2**32."""
+    pairs = left.astype(np.uint64)
+    pairs <<= np.uint64(32)
+    pairs |= right
     parts = []
-    for dense in tile[sizes >= TILE * TILE * DENSE_SHARE].tolist():
-        top, side = (dense >> 32) * TILE, (dense & 0xFFFFFFFF) * TILE
-        inside = (left - top).view(np.uint64) < TILE
-        inside &= (right - side).view(np.uint64) < TILE
-        cells = np.bincount((left[inside] - top) * TILE + right[inside] - side)
-        used = np.flatnonzero(cells)
-        parts.append((used // TILE + top, used % TILE + side, cells[used]))
-        left, right = left[~inside], right[~inside]
-    pairs, n = np.unique(left << 32 | right, return_counts=True)
-    parts.append((pairs >> 32, pairs & 0xFFFFFFFF, n))
+    if len(pairs):
+        across = int(right.max()) // TILE + 1
+        tile = (left // TILE).astype(np.int64)
+        tile *= across
+        tile += right // TILE
+        # Numbers go by frequency, so dense tiles have small ones; a table of all tiles may be too large.
+        near = tile < len(tile)
+        sizes = np.bincount(tile[near])
+        for dense in np.flatnonzero(sizes >= TILE * TILE * DENSE_SHARE).tolist():
+            inside = tile == dense
+            found, top, side = pairs[inside], dense // across * TILE, dense % across * TILE
+            cells = np.bincount(((found >> np.uint64(32)).astype(np.int64) - top) * TILE + (found & np.uint64(0xFFFFFFFF)).astype(np.int64) - side)
+            used = np.flatnonzero(cells)
+            parts.append((used // TILE + top, used % TILE + side, cells[used]))
+            pairs, tile = pairs[~inside], tile[~inside]
+        del tile, near
+    pairs.sort()
+    first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)])
+    n, pairs = np.diff(first, append=len(pairs)), pairs[first]
+    parts.append(((pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), n))
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
@@ -104,7 +115,7 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             for at in range(0, len(n), 1 << 17):
                 part = slice(at, at + (1 << 17))
                 size = len(n[part])
-                yield pa.RecordBatch.from_arrays([pa.array([block.as_py()] * size), pa.array([lang.as_py()] * size), *(pa.array(c[part]) for c in (left, right, n))],
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, block.as_py())), pa.array([lang.as_py()] * size, pa.string()), *(pa.array(column[part]) for column in (left, right, n))],
                                                  ["block", "lang", "left", "right", "n"])
 
 
@@ -136,7 +147,7 @@ def _renumber_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([batch["block"].slice(at, 1), batch["lang"].slice(at, 1), pa.array([pack(new)], pa.binary())], ["block", "lang", "ids"])
 
 
-BLOCK = "block string, lang string, ids binary"
+BLOCK = "block long, lang string, ids binary"
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -145,7 +156,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     The first has lang, size, id, left, right (ids of the phrases without their last and first word), phrase, last
     (its last word) and n; the second lang and total.
     """
-    numbered = stored(texts.mapInArrow(_number_words, "block string, lang string, numbers binary, words array<struct<word:string,n:long>>"), "phrases")
+    numbered = stored(texts.mapInArrow(_number_words, "block long, lang string, numbers binary, words array<struct<word:string,n:long>>"), "phrases")
     words = stored(numbered.select("lang", F.inline("words")).groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrases")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     nothing = F.lit(0).cast("long")
@@ -156,7 +167,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     blocks = stored(numbered.select("block", "lang", "numbers").join(found, "block", "left").select("block", "lang", "numbers", "found").mapInArrow(_renumber_words, BLOCK), "phrases")
     every = level
     for size in range(2, longest + 1):
-        pairs = stored(blocks.mapInArrow(_count_neighbours, "block string, lang string, left long, right long, n long"), "phrases")
+        pairs = stored(blocks.mapInArrow(_count_neighbours, "block long, lang string, left long, right long, n long"), "phrases")
         frequent = pairs.groupBy("lang", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         ranked = stored(row_number_within(frequent, ["lang"], [-F.col("n"), "left", "right"], "id"), "phrases")
         start = level.select("lang", F.col("id").alias("left"), F.col("phrase").alias("start"))

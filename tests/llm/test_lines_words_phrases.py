@@ -142,7 +142,7 @@ def test_collocations_without_frequent_phrases(spark, rows):
 def test_pairs_are_counted_in_dense_and_sparse_tiles(monkeypatch, tile):
     monkeypatch.setattr(collocations, "TILE", tile)
     rng = np.random.default_rng(1)
-    left, right = rng.zipf(1.3, (2, 200_000)).clip(max=5_000_000)
+    left, right = rng.zipf(1.3, (2, 200_000)).clip(max=5_000_000).astype(np.uint32)
     found = {(a, b): n for a, b, n in zip(*(column.tolist() for column in collocations.count_pairs(left, right)))}
     assert found == Counter(zip(left.tolist(), right.tolist()))
 
