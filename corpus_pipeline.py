@@ -2,9 +2,10 @@
 
 Every stage takes (session, documents, tables folder) and returns the documents that
 stay; the last returns what it wrote. Each result is stored and read back before the
-next stage, so a lost executor repeats no more than a part of one stage. The filters'
-decisions are applied by ``doc_id``: rows without one pass them. The mix takes each row
-by itself.
+next stage, so a lost executor repeats no more than a part of one stage. Stages number
+the rows and decide about each one by itself, so rows without a ``doc_id``, or with one that others
+have too, are treated like any other. Null and empty texts are texts without words. Extra columns
+stay with their rows; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,39 +24,53 @@ from councilvox.llm.toxicity import held_out, score_toxicity
 from councilvox.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+ROW = "_pipeline_row"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once, since the numbers could differ when computed again."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+
+
+def keep_rows(numbered: DataFrame, others: DataFrame) -> DataFrame:
+    """The numbered rows whose number is not the ``doc_id`` of one of ``others``, without their numbers."""
+    gone = small_side(stored(others.select(F.col("doc_id").alias(ROW)), "pipeline"))
+    return numbered.join(gone, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the threshold."""
-    scores = score_toxicity(docs, read_table(spark, tables_dir, "labels"), ~held_out(F.col("doc_id")))
-    # The score depends on the text, so repeated ids are judged by their worst one.
-    toxic = scores.where(F.col("score") >= TOXIC_FROM).select("doc_id").distinct()
-    return docs.join(small_side(stored(toxic, "pipeline")), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose toxicity stays below the threshold. Empty texts are not toxic."""
+    numbered = number_rows(docs)
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    known = numbered.select("doc_id", ROW).join(labels, "doc_id").select(F.col(ROW).alias("doc_id"), "toxic")
+    scores = score_toxicity(numbered.withColumn("doc_id", F.col(ROW)), known, F.lit(True))
+    return keep_rows(numbered, scores.where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id, once if it is repeated."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    left = docs.join(small_side(stored(others, "pipeline")), "doc_id", "left_anti")
-    return left.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, or without one. Texts without words are one group."""
+    numbered = number_rows(docs)
+    groups = near_duplicates(numbered.withColumn("doc_id", F.col(ROW)), shingle_words=3, max_bits=2)
+    linked = stored(groups.select(F.col("doc_id").alias(ROW), "component_id").join(numbered.select("doc_id", ROW), ROW), "pipeline")
+    first = linked.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW))[ROW].alias("first"))
+    others = linked.join(first, "component_id").where(F.col(ROW) != F.col("first"))
+    return keep_rows(numbered, others.select(F.col(ROW).alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(small_side(stored(hit, "pipeline")), "doc_id", "left_anti").select(docs.columns)
+    numbered = number_rows(docs)
+    found = find_benchmark_passages(numbered.withColumn("doc_id", F.col(ROW)), read_table(spark, tables_dir, "benchmark"))
+    return keep_rows(numbered, found.where("n_hit > 0"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    # Written once, since the numbers could differ when computed again.
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline")
-    mixed = mix_sources(numbered, weights=(3, 1, 2), share=1.5, max_repeats=2, preference=prefer_longer(), keep=["_row"])
-    copies = mixed.where("copies > 0").select("_row", "copies")
+    numbered = number_rows(docs)
+    mixed = mix_sources(numbered, weights=(3, 1, 2), share=1.5, max_repeats=2, preference=prefer_longer(), keep=[ROW])
+    copies = mixed.where("copies > 0").select(ROW, "copies")
     times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_time")
-    return numbered.join(small_side(stored(copies, "pipeline")), "_row").select(*docs.columns, times).drop("_time")
+    return numbered.join(small_side(stored(copies, "pipeline")), ROW).select(*docs.columns, times).drop("_time")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

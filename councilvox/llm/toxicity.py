@@ -19,6 +19,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +32,32 @@ from .common import own_columns, prepare_workers, small_side, stored
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 24            # letters in a row that are judged as one word
 ORDER = 6               # longest run of characters counted
-SHARED = 3              # runs up to this length are also counted over all texts
+STEP = 4                # characters judged together in longer rows of letters
+SHARED = 1              # runs up to this length are also counted over all texts; longer ones would make known insults look ordinary
 DISCOUNT = 0.75
 STRONGEST = 3
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 6_000_000
 BROADCAST_RUNS = 2_000_000
 CALIBRATION_ROWS = 20_000
 
 
 def split_words(text: str | None) -> list[str]:
-    """The lower-cased words of a text.
+    """The lower-cased words of a text, each between spaces.
 
-    Some scripts put no spaces between words. Longer rows of letters are cut into pieces that
-    overlap so that every run of ``ORDER`` letters lies in one.
+    Some scripts put no spaces between words. Of longer rows of letters, windows stand for words:
+    ``STEP`` characters with what comes before them, so that each is judged once, in its context.
     """
     found = LETTERS.findall((text or "").lower())
     if max(map(len, found), default=0) <= LONGEST:
-        return found
-    return [word[at:at + LONGEST] for word in found for at in range(0, max(len(word) - ORDER + 1, 1), LONGEST - ORDER + 1)]
+        return [f" {word} " for word in found]
+    words = []
+    for word in found:
+        spelled = f" {word} "
+        if len(word) <= LONGEST:
+            words.append(spelled)
+        else:
+            words += [spelled[at:at + ORDER - 1 + STEP] for at in range(0, len(spelled) - ORDER + 1, STEP)]
+    return words
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -79,9 +88,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                            pa.array([pack(numbers)], pa.binary()), whole(words)], ["block", "doc_ids", "sizes", "numbers", "words"])
 
     def start() -> tuple[list, list, list, defaultdict]:
-        numbered: defaultdict[str, int] = defaultdict()
-        numbered.default_factory = numbered.__len__
-        return [], [], [], numbered
+        return [], [], [], defaultdict(count().__next__)
 
     (doc_ids, labels, texts, known), characters = start(), 0
     for batch in batches:
@@ -99,18 +106,27 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def longest_runs(word: Column) -> Column:
-    """For each character of a word and for its end: the longest run counted that ends there."""
-    spelled = F.concat(F.lit(" "), word, F.lit(" "))
-    return F.transform(F.sequence(F.lit(2), F.length(spelled)),
-                       lambda end: F.substring(spelled, F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER))))
+    """For each judged character of a word or window: the longest run counted that ends there."""
+    first = F.when(word.startswith(" "), 2).otherwise(ORDER)
+    return F.transform(F.sequence(first, F.length(word)),
+                       lambda end: F.substring(word, F.greatest(end - ORDER + 1, F.lit(1)), F.least(end, F.lit(ORDER))))
 
 
 def count_runs(words: DataFrame) -> DataFrame:
-    """(run, toxic, ordinary, shared) from distinct (word, toxic, ordinary): by occurrence within the classes, by distinct word where shared."""
-    sums = [F.sum(name).alias(name) for name in ("toxic", "ordinary", "shared")]
+    """(run, toxic, ordinary, shared) from distinct (word, toxic, ordinary) rows.
+
+    The longest runs count by occurrence. Shorter ones only matter where longer ones are unknown, so they
+    count by the distinct characters before them, in the texts of a class or in all.
+    """
+    names = ["toxic", "ordinary", "shared"]
+    sums = [F.sum(name).alias(name) for name in names]
     longest = words.select(F.explode(longest_runs(F.col("word"))).alias("run"), "toxic", "ordinary", F.lit(1).alias("shared")).groupBy("run").agg(*sums)
-    endings = F.transform(F.sequence(F.lit(1), F.length("run")), lambda n: F.right(F.col("run"), n))
-    return longest.select(F.explode(endings).alias("run"), "toxic", "ordinary", "shared").groupBy("run").agg(*sums)
+    # Every ending of a run but the last character alone, which nothing is known to precede.
+    endings = F.transform(F.sequence(F.lit(2), F.length("run")), lambda n: F.right(F.col("run"), n))
+    every = longest.select(F.explode(endings).alias("run"), *names).groupBy("run").agg(*sums)
+    counted = F.when((F.length("run") == ORDER) | F.col("run").startswith(" "), F.struct("run", *names))
+    preceded = F.struct(F.expr("substring(run, 2)").alias("run"), *[(F.col(name) > 0).cast("long").alias(name) for name in names])
+    return every.select(F.inline(F.array_compact(F.array(counted, preceded)))).groupBy("run").agg(*sums)
 
 
 def run_evidence(runs: DataFrame) -> DataFrame:

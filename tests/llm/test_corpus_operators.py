@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, on small made-up texts with odd rows among them."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -280,9 +281,61 @@ def test_runs_are_counted_once_whatever_the_partitions(spark):
     table = spark.createDataFrame([(i, words[i % 4] + " ab", int(i % 3 == 0) if i % 2 else None) for i in range(40)], "doc_id long, text string, toxic int")
     found = [sorted((r.doc_id, round(r["mean"], 9), round(r.strongest, 9)) for r in toxicity.text_evidence(table.repartition(n)).collect()) for n in (1, 7)]
     assert found[0] == found[1] and len(found[0]) == 40
-    counted = {r.run: (r.toxic, r.ordinary, r.shared) for r in toxicity.count_runs(spark.createDataFrame(
-        [("ab", 3, 1), ("abcdefgh", 0, 2)], "word string, toxic long, ordinary long")).collect()}
-    assert counted["ab"] == counted[" ab"] == (3, 3, 2) and counted["b "] == (3, 1, 1) and counted["cdefgh"] == (0, 2, 1) and "abcdefg" not in counted
+
+
+def test_evidence_of_runs_equals_a_plain_model(spark):
+    """Kneser-Ney by the book: occurrences for the longest runs, distinct characters before shorter ones."""
+    rng = random.Random(8)
+    words = {f" {''.join(rng.choices('abcé', k=rng.randint(1, 9)))} ": (rng.randint(0, 3), rng.randint(0, 3)) for _ in range(60)}
+    order, discount, counts = toxicity.ORDER, toxicity.DISCOUNT, [defaultdict(int) for _ in range(3)]
+    judged = set()
+    for word, given in words.items():
+        for end in range(2, len(word) + 1):
+            run = word[max(end - order, 0):end]
+            judged.add(run)
+            for start in range(len(run) - 1):
+                for count, n in zip(counts, (*given, 1)):
+                    count[run[start:]] += n
+
+    def model(count):
+        used = {run: n for run, n in count.items() if len(run) == order or run[0] == " "}
+        for run, n in count.items():
+            used[run[1:]] = used.get(run[1:], 0) + (n > 0)
+        after = defaultdict(list)
+        for run, n in used.items():
+            after[run[:-1]].append(n)
+
+        def chance(run, shorter):
+            total, kinds = sum(after[run[:-1]]), sum(n > 0 for n in after[run[:-1]])
+            return max(used[run] - discount, 0) / max(total, 1) + (min(discount * kinds / total, 1) if total else 1) * shorter
+
+        return chance
+
+    toxic, ordinary, shared = map(model, counts)
+
+    def evidence(run):
+        chances = []
+        for chance in (toxic, ordinary):
+            p = 1 / 256
+            for k in range(1, toxicity.SHARED + 1):
+                p = shared(run[-k:], p)
+            for k in range(2, len(run) + 1):
+                p = chance(run[-k:], p)
+            chances.append(p)
+        return math.log(chances[0] / chances[1])
+
+    table = spark.createDataFrame([(word, *given) for word, given in words.items()], "word string, toxic long, ordinary long")
+    found = {r.run: r.evidence for r in toxicity.run_evidence(toxicity.count_runs(table)).collect()}
+    assert judged <= set(found)
+    assert all(found[run] == pytest.approx(evidence(run)) for run in judged)
+
+
+def test_long_rows_of_letters_are_judged_once_and_whole():
+    row = "天地人山水火木金土日月星" * 5
+    windows = toxicity.split_words(f"ab {row}!")
+    ends = [window[:end][-toxicity.ORDER:] for window in windows[1:] for end in range(2 if window[0] == " " else toxicity.ORDER, len(window) + 1)]
+    spelled = f" {row} "
+    assert windows[0] == " ab " and ends == [spelled[:end][-toxicity.ORDER:] for end in range(2, len(spelled) + 1)]
 
 
 def test_insults_late_in_a_row_of_letters_count(spark):
