@@ -198,6 +198,20 @@ def best_models(metrics: DataFrame) -> DataFrame:
         "instance", "b.top_hash", "b.accuracy", "b.pushed_at")
 
 
+def best_models_at(metrics: DataFrame, events: DataFrame) -> DataFrame:
+    """``events`` (with instance and ``at``) plus the top_hash and accuracy of the best model known by then, else null.
+
+    The best of an instance changes only when a version is pushed. So every push gets the time
+    until the next one, and an event joins the one push whose time it falls into.
+    """
+    candidates = metrics.filter((F.col("stage") == "evaluated") & F.col("instance").isNotNull() & F.col("accuracy").isNotNull())
+    pushes = candidates.groupBy("instance", F.col("pushed_at").alias("since")).agg(F.max(F.struct("accuracy", "pushed_at", "top_hash")).alias("best"))
+    in_time = Window.partitionBy("instance").orderBy("since")
+    known = pushes.select(F.col("instance").alias("_instance"), "since", F.lead("since").over(in_time).alias("until"), F.max("best").over(in_time).alias("best"))
+    then = (F.col("instance") == F.col("_instance")) & (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    return events.join(known, then, "left").select(*events.columns, "best.top_hash", "best.accuracy")
+
+
 def resolve_version(versions: DataFrame, package: str, top_hash: str | None) -> str:
     """The requested hash when it is listed for ``package``, else the package's latest.
 

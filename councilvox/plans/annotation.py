@@ -29,7 +29,7 @@ from ..operators.scoring import annotate_transcripts, sentence_chunks
 from ..sinks.reports import write_run_report
 from ..sinks.transcripts import physical_uri, write_transcripts
 from ..sources import sessions as sess
-from ..sources.audio import with_decode_status
+from ..sources.audio import duration_ms, with_decode_status
 from ..sources.tables import read_table
 from ..sources.transcripts import parse_transcripts, sentences_with_path
 
@@ -41,22 +41,29 @@ class ModelScorer:
     """Scores sentence chunks with a saved classifier on the sessions' recordings.
 
     ``recordings`` lists the session audio files (``path, content``); chunks are
-    cut from them by ``audio_path`` and featurised before scoring.
+    cut from them by ``audio_path`` and featurised before scoring. A recording may end
+    before its transcript does: chunks that end after it have no score.
     """
 
     def __init__(self, model_dir: str, recordings: DataFrame):
         self.model = load_model(model_dir)
         self.recordings = recordings
 
+    def durations(self, paths: DataFrame) -> DataFrame:
+        """``audio_path, duration_ms`` of the recordings at the distinct ``paths`` that can be decoded."""
+        files = self.recordings.select("path", F.octet_length("content").alias("length"), "content")
+        decoded = with_decode_status(files.join(paths, "path", "left_semi")).filter(F.col("reason").isNull())
+        return decoded.select(F.col("path").alias("audio_path"), duration_ms(F.col("h")).alias("duration_ms"))
+
     def audio_problems(self, sessions: DataFrame) -> DataFrame:
         """``session_id`` of the sessions whose recording is not there or cannot be decoded."""
-        wanted = sessions.select(F.col("audio_path").alias("path")).distinct()
-        files = self.recordings.select("path", F.octet_length("content").alias("length"), "content")
-        decoded = with_decode_status(files.join(wanted, "path", "left_semi")).filter(F.col("reason").isNull())
-        return sessions.join(decoded.select(F.col("path").alias("audio_path")), "audio_path", "left_anti").select("session_id")
+        decoded = self.durations(sessions.select(F.col("audio_path").alias("path")).distinct())
+        return sessions.join(decoded, "audio_path", "left_anti").select("session_id")
 
     def __call__(self, chunks: DataFrame) -> DataFrame:
-        cut = cut_audio(chunks, self.recordings, carry=["session_id", "sentence_index", "chunk_index"])
+        lengths = self.durations(chunks.select(F.col("audio_path").alias("path")).distinct())
+        heard = chunks.join(lengths, "audio_path").filter(F.col("end_ms") <= F.col("duration_ms"))
+        cut = cut_audio(heard, self.recordings, carry=["session_id", "sentence_index", "chunk_index"])
         featured = cut.filter(F.col("error").isNull()).withColumn("features", extract_features(F.col("audio")))
         return label_scores(self.model, featured, SCORE_KEYS)
 
@@ -140,12 +147,13 @@ def annotate_session_rows(spark: SparkSession, selected: DataFrame, transcript_f
     return spark.read.parquet(target).select(*oc.OUTCOME_COLUMNS)
 
 
-def model_of_run(spark: SparkSession, tables_dir: str, instance: str | None, top_hash: str | None, state_dir: str) -> str:
+def model_of_run(versions: DataFrame, instance: str | None, top_hash: str | None, state_dir: str) -> str:
     """The hash of the model a run uses: resolved once, then kept under ``state_dir`` for restarts."""
+    spark = versions.sparkSession
     kept = storage.committed_children(spark, f"{state_dir}/model")
     if kept:
         return spark.read.parquet(kept[0]).first().top_hash
-    model = cat.resolve_model(read_table(spark, tables_dir, "package_versions"), instance, top_hash)
+    model = cat.resolve_model(versions, instance, top_hash)
     model.write.parquet(f"{state_dir}/model/{uuid.uuid4().hex}")
     return model.first().top_hash
 
@@ -167,7 +175,7 @@ def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer | Non
     start, end = sess.bound_of(start), sess.bound_of(end)
     run_ts = run_ts or utc_now()
     state_dir = state_dir or work_dir(spark, "annotation-run")
-    chosen = model_of_run(spark, tables_dir, instance, top_hash, state_dir)
+    chosen = model_of_run(read_table(spark, tables_dir, "package_versions"), instance, top_hash, state_dir)
     if scorer_of is not None:
         scorer = scorer_of(chosen)
     report_root = report_root or f"{state_dir}/report"
@@ -183,15 +191,18 @@ def annotate_sessions(spark: SparkSession, tables_dir: str, scorer: Scorer | Non
 
 
 def annotate_transcript_file(spark: SparkSession, transcript_path: str, transcript_files: DataFrame,
-                             scorer: Scorer, audio_path: str | None = None, dest: str | None = None,
+                             scorer_of: Callable[[str], Scorer], versions: DataFrame, top_hash: str,
+                             audio_path: str | None = None, dest: str | None = None,
                              mirror_root: str | None = None) -> tuple[DataFrame, str | None]:
-    """Annotate one transcript file; returns its labelled sentences and an error or None.
+    """Annotate one transcript file with the model version ``top_hash``; returns its labelled sentences and an error or None.
 
+    ``scorer_of`` makes the scorer from the hash; one that ``versions`` does not list is an error before any work.
     The annotated JSON goes to ``dest`` or beside the input (``-annotated.json``).
     An unreadable transcript gives no rows and an error naming it.
     """
     from ..functions.paths import annotated_path_of
 
+    scorer = scorer_of(cat.resolve_model(versions, None, top_hash).first().top_hash)
     one = transcript_files.filter(F.col("path") == transcript_path)
     columns = ["session_id", "sentence_index", "start_ms", "end_ms", "text", "speaker_name"]
     empty = spark.createDataFrame([], "session_id string, sentence_index int, start_ms long, "
@@ -223,8 +234,6 @@ def scorer_from_store(spark: SparkSession, store_root: str, recordings: DataFram
     chosen = cat.resolve_model(versions, instance, top_hash).collect()[0].top_hash
     dest = dest or work_dir(spark, "model")
     listing = pull_snapshot(versions, store.entries(), dest, cat.MODEL_PACKAGE, chosen, instance, folder)
-    missing = (spark.read.parquet(*storage.committed_children(spark, f"{dest}/_fetch_status"))
-               .filter(F.col("status") != "written").limit(1).collect())
-    if missing or listing.limit(1).count() == 0:
+    if listing.isEmpty() or not listing.where("status != 'written'").isEmpty():
         raise FileNotFoundError(f"model version {chosen} could not be fetched from {store_root}")
     return ModelScorer(dest, recordings)

@@ -80,42 +80,54 @@ def _object_uri(physical_key: str, store_root: str | None) -> str:
     return physical_key
 
 
-def _fetcher(dest: str, store_root: str | None):
+def _fetcher(store_root: str | None):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status = []
-            for key, rel in zip(pdf["physical_key"], pdf["relative_key"]):
+            for key, target in zip(pdf["physical_key"], pdf.pop("target")):
                 try:
                     data = read_bytes(_object_uri(key, store_root))
                 except Exception:
                     data = None
-                if data is None:
-                    status.append("missing_object")
-                    continue
-                write_bytes_atomic(f"{dest.rstrip('/')}/{rel}", data)
-                status.append("written")
-            yield pd.DataFrame({"relative_key": pdf["relative_key"], "status": status})
+                if data is not None:
+                    write_bytes_atomic(target, data)
+                status.append("missing_object" if data is None else "written")
+            yield pdf.assign(status=status)
     return fetch
 
 
+PULLED = "top_hash string, relative_key string, size long, sha256 string, physical_key string, status string"
+
+
+def pull_versions(entries: DataFrame, chosen: DataFrame, folder: str, report: str, store_root: str | None = None) -> DataFrame:
+    """Write the files under ``folder`` of all ``chosen`` versions (top_hash, dest) to their destinations in one job.
+
+    One row per file with its key relative to the folder and a ``status``: ``written``, or ``missing_object`` if
+    the store lacks its content. The rows are kept in the new folder ``report``.
+    """
+    spark = entries.sparkSession
+    ship_package(spark)
+    prefix = folder.rstrip("/") + "/"
+    rel = F.substring(F.col("logical_key"), len(prefix) + 1, 1 << 30)
+    files = (entries.where(F.startswith("logical_key", F.lit(prefix))).dropDuplicates(["top_hash", "logical_key"])
+             .join(chosen.dropDuplicates(["top_hash"]), "top_hash"))
+    listing = files.select("top_hash", rel.alias("relative_key"), "size", "sha256", "physical_key", F.concat("dest", F.lit("/"), rel).alias("target"))
+    listing.repartition("target").mapInPandas(_fetcher(store_root), PULLED).write.parquet(report)
+    return spark.read.schema(PULLED).parquet(report)
+
+
 def pull_snapshot(versions: DataFrame, entries: DataFrame, dest: str, package: str,
                   top_hash: str | None, instance: str | None, folder: str,
                   store_root: str | None = None) -> DataFrame:
-    """Resolve a model version, write its files under ``dest`` by relative key, list them.
+    """Resolve a model version, write its files under ``dest`` by relative key and list them (see :func:`pull_versions`).
 
-    Fetch statuses (``written`` or ``missing_object``) are stored in
-    ``<dest>/_fetch_status/<attempt>``.
+    An unknown package or hash, or an instance without an evaluated model, is an error.
     """
+    dest = dest.rstrip("/")
     if top_hash is None:
-        top_hash = cat.resolve_model(versions, instance, None, package).collect()[0].top_hash
-    files = cat.read_snapshot(versions, entries, package, top_hash, folder)
-    rel = F.substring(F.col("logical_key"), len(folder.rstrip("/")) + 2, 1 << 30)
-    listing = files.select("top_hash", rel.alias("relative_key"), "size", "sha256", "physical_key")
-    ship_package(versions.sparkSession)
-    (listing.select("physical_key", "relative_key")
-     .mapInPandas(_fetcher(dest, store_root), "relative_key string, status string")
-     .write.parquet(f"{dest.rstrip('/')}/_fetch_status/{uuid.uuid4().hex}"))
-    return listing
+        top_hash = cat.resolve_model(versions, instance, None, package).first().top_hash
+    chosen = versions.sparkSession.createDataFrame([(cat.resolve_version(versions, package, top_hash), dest)], "top_hash string, dest string")
+    return pull_versions(entries, chosen, folder, f"{dest}/_fetch_status/{uuid.uuid4().hex}", store_root)
 
 
 def pull_model(spark: SparkSession, tables_dir: str, package: str = cat.MODEL_PACKAGE,

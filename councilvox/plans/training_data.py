@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from ..config import work_dir
 from ..functions.chunks import DEFAULT_MAX_MS, DEFAULT_MIN_MS
 from ..functions.hashing import DEFAULT_SEED
-from ..operators import assets, examples
+from ..operators import assets, examples, labels, speech
 from ..operators.audio_cut import cut_audio as cut_chunks
 from ..sinks.datasets import DATASET_COLUMNS, current_version
 from ..sinks.datasets import read_dataset as read_dataset_from
 from ..sinks.datasets import write_dataset as write_dataset_to
 from ..sources import annotations, audio
 from ..sources.tables import read_table
+from ..sources.transcripts import read_transcripts
 
 
 class ArchiveAudio:
@@ -33,6 +34,14 @@ class ArchiveAudio:
         self.inventory_path = inventory_path
         self._inventory: DataFrame | None = None
 
+    @classmethod
+    def of(cls, annotation_files: DataFrame, audio_files: DataFrame) -> ArchiveAudio:
+        """The same over listings that are no tables of an archive folder."""
+        self = cls.__new__(cls)
+        self.spark, self.inventory_path, self._inventory = audio_files.sparkSession, None, None
+        self.annotation_files, self.audio_files = annotation_files, audio_files
+        return self
+
     @property
     def inventory(self) -> DataFrame:
         """The audio inventory: refreshed incrementally in ``inventory_path`` when one is
@@ -151,13 +160,13 @@ def cut_audio(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS
         "chunk_id", "sample_rate", "n_samples", "audio", "error")
 
 
-def build_dataset(spark: SparkSession, tables_dir: str, min_ms: int = DEFAULT_MIN_MS,
+def build_dataset(spark: SparkSession, tables_dir: str | None = None, min_ms: int = DEFAULT_MIN_MS,
                   max_ms: int = DEFAULT_MAX_MS, seed: int = DEFAULT_SEED, equalize: bool = False,
                   inputs: ArchiveAudio | None = None) -> DataFrame:
     """Split (and optionally equalised) chunks with their audio, not yet written.
 
     Splitting and equalising move only chunk offsets; audio is cut last, so
-    dropped chunks are never cut.
+    dropped chunks are never cut. ``inputs`` stand for the tables in ``tables_dir``.
     """
     inputs = inputs or ArchiveAudio(spark, tables_dir)
     split = inputs.split(seed, min_ms, max_ms, equalize, keep_audio_path=True)
@@ -206,3 +215,15 @@ def audio_inventory(spark: SparkSession, tables_dir: str, inventory_path: str |
     and decode status) at ``inventory_path`` (a new one in the work folder when None)."""
     path = inventory_path or work_dir(spark, "audio-inventory")
     return audio.refresh_inventory(read_table(spark, tables_dir, "audio_files"), path)
+
+
+def reconcile_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every speaker label in clips, annotations and transcripts with the spelling to use for its speaker."""
+    inputs = ArchiveAudio(spark, tables_dir)
+    return labels.reconcile_labels(audio.readable_audio(inputs.inventory).where("kind = 'clip'"), annotations.read_annotations(inputs.annotation_files),
+                                   read_transcripts(read_table(spark, tables_dir, "transcript_files")))
+
+
+def overlapping_speech(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where one speaker comes in while another is still talking in the annotated recordings."""
+    return speech.overlapping_speech(read_annotations(spark, tables_dir))

@@ -51,6 +51,11 @@ def with_decode_status(files: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
+def duration_ms(h: F.Column) -> F.Column:
+    """Whole milliseconds of audio that a parsed header promises."""
+    return F.floor(F.try_divide(F.lit(1000) * h.data_bytes, h.sample_rate * h.channels * 2)).cast("long")
+
+
 def audio_inventory(files: DataFrame) -> DataFrame:
     """Recordings and clips with their header fields and decode status.
 
@@ -63,13 +68,11 @@ def audio_inventory(files: DataFrame) -> DataFrame:
     classified = classify_audio(files.select(*keep)).filter(F.col("kind").isNotNull())
     with_header = with_decode_status(classified)
     h, reason = F.col("h"), F.col("reason")
-    frame_bytes = h.sample_rate * h.channels * 2
-    duration = F.floor(F.try_divide(F.lit(1000) * h.data_bytes, frame_bytes)).cast("long")
     stamp = [F.col("modification_time")] if "modification_time" in files.columns else []
     return with_header.select(
         "path", *stamp, "kind", "recording_id", "label", "length",
         h.sample_rate.try_cast("int").alias("sample_rate"), h.channels.alias("channels"),
-        F.when(reason.isNull(), duration).alias("duration_ms"),
+        F.when(reason.isNull(), duration_ms(h)).alias("duration_ms"),
         h.data_offset.alias("data_offset"), "reason")
 
 

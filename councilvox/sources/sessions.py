@@ -27,8 +27,8 @@ CURRENT_COLUMNS = [
 # the greater transcript and audio paths; the remaining fields only make the
 # choice deterministic when records differ elsewhere.
 _PREFERENCE = [
-    "exported_at", "transcript_path", "audio_path", "session_datetime", "event_id",
-    "body_name", "event_datetime", "instance", "session_index", "video_uri",
+    "exported_at", "transcript_path", "audio_path", "event_id", "body_name",
+    "event_datetime", "instance", "session_index", "session_datetime", "video_uri",
 ]
 
 # The current sessions of the export, as DuckDB SQL over the raw table.
@@ -40,9 +40,9 @@ FROM meeting_sessions
 QUALIFY row_number() OVER (
     PARTITION BY id
     ORDER BY exported_at DESC, transcript_path DESC NULLS LAST, audio_path DESC NULLS LAST,
-             session_datetime DESC, event.id DESC NULLS LAST, event.body_name DESC NULLS LAST,
-             event.event_datetime DESC NULLS LAST, instance DESC, session_index DESC,
-             video_uri DESC NULLS LAST) = 1
+             event.id DESC NULLS LAST, event.body_name DESC NULLS LAST,
+             event.event_datetime DESC NULLS LAST, instance DESC NULLS LAST, session_index DESC NULLS LAST,
+             session_datetime DESC NULLS LAST, video_uri DESC NULLS LAST) = 1
 """
 
 
@@ -85,8 +85,13 @@ def scan_sessions(current: DataFrame, instance: str | None, start: datetime | st
 
     The instance is compared exactly (case and spaces count).
     """
+    return sessions_between(current.filter(F.col("instance") == F.lit(instance)), start, end)
+
+
+def sessions_between(current: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
+    """Sessions of any instance with ``start <= session_datetime < end``; None is open."""
     start, end = bound_of(start), bound_of(end)
-    cond = F.col("instance") == F.lit(instance)
+    cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("session_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     if end is not None:

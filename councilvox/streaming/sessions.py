@@ -10,6 +10,7 @@ same final outcomes as one batch run over the current sessions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.outcomes import OUTCOME_COLUMNS
-from ..plans.annotation import Scorer, annotate_session_rows
+from ..plans.annotation import Scorer, annotate_session_rows, model_of_run
 from ..sources import sessions as sess
 
 RECORD_SCHEMA = T.StructType([
@@ -48,11 +49,17 @@ def read_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def start_session_annotation(spark: SparkSession, landing_dir: str, transcript_files: DataFrame,
-                             scorer: Scorer, instance: str | None, start: datetime | None,
-                             end: datetime | None, remote_root: str | None, run_ts: datetime,
+                             scorer_of: Callable[[str], Scorer], versions: DataFrame, instance: str | None,
+                             start: datetime | None, end: datetime | None, remote_root: str | None, run_ts: datetime,
                              state_root: str, checkpoint_dir: str, mirror_root: str | None = None,
-                             files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over landing export records; outcomes go to ``<state_root>/outcomes``."""
+                             files_per_batch: int | None = None, available_now: bool = True,
+                             top_hash: str | None = None) -> StreamingQuery:
+    """Start the stream over landing export records; outcomes go to ``<state_root>/outcomes``.
+
+    The model is the version ``top_hash``, or else the best one of the instance in
+    ``versions``; without one nothing starts. It is chosen once, so all batches and restarts use the same.
+    """
+    scorer = scorer_of(model_of_run(versions, instance, top_hash, state_root))
     sessions_table = sess.SessionsTable(spark, f"{state_root}/sessions")
     outcomes_dir = f"{state_root}/outcomes"
     reader = spark.readStream.schema(RECORD_SCHEMA)

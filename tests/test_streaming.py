@@ -1,8 +1,10 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from councilvox.operators import outcomes as oc
+from councilvox.operators.catalog import resolve_model
 from councilvox.plans import annotation
 from councilvox.plans import sessions as session_jobs
 from councilvox.sources.tables import read_table
@@ -45,10 +47,18 @@ def test_session_stream_matches_batch_run(spark, sf001, tmp_uri):
     records = read_table(spark, sf001, "meeting_sessions")
     landing = tmp_uri + "/landing"
     state = tmp_uri + "/state"
+    versions, used = read_table(spark, sf001, "package_versions"), []
+
+    def scorer_of(top_hash):
+        used.append(top_hash)
+        return constant_scorer
+
+    with pytest.raises(LookupError):
+        session_stream.start_session_annotation(spark, landing + "/*", files, scorer_of, versions, "nowhere", None, None, None, RUN_TS, tmp_uri + "/none", tmp_uri + "/none-cp")
 
     def run():
         session_stream.start_session_annotation(
-            spark, landing + "/*", files, constant_scorer, "velmora", None, None, "store://r/", RUN_TS,
+            spark, landing + "/*", files, scorer_of, versions, "velmora", None, None, "store://r/", RUN_TS,
             state, tmp_uri + "/cp", tmp_uri + "/files", files_per_batch=1).awaitTermination()
     _land(records, landing, "exported_at", [2, 0])
     run()
@@ -59,6 +69,7 @@ def test_session_stream_matches_batch_run(spark, sf001, tmp_uri):
                                          "store://r/", RUN_TS, mirror_root=tmp_uri + "/batch-files",
                                          state_dir=tmp_uri + "/batch-state")
     assert rows_of(streamed) == rows_of(batch)
+    assert used == [resolve_model(versions, "velmora").first().top_hash] * 2
     expected = oc.capture_outcomes(session_jobs.scan_sessions(spark, sf001, "velmora", None, None), files,
                                    "store://r/", RUN_TS)
     assert rows_of(batch) == rows_of(expected)
