@@ -19,6 +19,7 @@ Files are numbered in document order; each holds a contiguous range of documents
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -43,6 +44,8 @@ BLOCK_IDS = 1 << 18
 REMEMBERED_WORDS = 1_500_000
 # New words that are encoded as one text.
 WORDS_AT_ONCE = 100
+# Marks that often follow a word directly.
+MARKS = b".,;:!?"
 
 MANIFEST = "part int, path string, n_docs long, n_ids long"
 DIGESTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -126,6 +129,18 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
         # A byte-level vocabulary has one id for a NUL that stands alone, and no other text gives that id.
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        # Which ids end a piece of text, if the vocabulary says so.
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        self.last = None
+        if suffix:
+            self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.last[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # Whether the vocabulary tells capitals apart, and whether marks after a word are tokens of their own.
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        small = "abcdefghijklmnopqrstuvwxyz"
+        self.caseless = all(ids(f"{a}{a.upper()}{a}") == ids(3 * a) for a in small)
+        self.marks = {mark: np.array(ids(chr(mark)), "<u4").tobytes() for mark in MARKS
+                      if all(ids(f"{a}{a}{chr(mark)}") == ids(2 * a) + ids(chr(mark)) for a in small + "0123456789")}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -134,21 +149,42 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             # Words in use now are the likeliest to come again.
             self.known = {word: self.known[word] for word in used if word in self.known}
-        new = list(used.difference(self.known))
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            self.learn(new[k:k + WORDS_AT_ONCE])
+        # Forms of one word are encoded once: without the mark after it and, if capitals do not count, in lower case.
+        forms = list(used.difference(self.known))
+        stems = [word[:-1] if word[-1] in self.marks and word[-2:-1].isalnum() else word for word in forms]
+        plain = [stem.lower() if stem.isalpha() else stem for stem in stems] if self.caseless else stems
+        new = set(plain).difference(self.known)
+        letters = [word for word in new if word.decode().isalpha()] if self.last is not None else []
+        for words, learn in ((letters, self.learn_letters), (list(new.difference(letters)), self.learn)):
+            for k in range(0, len(words), WORDS_AT_ONCE):
+                learn(words[k:k + WORDS_AT_ONCE])
+        for word, stem, known in zip(forms, stems, map(self.known.__getitem__, plain)):
+            self.known[word] = known if len(stem) == len(word) else known + self.marks[word[-1]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, skipped: int) -> None:
+        """Cut the ids of all words at the end of each, leaving out ``skipped`` ids after it."""
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word] = data[start:end]
+            start = end + 4 * skipped
+
+    def learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters alone together. Each is one piece to the vocabulary, whose last id is marked as such."""
+        ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) == len(words):
+            self.remember(words, ids, ends, 0)
+        else:
+            self.learn(words)
+
     def learn(self, words: list[bytes]) -> None:
         """Encode words together, with marks between them that show where each one's ids end."""
         found = self.tokenizer.encode_batch_fast([b" \0 ".join([*words, b""]).decode()], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u4")
         ends = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else ()
         if len(ends) == len(words):
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, (4 * ends).tolist()):
-                self.known[word] = data[start:end]
-                start = end + 4
+            self.remember(words, ids, ends, 1)
         else:
             # A word has the mark in itself.
             for word in words:

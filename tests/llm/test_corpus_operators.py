@@ -63,7 +63,8 @@ def test_packed_ids_round_trip(ids):
 
 def test_words_encoded_together_equal_words_encoded_alone():
     encoder = token_ids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = ["plain words, and it's 12,5", "nul\0 \0 \0inside", "\0", "", "\u00a0 é \u2028x <|endoftext|>y", "''s"]
+    texts = ["plain words, and it's 12,5", "nul\0 \0 \0inside", "\0", "", "\u00a0 é \u2028x <|endoftext|>y", "''s",
+             "Plain PLAIN plain, Plain. it's. It'S! 5. É. é., <|ENDOFTEXT|> <|endoftext|>. x., .: ?!"]
     plain = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encoder.encode(texts) == plain
 
