@@ -77,14 +77,14 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def read_turns(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Read formatted turns back: conv_id, position, role, text, learned (the text under the loss flags), n_chars."""
+    """Read formatted turns back: conv_id, position, valid, role, text, learned (the text under the loss flags), n_chars."""
     whole = F.array_join(F.transform("segments", lambda s: s["text"]), "")
     head, tail = template.opening.split("{role}")
     pattern = rf"(?s)\A\Q{head}\E(.*?)\Q{tail}\E(.*)\Q{template.closing}\E\z"
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"]), "")
     role = F.replace(F.replace(F.regexp_extract("whole", pattern, 1), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
     return formatted.withColumn("whole", whole).select(
-        "conv_id", "position", unescape(role).alias("role"), unescape(F.regexp_extract("whole", pattern, 2)).alias("text"),
+        "conv_id", "position", "valid", unescape(role).alias("role"), unescape(F.regexp_extract("whole", pattern, 2)).alias("text"),
         unescape(learned).alias("learned"), F.length("whole").cast("long").alias("n_chars"))
 
 
@@ -92,38 +92,39 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, state = object(), None
 
     def done() -> list:
-        conv_id, turns, chars, learned, size, n = state
-        return [conv_id, n, turns.hexdigest(), chars, learned.hexdigest(), size]
+        conv_id, turns, chars, learned, size, n, invalid = state
+        return [conv_id, n, turns.hexdigest(), chars, learned.hexdigest(), size, invalid]
 
     for batch in batches:
         rows = []
-        for conv_id, role, text, learned, n_chars in zip(*[batch[name].to_pylist() for name in ("conv_id", "role", "text", "learned", "n_chars")]):
+        for conv_id, valid, role, text, learned, n_chars in zip(*[batch[name].to_pylist() for name in ("conv_id", "valid", "role", "text", "learned", "n_chars")]):
             if state is None or conv_id != current:
                 if state is not None:
                     rows.append(done())
-                current, state = conv_id, [conv_id, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
+                current, state = conv_id, [conv_id, hashlib.sha256(), 0, hashlib.sha256(), 0, 0, 0]
             state[1].update(f"{role}\n{text}\n".encode())
             state[3].update(learned.encode())
             state[2] += len(learned)
             state[4] += n_chars
             state[5] += 1
+            state[6] += not valid
         if rows:
             yield pa.RecordBatch.from_pylist([dict(zip(DIGEST_NAMES, row)) for row in rows], DIGEST_ARROW)
     if state is not None:
         yield pa.RecordBatch.from_pylist([dict(zip(DIGEST_NAMES, done()))], DIGEST_ARROW)
 
 
-DIGEST_NAMES = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+DIGEST_NAMES = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_invalid_turns"]
 DIGEST_ARROW = pa.schema([(name, pa.string() if name.endswith("sha256") else pa.int64()) for name in DIGEST_NAMES])
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation the number of turns, and lengths and SHA-256 of its turns and of what is learned.
+    """Per conversation the number of turns and of those out of order, and lengths and SHA-256 of its turns and of what is learned.
 
     A digest needs its turns one after the other, so each conversation is streamed
     through one task, which holds no more than a batch of turns.
     """
     prepare_workers(turns.sparkSession)
     ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.select("conv_id", "role", "text", "learned", "n_chars").mapInArrow(
-        _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return ordered.select("conv_id", "valid", "role", "text", "learned", "n_chars").mapInArrow(
+        _digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_invalid_turns long")

@@ -99,8 +99,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.5, m
     drawn = (sized.join(small_side(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("ratio", ratio).withColumn("certain", certain).withColumn("luck", luck)
              .withColumn("chance", chance).withColumn("odds", odds)
-             # Odds of 0 to infinity become a rank of 0 to 1 in the same order.
-             .withColumn("rank", F.least(F.col("odds") / (1 + F.col("odds")), F.lit(1 - 1e-12)))
+             # Odds of 0 to infinity become a rank of 0 to 1 in the same order. What all documents of a source
+             # share is taken out of them first, so that ranks spread evenly over the slices of every source.
+             .withColumn("spread", F.col("odds") * F.col("chance") / (1 - F.col("chance")))
+             .withColumn("rank", F.least(F.col("spread") / (1 + F.col("spread")), F.lit(1 - 1e-12)))
              .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size"))
              .withColumn("drawn", F.lit(False))
              .select(*keep, "doc_id", "source", "size", "source_size", "n_docs", "target", "certain", "rank", "missing", "drawn"))

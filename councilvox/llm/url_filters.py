@@ -2,9 +2,9 @@
 
 URLs that a rule covers are labelled by it. Per host, paths form a tree in which
 variable segments are wildcards. Branches whose labels do not set them apart from
-their siblings are merged with them, and every branch gets the share of blocked URLs,
-smoothed towards what holds above it. URLs that no rule covers are blocked if their
-branch is mostly blocked ones. All steps are DataFrame operations.
+their siblings are merged with them, and every branch gets the share of blocked URLs among its
+labelled ones, smoothed towards what holds above it. URLs that no rule covers are blocked if
+the labelled ones of their branch are mostly blocked; a branch without labels says nothing. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -50,35 +50,37 @@ def path_template(path: Column, children: int = LEVELS) -> Column:
     return F.when(F.size(general) > children, F.concat(F.slice(general, 1, children), F.array(F.lit("**")))).otherwise(general)
 
 
-def branch_purity(urls: DataFrame, max_children: int, prior_urls: float, min_z: float) -> DataFrame:
+def branch_purity(urls: DataFrame, max_children: int, prior_urls: float, min_z: float, min_labelled: int = 5) -> DataFrame:
     """(host, template, purity) for (host, template, blocked) rows, ``blocked`` being null without a label.
 
-    From the root down, a branch's share of blocked URLs is smoothed with its parent's
-    as if that had been seen ``prior_urls`` times. A branch that lies within ``min_z``
+    From the root down, the share of blocked URLs among a branch's labelled ones is smoothed with
+    its parent's as if that had been seen ``prior_urls`` times. A branch that lies within ``min_z``
     standard errors of its parent, or a sparse one of more than ``max_children``
-    siblings, is merged: it keeps the parent's share.
+    siblings, is merged: it keeps the parent's share. Any other branch with fewer than
+    ``min_labelled`` labels has no share.
     """
     counts = stored(urls.groupBy("host", "template").agg(
-        F.count("*").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")), "url-tree")
-    overall = counts.agg((F.sum("blocked") / F.sum("n")).alias("share")).first()["share"] or 0.0
-    paths = (counts.select("host", "template", "n", "blocked", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level"))
+        F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")), "url-tree")
+    overall = counts.agg(F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("share")).first()["share"] or 0.0
+    paths = (counts.select("host", "template", "n", "labelled", "blocked", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level"))
              .withColumn("branch", F.slice("template", F.lit(1), F.col("level"))))
-    nodes = stored(paths.groupBy("host", "branch").agg(F.sum("n").alias("n_branch"), F.sum("blocked").alias("b_branch"))
+    nodes = stored(paths.groupBy("host", "branch").agg(F.sum("n").alias("n_branch"), F.sum("labelled").alias("l_branch"), F.sum("blocked").alias("b_branch"))
                    .withColumn("parent", F.slice("branch", F.lit(1), F.greatest(F.size("branch") - 1, F.lit(0)))), "url-tree")
     children = nodes.groupBy("host", "parent").agg(F.count("*").alias("n_children"), F.sum("n_branch").alias("n_parent"))
     sparse = (F.col("n_children") > max_children) & (F.col("n_branch") * max_children < F.col("n_parent"))
-    seen = nodes.join(children, ["host", "parent"]).select("host", "branch", "n_branch", "b_branch", sparse.alias("sparse"))
+    seen = nodes.join(children, ["host", "parent"]).select("host", "branch", "l_branch", "b_branch", sparse.alias("sparse"))
 
     def step(above: Column, node: Column) -> Column:
-        share = node["b_branch"] / node["n_branch"]
-        error = F.sqrt(F.greatest(above * (1 - above), F.lit(1e-4)) / node["n_branch"])
-        merged = node["sparse"] | (F.abs(share - above) < min_z * error)
-        return F.when(merged, above).otherwise((node["b_branch"] + prior_urls * above) / (node["n_branch"] + prior_urls))
+        usual = F.coalesce(above, F.lit(float(overall)))
+        error = F.sqrt(F.greatest(usual * (1 - usual), F.lit(1e-4)) / node["l_branch"])
+        similar = F.abs(node["b_branch"] / node["l_branch"] - usual) < min_z * error
+        return (F.when(node["sparse"], above).when(node["l_branch"] < min_labelled, F.lit(None))
+                .when(similar, usual).otherwise((node["b_branch"] + prior_urls * usual) / (node["l_branch"] + prior_urls)))
 
     # At most LEVELS + 2 branches lie on a path.
     return (paths.select("host", "template", "level", "branch").join(seen, ["host", "branch"])
             .groupBy("host", "template")
-            .agg(F.array_sort(F.collect_list(F.struct("level", "n_branch", "b_branch", "sparse"))).alias("path"))
+            .agg(F.array_sort(F.collect_list(F.struct("level", "l_branch", "b_branch", "sparse"))).alias("path"))
             .select("host", "template", F.aggregate("path", F.lit(float(overall)), step).alias("purity")))
 
 

@@ -389,3 +389,23 @@ def test_urls_by_rule_and_by_template(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("b:", "//c/d", None, "allow")]
     assert found[10][2:] == (None, "block") and found[50][2:] == (None, "allow") and len(found) == len(urls)
     assert url_filters.judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_labelled_urls_decide_about_their_branch_alone(spark):
+    """40 of 100 URLs of one template are labelled, all as blocked; the host's other branch has no labels."""
+    urls = [f"http://shop.test/bad/{i}" for i in range(100)] + [f"http://shop.test/good/{i}" for i in range(100)]
+    rules = [("shop.test", f"/bad/{i}", "block") for i in range(60, 100)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id for r in url_filters.judge_urls(table, rules).where("verdict = 'block'").collect()} == set(range(100))
+
+
+def test_slices_of_a_source_are_even(spark, monkeypatch):
+    """Ranks spread evenly, also for a source of which hardly anything or nearly all is drawn."""
+    rows = [(i, "w " * (1 + i % 3), source) for source in "abc" for i in range(3000)]
+    ranks = {}
+    monkeypatch.setattr(mixing, "draw_words", lambda docs: ranks.setdefault("seen", docs))
+    monkeypatch.setattr(mixing, "FILLS", 1)
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixing.mix_sources(table, weights=(1, 20, 3), share=1.4)
+    counts = ranks["seen"].groupBy("source", F.floor(F.col("rank") * 10).alias("slice")).count().collect()
+    assert len(counts) == 30 and max(r["count"] for r in counts) < 400
