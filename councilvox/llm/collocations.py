@@ -30,7 +30,7 @@ from .common import own_columns, prepare_workers, small_side, stored
 BREAKS = b".,;:!?\n\v\f\r"
 # A byte that UTF-8 never has stands between pieces of text.
 BREAK = b"\xff"
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 TILE = 1024                 # words on each side of a tile
 DENSE_SHARE = 1 / 16        # pairs for each cell from which on a tile is counted densely
 

@@ -27,11 +27,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new folder of the shared work area and read back.
 
     Later steps read the files instead of computing ``df`` again, also after an
-    executor was lost.
+    executor was lost. Nothing needs the shuffle files behind ``df`` then. Spark deletes them
+    once the session's garbage collector finds their plan unused, so it is asked to look.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
     df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
