@@ -124,6 +124,42 @@ def is_riff_wave(content: Column) -> Column:
             & (F.substring(content, 9, 4) == F.lit(bytearray(b"WAVE"))))
 
 
+# A canonical header: RIFF, one 16-byte "fmt " chunk, then the data chunk's id and size.
+PLAIN_HEADER_BYTES = 44
+
+
+def little_endian(content: Column, offset: int, size: int) -> Column:
+    """The unsigned number of ``size`` bytes at ``offset`` of a binary column."""
+    digits = [F.hex(F.substring(content, offset + i + 1, 1)) for i in reversed(range(size))]
+    return F.conv(F.concat(*digits), 16, 10).cast("long")
+
+
+def little_endian_bytes(value: Column) -> Column:
+    """``value`` as an unsigned 32-bit number's four bytes."""
+    digits = F.lpad(F.hex(value.cast("long")), 8, "0")
+    return F.unhex(F.concat(*[F.substring(digits, i, 2) for i in (7, 5, 3, 1)]))
+
+
+def is_plain_mono(content: Column) -> Column:
+    """True for readable mono 16-bit PCM files with a canonical header, whose frames start at byte 44."""
+    rate, data_bytes = little_endian(content, 24, 4), little_endian(content, 40, 4)
+    return (is_riff_wave(content)
+            & (F.substring(content, 13, 4) == F.lit(bytearray(b"fmt "))) & (little_endian(content, 16, 4) == 16)
+            & (F.substring(content, 37, 4) == F.lit(bytearray(b"data")))
+            & (little_endian(content, 20, 2) == 1) & (little_endian(content, 22, 2) == 1)
+            & (little_endian(content, 34, 2) == 16) & (rate > 0) & (rate < 1 << 31)
+            & (data_bytes + PLAIN_HEADER_BYTES <= F.octet_length(content)))
+
+
+def plain_header(rate: Column, data_bytes: Column) -> Column:
+    """The canonical header of a mono 16-bit PCM file, as :func:`encode_wav` writes it."""
+    def fixed(text: bytes) -> Column:
+        return F.lit(bytearray(text))
+    return F.concat(fixed(b"RIFF"), little_endian_bytes(data_bytes + 36), fixed(b"WAVEfmt " + struct.pack("<IHH", 16, 1, 1)),
+                    little_endian_bytes(rate), little_endian_bytes(rate * 2), fixed(struct.pack("<HH", 2, 16) + b"data"),
+                    little_endian_bytes(data_bytes))
+
+
 def encode_wav(samples: np.ndarray, sample_rate: int) -> bytes:
     """A mono 16-bit PCM WAV file holding ``samples``."""
     data = samples.astype("<i2").tobytes()
@@ -157,10 +193,3 @@ def decode_mono(content: bytes) -> tuple[np.ndarray, int] | None:
         total = frames[0::2].astype(np.int32) + frames[1::2].astype(np.int32)
         frames = (np.sign(total) * (np.abs(total) // 2)).astype(np.int16)
     return frames.astype(np.int16), int(head["sample_rate"])
-
-
-def frame_range(start_ms: int, end_ms: int, rate: int, n_frames: int) -> tuple[int, int]:
-    """First and one-past-last frame of ``[start_ms, end_ms)`` at ``rate``, clipped to the file."""
-    first = (start_ms * rate) // 1000
-    last = (end_ms * rate) // 1000
-    return min(first, n_frames), min(last, n_frames)

@@ -1,5 +1,6 @@
 import io
 import json
+import struct
 import wave
 
 import numpy as np
@@ -44,6 +45,31 @@ def test_cut_audio_frames_and_stereo_mean(spark):
     assert out["x0"].error == "unreadable_audio"
 
 
+def test_cut_audio_reads_every_header_layout(spark):
+    """Made-up mono files: canonical, with a block before the data, with an odd data size, and cut short."""
+    samples = np.arange(-500, 500, dtype=np.int16)
+    plain = wav_bytes(samples, 8000)
+    listed = plain[:36] + b"LIST" + struct.pack("<I", 3) + b"abc\0" + plain[36:]
+    odd = plain[:40] + struct.pack("<I", 1999) + plain[44:]
+    contents = {"plain": plain, "listed": listed, "odd": odd, "short": plain[:-2], "head": plain[:40], "empty": b"", "none": None}
+    files = spark.createDataFrame([(name, c and bytearray(c)) for name, c in contents.items()], "path string, content binary")
+    spans = [(0, 50), (100, 125), (120, 400), (300, 400)]
+    chunks = spark.createDataFrame([(f"{name}:{i}", name, a, b, i) for name in contents for i, (a, b) in enumerate(spans)],
+                                   "chunk_id string, audio_path string, start_ms long, end_ms long, place int")
+    out = cut_audio(chunks, files, carry=["place", "audio_path"])
+    assert out.columns == ["audio_path", "place", "chunk_id", "sample_rate", "n_samples", "audio", "error"]
+    rows = out.collect()
+    assert len(rows) == len(contents) * len(spans)
+    for r in rows:
+        if r.audio_path in ("plain", "listed", "odd"):
+            whole = samples[:999] if r.audio_path == "odd" else samples
+            start, end = (8 * ms for ms in spans[r.place])
+            assert bytes(r.audio) == wav_bytes(whole[start:end], 8000) and r.n_samples == len(whole[start:end])
+            assert r.sample_rate == 8000 and r.error is None
+        else:
+            assert (r.sample_rate, r.n_samples, r.audio, r.error) == (None, None, None, "unreadable_audio")
+
+
 def _tone_dataset(spark, n_per_speaker=40):
     rows = []
     for label, freq in SPEAKERS.items():
