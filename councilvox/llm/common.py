@@ -23,16 +23,29 @@ def prepare_workers(spark: SparkSession) -> None:
     cap_arrow_batches(spark, TEXT_BATCH_BYTES)
 
 
+# Spark then deletes a query's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new folder of the shared work area and read back.
 
     Later steps read the files instead of computing ``df`` again, also after an
-    executor was lost. Nothing needs the shuffle files behind ``df`` then. Spark deletes them
-    once the session's garbage collector finds their plan unused, so it is asked to look.
+    executor was lost. So nothing needs the shuffle files behind ``df`` any more, and they
+    are deleted at once. The setting holds for this write only: a query whose result is
+    collected twice would have to shuffle again.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 

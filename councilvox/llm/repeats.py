@@ -9,7 +9,8 @@ sample of places stands for all, as sampled suffixes do in induced sorting:
   have equal anchors, and the strings around one anchor form one short section.
 * Anchors whose sections are all equal are settled whole: all but the earliest are removed.
 * Around other repeated anchors, where passages begin, end or vary, the earliest of each
-  kind of section is cut into its strings, and each string's earliest occurrence decides.
+  kind of section is cut into pieces by the distance to the anchor. What the strings of a
+  piece share takes the anchor's part, so only pieces at a change are cut into single strings.
 
 Positions and hashes are grouped by Spark's sort and aggregation, which spill to disk and
 combine equal ones before they are shuffled. No step holds all places of an anchor.
@@ -18,6 +19,7 @@ combine equal ones before they are shuffled. No step holds all places of an anch
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,25 @@ FACTOR = 0x9E3779B97F4A7C15
 MIX = 0xD6E8FEB86659FD93
 # Bytes looked at at once; longer texts are cut into overlapping stretches.
 STRETCH = 1 << 20
+PLACE_BITS = np.uint64(22)
+# Strings in a piece of a section that varies.
+PIECE = 8
+
+
+@cache
+def _powers_below(factor: int, bits: int) -> np.ndarray:
+    return np.concatenate([[np.uint64(1)], np.cumprod(np.full((1 << bits) - 1, factor, np.uint64))])
 
 
 def powers(factor: int, n: int) -> np.ndarray:
     """``factor`` to the power of 0, 1, ... n - 1, modulo 2 to the 64."""
-    return np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n - 1, 0), factor, np.uint64))])[:n]
+    # A stretch has few more than 2 ** 20 bytes, so a worker keeps few and small tables.
+    return _powers_below(factor, max(n.bit_length(), 16))[:n]
+
+
+@cache
+def inverse_of(factor: int) -> int:
+    return pow(factor, -1, 1 << 64)
 
 
 def prefix_hashes(data: np.ndarray, factor: int) -> np.ndarray:
@@ -47,32 +63,30 @@ def prefix_hashes(data: np.ndarray, factor: int) -> np.ndarray:
 
 def section_hashes(sums: np.ndarray, factor: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the sections [start, end), equal for equal bytes wherever they stand."""
-    inverse = powers(pow(factor, -1, 1 << 64), len(sums))
+    inverse = powers(inverse_of(factor), len(sums))
     mixed = (sums[end] - sums[start]) * inverse[start]
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(MIX)
     return mixed ^ mixed >> np.uint64(29)
 
 
-def sections(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(start, end, anchor, key) of every section: the strings of ``length`` bytes that share an anchor.
+def sections(length: int, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, end, anchor) of every section: the strings of ``length`` bytes that share an anchor.
 
     The strings starting in [start, end - length] are those of the section.
     """
-    sums = prefix_hashes(data, FACTOR)
-    at = np.arange(len(data) - KEY + 1)
-    keys = section_hashes(sums, FACTOR, at, at + KEY)
-    # Smallest key in each window of keys; the leftmost of equals. Doubling covers any width.
-    width = length - KEY + 1
-    best, span = at.copy(), 1
+    at = np.arange(len(sums) - KEY)
+    # A place in the low bits makes the leftmost of equal keys the smallest. Doubling covers any width.
+    best = section_hashes(sums, FACTOR, at, at + KEY) >> PLACE_BITS << PLACE_BITS | at.astype(np.uint64)
+    width, span = length - KEY + 1, 1
     while span < width:
         step = min(span, width - span)
-        left, right = best[:-step], best[step:]
-        best = np.where(keys[right] < keys[left], right, left)
+        best = np.minimum(best[:-step], best[step:])
         span += step
+    best = (best & (np.uint64(1) << PLACE_BITS) - np.uint64(1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], best[1:] != best[:-1]]))
     last = np.concatenate([first[1:], [len(best)]]) - 1
-    return first, last + length, best[first], keys[best[first]]
+    return first, last + length, best[first]
 
 
 def stretches(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,34 +108,45 @@ def in_batches(pieces: Iterator[tuple[np.ndarray, ...]], names: list[str], rows:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names)
 
 
-def _find_sections(length: int):
+def pieces_of(start: np.ndarray, end: np.ndarray, anchor: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """(start, end, anchor, group) of the sections' strings in groups of ``width`` distances to the anchor."""
+    nearest, farthest = anchor - (end - length), anchor - start
+    counts = farthest // width - nearest // width + 1
+    row = np.repeat(np.arange(len(start)), counts)
+    group = (nearest // width)[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    first = anchor[row] - np.minimum(farthest[row], (group + 1) * width - 1)
+    last = anchor[row] - np.maximum(nearest[row], group * width)
+    return first, last + length, anchor[row], group
+
+
+def _find_pieces(length: int, width: int):
+    """Hashes of what all strings of a piece share (``key``) and of the whole piece, for all sections or the ``open`` ones."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            for doc_id, version, text in zip(*(batch[name].to_pylist() for name in ("doc_id", "version", "text"))):
+            given = batch["open"] if "open" in batch.schema.names else [None] * len(batch)
+            for doc_id, version, text, known in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"].to_pylist(), given):
+                if known is not None:
+                    fields = known.values.flatten()
+                    places = np.stack([field.to_numpy().astype(np.int64) for field in fields])
                 for offset, data in stretches(np.frombuffer(text.encode(), np.uint8), length):
-                    start, end, anchor, key = sections(data, length)
-                    # The section's bytes and where its anchor stands: equal only for equal surroundings.
+                    sums = prefix_hashes(data, FACTOR)
+                    if known is None:
+                        start, end, anchor = sections(length, sums)
+                    else:
+                        start, n, anchor = places[:, places[0] // STRETCH == offset // STRETCH]
+                        start, end, anchor = start - offset, start - offset + n, anchor - offset
+                    if not len(start):
+                        continue
+                    start, end, anchor, group = pieces_of(start, end, anchor, length, width)
+                    near = anchor - group * width
+                    key = section_hashes(sums, FACTOR, near, near - width + 1 + length) + group.astype(np.uint64) * np.uint64(MIX)
+                    # The piece's bytes and where its anchor stands: equal only for equal surroundings.
                     whole = section_hashes(prefix_hashes(data, FACTOR + 2), FACTOR + 2, start, end)
                     whole += (anchor - start).astype(np.uint64) * np.uint64(MIX) + (end - start).astype(np.uint64)
-                    yield np.full(len(start), doc_id), np.full(len(start), version), start + offset, (end - start).astype(np.int32), key.view(np.int64), whole.view(np.int64)
-
-    return lambda batches: in_batches(pieces(batches), ["doc_id", "version", "start", "n", "key", "section"])
-
-
-def _hash_strings(length: int):
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                starts = np.array([found["start"] for found in row["open"]])
-                counts = np.array([found["n"] for found in row["open"]]) - length + 1
-                wanted = np.unique(np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
-                for offset, data in stretches(np.frombuffer(row["text"].encode(), np.uint8), length):
-                    at = wanted[(wanted >= offset) & (wanted < offset + STRETCH)] - offset
-                    if len(at):
-                        hashes = [section_hashes(prefix_hashes(data, f), f, at, at + length).view(np.int64) for f in (FACTOR, FACTOR + 2)]
-                        yield np.full(len(at), row["doc_id"]), np.full(len(at), row["version"]), at + offset, *hashes
+                    yield (np.full(len(start), doc_id), np.full(len(start), version), start + offset, (end - start).astype(np.int32), anchor + offset,
+                           key.view(np.int64), whole.view(np.int64))
 
-    return lambda batches: in_batches(pieces(batches), ["doc_id", "version", "start", "key", "section"])
+    return lambda batches: in_batches(pieces(batches), ["doc_id", "version", "start", "n", "anchor", "key", "section"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,22 +172,29 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     Texts of one ``doc_id`` are told apart by ``version``.
     """
     place = F.struct("doc_id", "version", "start")
-    found = texts.where(F.octet_length("text") >= length).mapInArrow(_find_sections(length), "doc_id long, version long, start long, n int, key long, section long")
-    repeated = (found.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                         F.min("section").alias("low"), F.max("section").alias("high"))
-                .where(F.col("first") < F.col("last")).select("key", "first", (F.col("low") == F.col("high")).alias("settled")))
-    known = stored(found.join(repeated, "key").where(~F.col("settled") | (place > F.col("first")))
-                   .select("doc_id", "version", "start", "n", "key", "section", "settled"), "repeats")
-    # Of equal sections around a varying anchor, again only the earliest is still open.
-    varying = known.where(~F.col("settled"))
-    firsts = varying.groupBy("key", "section").agg(F.min(place).alias("first"))
-    placed = stored(varying.join(firsts, ["key", "section"]).select("doc_id", "version", "start", "n", (place > F.col("first")).alias("settled")), "repeats")
-    still_open = placed.where(~F.col("settled")).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("open"))
-    strings = stored(texts.join(still_open, ["doc_id", "version"]).mapInArrow(_hash_strings(length), "doc_id long, version long, start long, key long, section long"), "repeats")
-    earliest = (strings.groupBy("key", "section").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where(F.col("first") < F.col("last")).select("key", "section", "first"))
-    later = strings.join(earliest, ["key", "section"]).where(place > F.col("first")).select("doc_id", "version", "start", F.lit(length).alias("n"))
-    return known.select("doc_id", "version", "start", "n", "settled").where("settled").union(placed.where("settled")).select("doc_id", "version", "start", "n").union(later)
+    piece = ["doc_id", "version", "start", "n", "anchor"]
+    removed, still_open = [], None
+    for width in (length - KEY + 1, PIECE, 1):
+        looked_at = texts.where(F.octet_length("text") >= length) if still_open is None else texts.join(still_open, ["doc_id", "version"])
+        found = looked_at.mapInArrow(_find_pieces(length, width), "doc_id long, version long, start long, n int, anchor long, key long, section long")
+        if still_open is not None:
+            found = stored(found, "repeats")
+        # Single strings with one key are equal; two hashes tell them apart.
+        keys = ["key"] if width > 1 else ["key", "section"]
+        repeated = (found.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                             (F.min("section") == F.max("section")).alias("settled"))
+                    .where(F.col("first") < F.col("last")).select(*keys, "first", "settled"))
+        known = stored(found.join(repeated, keys).where(~F.col("settled") | (place > F.col("first")))
+                       .select(*piece, "key", "section", "settled"), "repeats")
+        removed.append(known.where("settled"))
+        if width > 1:
+            # Of equal pieces that vary around what they share, again only the earliest is still open.
+            varying = known.where(~F.col("settled"))
+            firsts = varying.groupBy("key", "section").agg(F.min(place).alias("first"))
+            placed = stored(varying.join(firsts, ["key", "section"]).select(*piece, (place > F.col("first")).alias("settled")), "repeats")
+            removed.append(placed.where("settled"))
+            still_open = placed.where(~F.col("settled")).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "anchor")).alias("open"))
+    return reduce(DataFrame.union, [spans.select("doc_id", "version", "start", "n") for spans in removed])
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

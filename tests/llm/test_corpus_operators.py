@@ -207,6 +207,23 @@ def test_repeats_equal_brute_force(docs, texts):
     assert repeats.remove_repeats(_empty(docs)).count() == 0
 
 
+def test_repeats_around_changes_store_few_strings(spark, monkeypatch):
+    """A changed copy is compared piece by piece; only pieces at a change are cut into strings. The texts are made up."""
+    rng, rows, kept = random.Random(5), [], repeats.stored
+    text = "".join(rng.choices("abcdefgh", k=40_000))
+    changed = "".join("#" if i % 400 == 399 else c for i, c in enumerate(text))
+
+    def counted(df, job):
+        written = kept(df, job)
+        rows.append(written.count())
+        return written
+
+    monkeypatch.setattr(repeats, "stored", counted)
+    found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame([(1, text), (2, changed)], "doc_id long, text string")).collect()}
+    assert found[1].n_removed == 0 and bytes(found[2].kept) == b"#" * 100
+    assert sum(rows) < 15_000
+
+
 def test_repeats_in_texts_that_share_an_id(spark):
     """Texts of one id or of none are documents of their own; only equal rows are one document."""
     rng = random.Random(8)
