@@ -3,7 +3,8 @@
 Scores arrive in long form (one row per chunk and candidate label), which is
 what a classifier's probability vector becomes after ``posexplode``; every step
 here is a partial aggregation followed by a top-1 choice, so no group larger
-than one sentence or one label pair is ever gathered.
+than one sentence or one label pair is ever gathered. A scorer with very many
+labels can give all scores of a sentence in one row instead, which need no shuffle.
 """
 
 from __future__ import annotations
@@ -35,18 +36,35 @@ def top_label(label_scores: DataFrame, keys: list[str], score_col: str = "score"
         *keys, F.col("b.label").alias("label"), F.col(f"b.{score_col}").alias(score_col))
 
 
+def top_label_of_rows(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` group: the label with the highest mean score over its chunks, ties to the smaller label.
+
+    ``labels`` lists a row's labels and ``scores`` has an array of their scores for each chunk. A group's
+    labels may be spread over several rows. Only the best label of each row is shuffled.
+    """
+    none = F.transform("labels", lambda _: F.lit(0.0))
+    sums = F.aggregate("scores", none, lambda total, chunk: F.zip_with(total, chunk, lambda a, b: a + b))
+    best = F.array_min(F.zip_with("labels", sums, lambda label, total: F.struct((-total).alias("neg"), label.alias("label"))))
+    return (scores.select(*keys, best.alias("best"), F.size("scores").alias("n"))
+            .groupBy(*keys).agg(F.min("best").alias("best"), F.max("n").alias("n"))
+            .select(*keys, F.col("best.label").alias("label"), (-F.col("best.neg") / F.col("n")).alias("score")))
+
+
 def annotate_transcripts(sentences: DataFrame, chunk_scores: DataFrame,
                          min_confidence: float = 0.0) -> DataFrame:
     """Every sentence with the label of highest mean chunk probability.
 
-    ``chunk_scores``: ``session_id, sentence_index, chunk_index, label, score``.
+    ``chunk_scores``: ``session_id, sentence_index, chunk_index, label, score``, or
+    ``session_id, sentence_index, labels, scores`` (see :func:`top_label_of_rows`).
     The speaker is null when the sentence has no chunk or the best mean is below
     ``min_confidence``; existing names are replaced and all sentences are kept.
     """
     keys = ["session_id", "sentence_index"]
-    # Every chunk has a score for every label, so one aggregation reads the scores once.
-    means = chunk_scores.groupBy(*keys, "label").agg(F.avg("score").alias("score"))
-    best = top_label(means, keys)
+    if "scores" in chunk_scores.columns:
+        best = top_label_of_rows(chunk_scores, keys)
+    else:
+        # Every chunk has a score for every label, so one aggregation reads the scores once.
+        best = top_label(chunk_scores.groupBy(*keys, "label").agg(F.avg("score").alias("score")), keys)
     keep = best.filter(F.col("score") >= F.lit(min_confidence))
     out = sentences.drop("speaker_name").join(keep, keys, "left")
     return out.select("session_id", "sentence_index", "start_ms", "end_ms", "text",

@@ -87,3 +87,18 @@ def test_annotation_agreement_counts_hand_labels_only(spark):
     assert (loose.n_labelled, loose.n_annotated, loose.n_agree) == (3, 2, 1)
     assert loose.agreement == pytest.approx(1 / 3)
     assert scoring.annotation_agreement(hand, annotated, exact=True).collect()[0].n_agree == 0
+
+
+def test_sentence_scores_in_rows_equal_long_ones(spark):
+    """Scores given in one row for each sentence and block of labels choose the speaker that single rows choose."""
+    sentences = spark.createDataFrame([("s", i, 0, 4000, "hello", None) for i in range(4)],
+                                      "session_id string, sentence_index int, start_ms long, end_ms long, text string, speaker_name string")
+    blocks = [("s", 0, ["b", "a"], [[0.25, 0.25], [0.5, 0.25]]), ("s", 0, ["c"], [[0.5], [0.25]]),
+              ("s", 1, ["b", "a"], [[0.125, 0.5]]), ("s", 1, ["c"], [[0.375]]), ("s", 2, ["b", "a"], [[0.5, 0.5]])]
+    wide = spark.createDataFrame(blocks, "session_id string, sentence_index int, labels array<string>, scores array<array<double>>")
+    long = spark.createDataFrame([(s, i, k, label, score) for s, i, labels, chunks in blocks for k, chunk in enumerate(chunks) for label, score in zip(labels, chunk)],
+                                 "session_id string, sentence_index int, chunk_index int, label string, score double")
+    for least, first in ((0.0, ("b", 0.375)), (0.4, (None, None))):
+        found, expected = (sorted(scoring.annotate_transcripts(sentences, scores, least).collect()) for scores in (wide, long))
+        assert found == expected
+        assert [(r.speaker_name, r.score) for r in found] == [first, ("a", 0.5), ("a", 0.5), (None, None)]
