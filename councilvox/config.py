@@ -122,7 +122,8 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _SHIPPED.add(key)
 
 
-ARROW_BATCH_BYTES = 64 * 1024 * 1024
+# Python objects made from a batch take many times its bytes, and an executor has a worker for each core.
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def cap_arrow_batches(spark: SparkSession | None = None, max_bytes: int = ARROW_BATCH_BYTES) -> None:
