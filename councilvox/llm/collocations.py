@@ -156,7 +156,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
     The first has lang, size, id, left, right (ids of the phrases without their last and first word), phrase, last
     (its last word) and n; the second lang and total.
     """
-    numbered = stored(texts.mapInArrow(_number_words, "block long, lang string, numbers binary, words array<struct<word:string,n:long>>"), "phrases")
+    numbered = stored(texts.mapInArrow(_number_words, "block long, lang string, numbers binary, words array<struct<word:string,n:long>>"), "phrases", large_rows=True)
     words = stored(numbered.select("lang", F.inline("words")).groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrases")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     nothing = F.lit(0).cast("long")
@@ -164,7 +164,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
                    .select("lang", F.lit(1).alias("size"), "id", nothing.alias("left"), nothing.alias("right"), F.col("word").alias("phrase"), F.col("word").alias("last"), "n"), "phrases")
     found = (numbered.select("block", "lang", F.posexplode("words.word").alias("place", "phrase")).join(small_side(level.select("lang", "phrase", "id")), ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("found")))
-    blocks = stored(numbered.select("block", "lang", "numbers").join(found, "block", "left").select("block", "lang", "numbers", "found").mapInArrow(_renumber_words, BLOCK), "phrases")
+    blocks = stored(numbered.select("block", "lang", "numbers").join(found, "block", "left").select("block", "lang", "numbers", "found").mapInArrow(_renumber_words, BLOCK), "phrases", large_rows=True)
     every = level
     for size in range(2, longest + 1):
         pairs = stored(blocks.mapInArrow(_count_neighbours, "block long, lang string, left long, right long, n long"), "phrases")
@@ -179,7 +179,7 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
             found = (pairs.select("block", "lang", "left", "right").join(small_side(ranked.select("lang", "left", "right", "id")), ["lang", "left", "right"])
                      .groupBy("block").agg(F.collect_list(F.struct("left", "right", "id")).alias("found")))
             # Blocks without frequent pairs have nothing longer either.
-            blocks = stored(blocks.join(found, "block").select("block", "lang", "ids", "found").mapInArrow(_renumber_pairs, BLOCK), "phrases")
+            blocks = stored(blocks.join(found, "block").select("block", "lang", "ids", "found").mapInArrow(_renumber_pairs, BLOCK), "phrases", large_rows=True)
     return every, totals
 
 

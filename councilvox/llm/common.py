@@ -27,20 +27,27 @@ def prepare_workers(spark: SparkSession) -> None:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+# Parquet looks at the size of a page or row group only after 100 rows, and a page is compressed in one piece.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(16 * 1024 * 1024)}
+
+
+def stored(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
     """``df`` written once to a new folder of the shared work area and read back.
 
     Later steps read the files instead of computing ``df`` again, also after an
     executor was lost. So nothing needs the shuffle files behind ``df`` any more, and they
     are deleted at once. The setting holds for this write only: a query whose result is
     collected twice would have to shuffle again.
+
+    With ``large_rows``, for rows of megabytes, the files have pages of single rows and small row groups, so
+    that tasks hold a few rows at a time and not a whole file.
     """
     spark = df.sparkSession
     path = work_dir(spark, job)
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     finally:
         if before is None:
             spark.conf.unset(FREE_SHUFFLES)

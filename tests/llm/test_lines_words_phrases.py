@@ -5,9 +5,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from councilvox.config import local_path
 from councilvox.llm import collocations, common_lines, spelling
+from councilvox.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, n int, word string, last string"
 WORDS = ["council", "members", "vote", "on", "the", "budget", "été", "straße", "of", "Parks"]
@@ -151,3 +155,12 @@ def test_scores_of_huge_counts_are_exact(spark):
     n, a, l, r = 9 * 10**12 + 7, 10**11 + 3, 3 * 10**11 + 1, 4 * 10**11 + 9
     phrases = spark.createDataFrame([("en", 1, 1, "a", l), ("en", 1, 2, "b", r), ("en", 2, 1, "a b", a)], "lang string, size int, id long, phrase string, n long")
     assert collocations.score_phrases(phrases, spark.createDataFrame([("en", n)], "lang string, total long")).first()["score"] == 1000 * a * n // (l * r)
+
+
+def test_a_file_of_large_rows_is_read_in_small_parts(spark):
+    data = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8_000)), lambda n: F.sha2(F.concat("id", F.lit(":"), n), 512)), "")
+    large = spark.range(40, numPartitions=1).withColumn("data", data)
+    table = stored(large, "large-rows", large_rows=True)
+    (file,) = (pq.ParquetFile(local_path(path)) for path in table.inputFiles())
+    assert max(file.metadata.row_group(at).num_rows for at in range(file.num_row_groups)) < 20
+    assert table.exceptAll(large).isEmpty() and table.count() == 40
