@@ -62,7 +62,7 @@ def split_words(text: str | None) -> list[str]:
 
 def pack(numbers: np.ndarray) -> bytes:
     """Differences of the numbers, all low bytes first and all high bytes last, which compresses well."""
-    return np.diff(numbers.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return np.diff(numbers.astype("<u4", copy=False), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
@@ -79,9 +79,11 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def block() -> pa.RecordBatch:
         sizes = np.array([len(found) for found in texts], np.int32)
+        ordinary, toxic = by_class = np.zeros((2, len(known)), np.int64)
+        for label, found in zip(labels, texts):
+            if label in (0, 1):
+                np.add.at(by_class[label], found, 1)
         numbers = np.concatenate(texts)
-        marks = np.repeat(np.array([-1 if label is None else label for label in labels]), sizes)
-        toxic, ordinary = (np.bincount(numbers[marks == label], minlength=len(known)) for label in (1, 0))
         words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()), pa.array(toxic), pa.array(ordinary)], fields=list(word))
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), whole(pa.array(doc_ids, pa.int64())), whole(pa.array(sizes)),
@@ -96,7 +98,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             words = split_words(text)
             doc_ids.append(doc_id)
             labels.append(label)
-            texts.append(np.sort(np.fromiter(map(known.__getitem__, words), np.int64, len(words))))
+            texts.append(np.sort(np.fromiter(map(known.__getitem__, words), np.uint32, len(words))))
             characters += len(text or "")
             if characters >= BLOCK_CHARACTERS:
                 yield block()
@@ -180,13 +182,14 @@ def text_evidence(texts: DataFrame) -> DataFrame:
 
     Rows without a label only add to the shared counts.
     """
-    blocks = stored(texts.select("doc_id", "text", "toxic").mapInArrow(_number_words, BLOCKS), "toxicity")
+    blocks = stored(texts.select("doc_id", "text", "toxic").mapInArrow(_number_words, BLOCKS), "toxicity", large_rows=True)
     words = stored(blocks.select(F.inline("words")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity")
     runs = stored(run_evidence(count_runs(words)), "toxicity")
-    judged = (words.select("word", F.explode(longest_runs(F.col("word"))).alias("run")).join(small_side(runs, BROADCAST_RUNS), "run")
-              .groupBy("word").agg(F.sum("evidence").alias("evidence")))
-    places = (blocks.select("block", F.posexplode("words.word").alias("place", "word")).join(judged, "word")
-              .groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places")))
+    # Each shuffle ends in a table of its own, so that its files are gone before the next one.
+    judged = stored(words.select("word", F.explode(longest_runs(F.col("word"))).alias("run")).join(small_side(runs, BROADCAST_RUNS), "run")
+                    .groupBy("word").agg(F.sum("evidence").alias("evidence")), "toxicity")
+    found = stored(blocks.select("block", F.posexplode("words.word").alias("place", "word")).join(judged, "word").select("block", "place", "evidence"), "toxicity")
+    places = found.groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places"))
     return (blocks.select("block", "doc_ids", "sizes", "numbers").join(places, "block", "left").select("doc_ids", "sizes", "numbers", "places")
             .mapInArrow(_judge_texts, "doc_id long, mean double, strongest double"))
 
