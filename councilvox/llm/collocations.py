@@ -7,15 +7,17 @@ sorted and counted in runs. Only frequent pairs go on: they are numbered by freq
 of overlapping phrases is a phrase one word longer, counted the same way. A phrase cannot
 be frequent unless both of its parts are, so nothing is missed.
 
-Texts are kept in blocks of numbers. Each block counts its own pairs; Spark adds them up and
-gives each block the new numbers of the pairs it has.
+Texts are kept in blocks of numbers. Each block counts its own pairs and Spark adds them up. The
+frequent ones go into sorted arrays, in which every block looks up the new numbers of its pairs.
 """
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -23,9 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import work_dir
 from ..functions.ranking import row_number_within
+from ..sinks.files import read_bytes, write_bytes_atomic
 from ..sources.tables import read_table
-from .common import own_columns, prepare_workers, small_side, stored
+from .common import discard, own_columns, prepare_workers, small_side, stored
 
 BREAKS = b".,;:!?\n\v\f\r"
 # A byte that UTF-8 never has stands between pieces of text.
@@ -33,6 +37,8 @@ BREAK = b"\xff"
 BLOCK_BYTES = 4_000_000
 TILE = 1024                 # words on each side of a tile
 DENSE_SHARE = 1 / 16        # pairs for each cell from which on a tile is counted densely
+SHARD_PAIRS = 1_000_000     # frequent pairs in a file, 12 bytes each
+KEPT_SHARDS = 8             # files that a worker keeps between lookups
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -108,15 +114,13 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, lang, ids in zip(*(batch[name] for name in ("block", "lang", "ids"))):
+        for lang, ids in zip(batch["lang"], batch["ids"]):
             ids = unpack(ids.as_py())
             both = (ids[:-1] > 0) & (ids[1:] > 0)
             left, right, n = count_pairs(ids[:-1][both], ids[1:][both])
             for at in range(0, len(n), 1 << 17):
                 part = slice(at, at + (1 << 17))
-                size = len(n[part])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(size, block.as_py())), pa.array([lang.as_py()] * size, pa.string()), *(pa.array(column[part]) for column in (left, right, n))],
-                                                 ["block", "lang", "left", "right", "n"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n[part])), *(pa.array(column[part]) for column in (left, right, n))], ["lang", "left", "right", "n"])
 
 
 def _renumber_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,27 +131,58 @@ def _renumber_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             new = np.zeros(int(numbers.max(initial=0)) + 1, np.uint32)
             if found is not None and len(found):
                 new[found.field("place").to_numpy()] = found.field("id").to_numpy()
-            yield pa.RecordBatch.from_arrays([batch["block"].slice(at, 1), batch["lang"].slice(at, 1), pa.array([pack(new[numbers])], pa.binary())],
-                                             ["block", "lang", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["lang"].slice(at, 1), pa.array([pack(new[numbers])], pa.binary())], ["lang", "ids"])
 
 
-def _renumber_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each place gets the number of the frequent pair that starts there, else 0."""
-    for batch in batches:
-        for at in range(batch.num_rows):
-            ids, found = unpack(batch["ids"][at].as_py()).astype(np.int64), batch["found"][at].values
-            known = found.field("left").to_numpy() << 32 | found.field("right").to_numpy()
-            order = np.argsort(known)
-            known, numbers = known[order], found.field("id").to_numpy()[order]
-            places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-            pairs = ids[places] << 32 | ids[places + 1]
-            match = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
-            new = np.zeros(len(ids), np.uint32)
-            new[places] = np.where(known[match] == pairs, numbers[match], 0)
-            yield pa.RecordBatch.from_arrays([batch["block"].slice(at, 1), batch["lang"].slice(at, 1), pa.array([pack(new)], pa.binary())], ["block", "lang", "ids"])
+def index_pairs(ranked: DataFrame) -> dict[str, list[str]]:
+    """Write the numbers of frequent pairs as sorted arrays; returns the files of each language, the most frequent pairs first."""
+    folder = work_dir(ranked.sparkSession, "phrases")
+
+    def build(table: pa.Table) -> pa.Table:
+        pairs, out = table["left"].to_numpy() << 32 | table["right"].to_numpy(), io.BytesIO()
+        order = np.argsort(pairs)
+        np.savez(out, pairs=pairs[order], ids=table["id"].to_numpy()[order].astype(np.uint32))
+        # A name of its own for each attempt: a repeated task never touches the file of another.
+        path = f"{folder}/{uuid.uuid4().hex}.npz"
+        write_bytes_atomic(path, out.getvalue())
+        return pa.table({"lang": table["lang"][:1], "shard": table["shard"][:1], "path": [path]})
+
+    sharded = ranked.select("lang", "left", "right", "id", F.floor(F.col("id") / SHARD_PAIRS).alias("shard"))
+    written = stored(sharded.groupBy("lang", "shard").applyInArrow(build, "lang string, shard long, path string"), "phrases")
+    files = defaultdict(list)
+    for lang, _, path in sorted(written.collect()):
+        files[lang].append(path)
+    return dict(files)
+
+
+@lru_cache(maxsize=KEPT_SHARDS)
+def shard_at(path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of one file and their numbers; those used last stay in this worker."""
+    found = np.load(io.BytesIO(read_bytes(path)))
+    return found["pairs"], found["ids"]
+
+
+def _renumber_pairs(files: dict[str, list[str]]):
+    """Each place gets the number of the frequent pair that starts there, else 0. Blocks without such pairs have nothing longer either."""
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids = unpack(batch["ids"][at].as_py()).astype(np.int64)
+                places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+                pairs, new = ids[places] << 32 | ids[places + 1], np.zeros(len(ids), np.uint32)
+                for path in files.get(batch["lang"][at].as_py(), ()):
+                    known, numbers = shard_at(path)
+                    match = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+                    hit = known[match] == pairs
+                    new[places[hit]] = numbers[match[hit]]
+                    places, pairs = places[~hit], pairs[~hit]
+                if new.any():
+                    yield pa.RecordBatch.from_arrays([batch["lang"].slice(at, 1), pa.array([pack(new)], pa.binary())], ["lang", "ids"])
+
+    return renumber
 
 
-BLOCK = "block long, lang string, ids binary"
+BLOCK = "lang string, ids binary"
 
 
 def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -164,11 +199,12 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
                    .select("lang", F.lit(1).alias("size"), "id", nothing.alias("left"), nothing.alias("right"), F.col("word").alias("phrase"), F.col("word").alias("last"), "n"), "phrases")
     found = (numbered.select("block", "lang", F.posexplode("words.word").alias("place", "phrase")).join(small_side(level.select("lang", "phrase", "id")), ["lang", "phrase"])
              .groupBy("block").agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("found")))
-    blocks = stored(numbered.select("block", "lang", "numbers").join(found, "block", "left").select("block", "lang", "numbers", "found").mapInArrow(_renumber_words, BLOCK), "phrases", large_rows=True)
+    blocks = stored(numbered.select("block", "lang", "numbers").join(found, "block", "left").select("lang", "numbers", "found").mapInArrow(_renumber_words, BLOCK), "phrases", large_rows=True)
+    discard(numbered)
     every = level
     for size in range(2, longest + 1):
-        pairs = stored(blocks.mapInArrow(_count_neighbours, "block long, lang string, left long, right long, n long"), "phrases")
-        frequent = pairs.groupBy("lang", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        frequent = stored(blocks.mapInArrow(_count_neighbours, "lang string, left long, right long, n long")
+                          .groupBy("lang", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count), "phrases")
         ranked = stored(row_number_within(frequent, ["lang"], [-F.col("n"), "left", "right"], "id"), "phrases")
         start = level.select("lang", F.col("id").alias("left"), F.col("phrase").alias("start"))
         end = level.select("lang", F.col("id").alias("right"), "last")
@@ -176,10 +212,11 @@ def frequent_phrases(texts: DataFrame, longest: int, min_count: int) -> tuple[Da
                        .select("lang", F.lit(size).alias("size"), "id", "left", "right", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "n"), "phrases")
         every = every.union(level)
         if size < longest:
-            found = (pairs.select("block", "lang", "left", "right").join(small_side(ranked.select("lang", "left", "right", "id")), ["lang", "left", "right"])
-                     .groupBy("block").agg(F.collect_list(F.struct("left", "right", "id")).alias("found")))
-            # Blocks without frequent pairs have nothing longer either.
-            blocks = stored(blocks.join(found, "block").select("block", "lang", "ids", "found").mapInArrow(_renumber_pairs, BLOCK), "phrases", large_rows=True)
+            longer = stored(blocks.mapInArrow(_renumber_pairs(index_pairs(ranked)), BLOCK), "phrases", large_rows=True)
+            discard(blocks)
+            blocks = longer
+        discard(frequent, ranked)
+    discard(blocks)
     return every, totals
 
 

@@ -7,11 +7,13 @@ Words are runs of characters other than ASCII white space, which is how
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import cap_arrow_batches, ship_package, work_dir
+from ..functions.storage import delete_own
 
 # Documents can be long; a batch of them must fit beside the model a task holds.
 TEXT_BATCH_BYTES = 8 * 1024 * 1024
@@ -30,6 +32,9 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet looks at the size of a page or row group only after 100 rows, and a page is compressed in one piece.
 LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1", "parquet.block.size": str(16 * 1024 * 1024)}
 
+# The folders of the tables that ``stored`` has made.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
     """``df`` written once to a new folder of the shared work area and read back.
@@ -54,7 +59,17 @@ def stored(df: DataFrame, job: str, large_rows: bool = False) -> DataFrame:
         else:
             spark.conf.set(FREE_SHUFFLES, before)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables made by ``stored`` that nothing reads any more; any others are left alone."""
+    for table in tables:
+        path = _FOLDERS.pop(table, None)
+        if path is not None:
+            delete_own(table.sparkSession, path)
 
 
 def own_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

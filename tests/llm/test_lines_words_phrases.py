@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from councilvox.config import local_path
+from councilvox.config import local_path, work_dir
 from councilvox.llm import collocations, common_lines, spelling
 from councilvox.llm.common import stored
 
@@ -164,3 +165,17 @@ def test_a_file_of_large_rows_is_read_in_small_parts(spark):
     (file,) = (pq.ParquetFile(local_path(path)) for path in table.inputFiles())
     assert max(file.metadata.row_group(at).num_rows for at in range(file.num_row_groups)) < 20
     assert table.exceptAll(large).isEmpty() and table.count() == 40
+
+
+def _columns_of_new_tables(spark, job, make):
+    """The columns of the tables that are still there after ``make`` of those it stored for ``job``."""
+    base = Path(local_path(work_dir(spark, job))).parent
+    before = set(base.glob("*"))
+    make()
+    return {name for folder in set(base.glob("*")) - before for file in list(folder.glob("*.parquet"))[:1] for name in pq.read_schema(file).names}
+
+
+def test_blocks_of_texts_are_deleted_when_phrases_are_known(spark, rows):
+    texts = _frame(spark, rows).where("text is not null").selectExpr("coalesce(lang, 'und') lang", "text")
+    left = _columns_of_new_tables(spark, "phrases", lambda: collocations.frequent_phrases(texts, 3, 12))
+    assert {"phrase", "n"} <= left and not left & {"ids", "numbers", "block"}
