@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import own_columns, prepare_workers, small_side, stored
+from .common import discard, own_columns, prepare_workers, small_side, stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 24            # letters in a row that are judged as one word
@@ -144,7 +144,7 @@ def run_evidence(runs: DataFrame) -> DataFrame:
     # A class's chance of the character is known + open * shared, built up from the shortest run.
     shorter = runs.sparkSession.createDataFrame([("", 1 / 256, 0.0, 1.0, 0.0, 1.0)], "ending string, shared double, toxic_known double, "
                                                   "toxic_open double, ordinary_known double, ordinary_open double")
-    judged = []
+    judged, tables = [], [shares]
     for order in range(1, ORDER + 1):
         chances = [(F.col("shared_share") + F.col("shared_rest") * F.col("shared") if order <= SHARED else F.col("shared")).alias("shared")]
         for name in ("toxic", "ordinary"):
@@ -152,13 +152,16 @@ def run_evidence(runs: DataFrame) -> DataFrame:
             chances += [(share + rest * F.col(f"{name}_known")).alias(f"{name}_known"), (rest * F.col(f"{name}_open")).alias(f"{name}_open")]
         found = stored(shares.where(F.length("run") == order).withColumn("ending", F.expr("substring(run, 2)"))
                        .join(shorter, "ending").select("run", *chances), "toxicity")
+        tables.append(found)
         judged.append(found if order == ORDER else found.where(F.col("run").startswith(" ")))
         shorter = found.withColumnRenamed("run", "ending")
     every = judged[0]
     for found in judged[1:]:
         every = every.union(found)
     chance = lambda name: F.log(F.col(f"{name}_known") + F.col(f"{name}_open") * F.col("shared"))
-    return every.select("run", (chance("toxic") - chance("ordinary")).alias("evidence"))
+    evidence = stored(every.select("run", (chance("toxic") - chance("ordinary")).alias("evidence")), "toxicity")
+    discard(*tables)
+    return evidence
 
 
 def _judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +187,18 @@ def text_evidence(texts: DataFrame) -> DataFrame:
     """
     blocks = stored(texts.select("doc_id", "text", "toxic").mapInArrow(_number_words, BLOCKS), "toxicity", large_rows=True)
     words = stored(blocks.select(F.inline("words")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity")
-    runs = stored(run_evidence(count_runs(words)), "toxicity")
+    runs = run_evidence(count_runs(words))
     # Each shuffle ends in a table of its own, so that its files are gone before the next one.
     judged = stored(words.select("word", F.explode(longest_runs(F.col("word"))).alias("run")).join(small_side(runs, BROADCAST_RUNS), "run")
                     .groupBy("word").agg(F.sum("evidence").alias("evidence")), "toxicity")
+    discard(words, runs)
     found = stored(blocks.select("block", F.posexplode("words.word").alias("place", "word")).join(judged, "word").select("block", "place", "evidence"), "toxicity")
+    discard(judged)
     places = found.groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places"))
-    return (blocks.select("block", "doc_ids", "sizes", "numbers").join(places, "block", "left").select("doc_ids", "sizes", "numbers", "places")
-            .mapInArrow(_judge_texts, "doc_id long, mean double, strongest double"))
+    evidence = stored(blocks.select("block", "doc_ids", "sizes", "numbers").join(places, "block", "left").select("doc_ids", "sizes", "numbers", "places")
+                      .mapInArrow(_judge_texts, "doc_id long, mean double, strongest double"), "toxicity")
+    discard(blocks, found)
+    return evidence
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -224,7 +231,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, calib
     usable = (own_columns(labels, ["doc_id", "toxic"]).where(learn_from & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic")))
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    evidence = stored(text_evidence(texts.join(small_side(usable.where(~for_curve)), "doc_id", "left")), "toxicity")
+    evidence = text_evidence(texts.join(small_side(usable.where(~for_curve)), "doc_id", "left"))
     sample = evidence.join(small_side(usable.where(for_curve)), "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(calibration_rows)
     known = sample.select("mean", "strongest", "toxic").toPandas()
     bias, mean, strongest = fit_logistic(known[["mean", "strongest"]].to_numpy(), known["toxic"].to_numpy()).tolist()

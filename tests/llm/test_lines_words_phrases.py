@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from councilvox.config import local_path, work_dir
-from councilvox.llm import collocations, common_lines, spelling
+from councilvox.llm import collocations, common_lines, spelling, toxicity
 from councilvox.llm.common import stored
 
 SCHEMA = "doc_id long, text string, lang string, n int, word string, last string"
@@ -179,3 +179,8 @@ def test_blocks_of_texts_are_deleted_when_phrases_are_known(spark, rows):
     texts = _frame(spark, rows).where("text is not null").selectExpr("coalesce(lang, 'und') lang", "text")
     left = _columns_of_new_tables(spark, "phrases", lambda: collocations.frequent_phrases(texts, 3, 12))
     assert {"phrase", "n"} <= left and not left & {"ids", "numbers", "block"}
+
+
+def test_only_evidence_is_left_of_judging_texts(spark, rows):
+    texts = _frame(spark, rows).selectExpr("doc_id", "text", "cast(doc_id % 2 as int) toxic")
+    assert _columns_of_new_tables(spark, "toxicity", lambda: toxicity.text_evidence(texts)) == {"doc_id", "mean", "strongest"}
