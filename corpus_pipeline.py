@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from councilvox.llm.common import small_side, stored
@@ -25,11 +26,23 @@ from councilvox.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 ROW = "_pipeline_row"
+FILE, PLACE = "_pipeline_file", "_pipeline_place"
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once, since the numbers could differ when computed again."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+    """``docs`` with a number for each row, always the same.
+
+    A row read from a file is numbered by its place there, so texts are not copied. Other rows, and
+    those made several times from one place, are written once with numbers, which could differ when computed again.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(PLACE))
+    except AnalysisException:
+        placed = None
+    if placed is None or not placed.groupBy(FILE, PLACE).count().where("count > 1").isEmpty():
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+    files = stored(placed.select(FILE).distinct().withColumn("_number", F.row_number().over(Window.orderBy(FILE)).cast("long")), "pipeline")
+    return placed.join(F.broadcast(files), FILE).withColumn(ROW, F.shiftleft("_number", 40) + F.col(PLACE)).drop(FILE, PLACE, "_number")
 
 
 def keep_rows(numbered: DataFrame, others: DataFrame) -> DataFrame:

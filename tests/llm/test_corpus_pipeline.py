@@ -38,6 +38,13 @@ def _rows(df):
     return Counter(tuple(r) for r in df.select("doc_id", "text", "source", "word").collect())
 
 
+def test_rows_of_files_are_numbered_without_a_copy(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    numbered, twice = corpus_pipeline.number_rows(docs), corpus_pipeline.number_rows(docs.withColumn("k", F.explode(F.array(F.lit(1), F.lit(2)))))
+    assert set(docs.inputFiles()) <= set(numbered.inputFiles()) and _rows(numbered) == _rows(docs)
+    assert [df.select(corpus_pipeline.ROW).distinct().count() for df in (numbered, twice)] == [docs.count(), 2 * docs.count()]
+
+
 def test_toxic_rows_go_whatever_their_id(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     left = _rows(corpus_pipeline.drop_toxic(spark, docs, tables))
