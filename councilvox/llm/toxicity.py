@@ -36,7 +36,7 @@ STEP = 4                # characters judged together in longer rows of letters
 SHARED = 1              # runs up to this length are also counted over all texts; longer ones would make known insults look ordinary
 DISCOUNT = 0.75
 STRONGEST = 3
-BLOCK_CHARACTERS = 16_000_000
+BLOCK_CHARACTERS = 8_000_000
 BROADCAST_RUNS = 2_000_000
 CALIBRATION_ROWS = 20_000
 
@@ -70,7 +70,7 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint32)
 
 
-BLOCKS = "block string, doc_ids array<long>, sizes array<int>, numbers binary, words array<struct<word:string,toxic:long,ordinary:long>>"
+BLOCKS = "block long, doc_ids array<long>, sizes array<int>, numbers binary, words array<struct<word:string,toxic:long,ordinary:long>>"
 
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         numbers = np.concatenate(texts)
         words = pa.StructArray.from_arrays([pa.array(list(known), pa.string()), pa.array(toxic), pa.array(ordinary)], fields=list(word))
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), whole(pa.array(doc_ids, pa.int64())), whole(pa.array(sizes)),
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65]), whole(pa.array(doc_ids, pa.int64())), whole(pa.array(sizes)),
                                            pa.array([pack(numbers)], pa.binary()), whole(words)], ["block", "doc_ids", "sizes", "numbers", "words"])
 
     def start() -> tuple[list, list, list, defaultdict]:
@@ -194,10 +194,12 @@ def text_evidence(texts: DataFrame) -> DataFrame:
     discard(words, runs)
     found = stored(blocks.select("block", F.posexplode("words.word").alias("place", "word")).join(judged, "word").select("block", "place", "evidence"), "toxicity")
     discard(judged)
-    places = found.groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places"))
+    # Lists are gathered before they meet the texts' numbers, so that a task never holds both for several blocks.
+    places = stored(found.groupBy("block").agg(F.collect_list(F.struct("place", "evidence")).alias("places")), "toxicity", large_rows=True)
+    discard(found)
     evidence = stored(blocks.select("block", "doc_ids", "sizes", "numbers").join(places, "block", "left").select("doc_ids", "sizes", "numbers", "places")
                       .mapInArrow(_judge_texts, "doc_id long, mean double, strongest double"), "toxicity")
-    discard(blocks, found)
+    discard(blocks, places)
     return evidence
 
 

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,6 +273,14 @@ def test_conversations_round_trip(spark):
     assert conversation_digests(read_turns(format_turns(turns.limit(0)))).count() == 0
 
 
+def test_toxicity_blocks_stay_small():
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(12), "text": ["made up words " * 70_000] * 12, "toxic": [None] * 12})
+    blocks = list(toxicity._number_words(iter([texts])))
+    assert [len(block["doc_ids"][0]) for block in blocks] == [9, 3]
+    # Numbers of blocks are short, since every place of a word carries one through the shuffles.
+    assert {str(block.schema.field("block").type) for block in blocks} == {"int64"}
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Insults are invented stems with changing endings, so most held-out ones were never seen."""
     rng = random.Random(4)
